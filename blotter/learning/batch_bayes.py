@@ -1,0 +1,103 @@
+"""Naive Bayes retrained on each of very many small batches.
+
+A large table has millions of batches, far too many for a Spark ML fit each. A batch is never
+larger than its batch size, so the table is shuffled by batch once and a task learns each one.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blotter.functions.splitting import TRAIN_PERCENT, split_bucket
+from blotter.functions.text import tokens
+from blotter.learning.classifiers import TIE_MARGIN
+from blotter.learning.corpus import LABEL, TEXT
+from blotter.operators.bag_of_words import MIN_TEXTS, VOCABULARY_SIZE
+from blotter.operators.ranking import with_rank
+from blotter.storage import small_table
+
+MAX_BATCH_SIZE = 250_000
+
+
+def accuracy_by_batch_size(
+    reports: DataFrame, key: Sequence[str], batch_sizes: Sequence[int] = (1_000, 5_000, 25_000)
+) -> DataFrame:
+    """Per batch size, the holdout accuracy over all batches when each batch learns alone.
+
+    Batches are runs of consecutive reports in key order, and each learns its own vocabulary.
+    """
+    if not all(0 < size <= MAX_BATCH_SIZE for size in batch_sizes):
+        raise ValueError(f"batches must fit in a task: use 1 to {MAX_BATCH_SIZE:,} reports")
+    numbered = with_rank(reports.select(*key, LABEL, TEXT), key, "position", start=0)
+    labelled = numbered.where(F.col(LABEL).isNotNull()).select(
+        "position",
+        LABEL,
+        tokens(TEXT).alias("tokens"),
+        (split_bucket(key) < TRAIN_PERCENT).alias("trains"),
+    )
+    outcomes = (
+        labelled.withColumn("batch_size", F.explode(F.lit(sorted(set(batch_sizes)))))
+        .groupBy("batch_size", F.expr("position DIV batch_size"))
+        .applyInArrow(_learn_and_test, "batch_size int, n_test bigint, n_correct bigint")
+    )
+    nothing = [(size, 0, 0) for size in batch_sizes]
+    return (
+        outcomes.union(small_table(reports.sparkSession, nothing, outcomes.schema.toDDL()))
+        .groupBy("batch_size")
+        .agg(
+            F.expr(f"({reports.count()}L + batch_size - 1) DIV batch_size AS n_batches"),
+            F.expr("sum(n_test) AS n_test"),
+            F.expr("sum(n_correct) AS n_correct"),
+        )
+        .withColumn("accuracy", F.try_divide("n_correct", "n_test"))
+    )
+
+
+def _learn_and_test(batch: pa.Table) -> pa.Table:
+    train, test = batch.filter(batch["trains"]), batch.filter(pc.invert(batch["trains"]))
+    n_correct = _count_correct(train, test) if len(train) and len(test) else 0
+    size = batch["batch_size"][:1]
+    return pa.table({"batch_size": size, "n_test": [len(test)], "n_correct": [n_correct]})
+
+
+def _count_correct(train: pa.Table, test: pa.Table) -> int:
+    labels, terms = _commonest_first(train[LABEL]), _vocabulary(train["tokens"])
+    label = _codes(train[LABEL], labels)
+    report, term = _occurrences(train["tokens"], terms)
+    counts = np.ones((len(labels), len(terms)))
+    np.add.at(counts, (label[report], term), 1)
+    log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True))
+
+    report, term = _occurrences(test["tokens"], terms)
+    evidence = np.array([np.bincount(report, own[term], len(test)) for own in log_likelihoods])
+    scores = evidence + np.log1p(np.bincount(label))[:, None]
+    predicted = (scores >= scores.max(axis=0) - TIE_MARGIN).argmax(axis=0)
+    return int((predicted == _codes(test[LABEL], labels)).sum())
+
+
+def _vocabulary(texts: pa.ChunkedArray) -> pa.Array:
+    terms = _commonest_first(pc.list_flatten(texts))
+    report, term = _occurrences(texts, terms)
+    n_texts = np.bincount(np.unique(term * len(texts) + report) // len(texts))
+    return terms.filter(n_texts >= MIN_TEXTS)[:VOCABULARY_SIZE]
+
+
+def _commonest_first(values: pa.ChunkedArray) -> pa.Array:
+    counts = pa.Table.from_struct_array(pc.value_counts(values))
+    ranked = counts.sort_by([("counts", "descending"), ("values", "ascending")])
+    return ranked["values"].combine_chunks()
+
+
+def _codes(values: pa.ChunkedArray, known: pa.Array) -> np.ndarray:
+    return pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def _occurrences(texts: pa.ChunkedArray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the term index of every token that is a known term."""
+    report = np.repeat(np.arange(len(texts)), pc.list_value_length(texts).to_numpy())
+    term = _codes(pc.list_flatten(texts), terms)
+    return report[term >= 0], term[term >= 0]
