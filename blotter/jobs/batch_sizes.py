@@ -13,7 +13,7 @@ from blotter.operators.evaluation import METRIC_COLUMNS, model_scores
 from blotter.operators.ranking import with_rank
 from blotter.session import map_together
 from blotter.sources.score_sheets import METRICS, write_score_sheet
-from blotter.storage import output_folder, small_table, write_table
+from blotter.storage import small_table, stash, write_table
 
 N_RUNS = 5
 # Every batch is a distributed fit of its own. For many small batches, see ``batch_bayes``.
@@ -37,7 +37,7 @@ def compare_batch_sizes(
     spark = reports.sparkSession
     numbered = with_rank(reports.select(*key, LABEL, TEXT), key, "position", start=0)
     # The files are sorted by position, so each batch reads only its own part of them.
-    numbered = write_table(numbered, output_folder(spark, None), "numbered")
+    numbered = stash(numbered)
     n_reports = numbered.count()
     sizes = batch_sizes or [max(math.ceil(n_reports / (n + 1)), 1) for n in range(N_RUNS)]
     runs = [(no, size, math.ceil(n_reports / size)) for no, size in enumerate(sorted({*sizes}), 1)]

@@ -6,10 +6,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from blotter.learning.classifiers import STANDARD_CLASSIFIERS, Classifier
-from blotter.learning.corpus import build_corpus
+from blotter.learning.corpus import TEXT, build_corpus
 from blotter.learning.models import (
     RATIO_SCHEMA,
     load_model,
+    predict,
     save_model,
     save_models,
     train_and_score,
@@ -49,3 +50,11 @@ def publish_model(
         return None
     save_model(model, output, classifier.name)
     return load_model(output, classifier.name)
+
+
+def label_reports(
+    reports: DataFrame, key: Sequence[str], model: PipelineModel, output: str
+) -> DataFrame:
+    """Store the category that a model gives each report, with its confidence, as ``suggestions``."""
+    suggested = predict(model, reports.select(*key, TEXT)).select(*key, "predicted", "confidence")
+    return write_table(suggested, output, "suggestions")

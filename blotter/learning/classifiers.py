@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import BoundedSemaphore
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel, Transformer
@@ -13,11 +14,18 @@ from pyspark.sql import functions as F
 
 from blotter.learning.corpus import Examples
 from blotter.learning.forest import ForestModel, grow_forest
-from blotter.session import map_together
+from blotter.operators.relational import spread
+from blotter.session import CONCURRENT_JOBS, map_together
 
 # Log-probabilities closer than this are a tie, which goes to the commoner class. Without it, the
 # order in which equal terms were added up would decide.
 TIE_MARGIN = 1e-11
+# With fewer examples, a task spends more time on sending its gradient than on computing it.
+MIN_EXAMPLES_PER_TASK = 5_000
+
+# Folds and batches run side by side too. A running fit holds many copies of its model in this
+# process, so their total number is limited.
+_FIT_SLOTS = BoundedSemaphore(CONCURRENT_JOBS)
 
 
 @dataclass(frozen=True)
@@ -39,7 +47,7 @@ class Logistic:
             maxIter=self.max_iter,
             labelCol="label_code",
             weightCol="weight",
-        ).fit(examples.rows)
+        ).fit(spread(examples.rows, most=examples.n_distinct // MIN_EXAMPLES_PER_TASK))
 
 
 @dataclass(frozen=True)
@@ -82,9 +90,14 @@ def fit_all(classifiers: Sequence[Classifier], examples: Examples) -> list[Trans
 
     The fits run side by side. Forests with one seed are all cut from a single, largest forest.
     """
+
+    def fit(classifier: Classifier) -> Transformer:
+        with _FIT_SLOTS:
+            return classifier.fit(examples)
+
     sources = [_covering(classifier, classifiers) for classifier in classifiers]
     distinct = list(dict.fromkeys(sources))
-    models = map_together(examples.rows.sparkSession, lambda one: one.fit(examples), distinct)
+    models = map_together(examples.rows.sparkSession, fit, distinct)
     fitted = dict(zip(distinct, models, strict=True))
     return [
         fitted[source] if source == own else fitted[source].truncated(own.n_trees, own.max_depth)

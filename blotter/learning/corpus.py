@@ -5,21 +5,23 @@ works on those rows, so a wording that fills a third of the table costs as much
 Vocabulary, document frequencies and label codes come from the training side alone.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, VectorSlicer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.splitting import TRAIN_PERCENT, split_bucket
-from blotter.functions.text import tokens
 from blotter.operators.bag_of_words import (
     HASH_BUCKETS,
     MIN_TEXTS,
+    bucket_frequencies,
     distinct_texts,
     learn_vocabulary,
     term_counter,
@@ -137,13 +139,11 @@ def build_corpus(
     """Split reports by their key, and learn the label codes and the text features."""
     split = split_reports(reports, key, n_folds, train_percent)
     texts = materialize(distinct_texts(split, TEXT, ["fold", LABEL]))
-    trains = F.col("fold") != TEST
-    learn_features = {
-        "counts": lambda: _count_features(texts.where(trains)),
-        "tfidf": lambda: _tfidf_features(split.where(trains)),
-    }[weighting]
+    learn_features = {"counts": _count_features, "tfidf": _tfidf_features}[weighting]
     (sizes, n_test), features = run_together(
-        reports.sparkSession, lambda: _class_sizes(texts), learn_features
+        reports.sparkSession,
+        lambda: _class_sizes(texts),
+        lambda: learn_features(texts.where(F.col("fold") != TEST)),
     )
     labels = sorted(sizes, key=lambda label: (-sizes[label], label))
     return Corpus(split, texts, labels, features, sum(sizes.values()), n_test, n_folds)
@@ -163,11 +163,19 @@ def _count_features(texts: DataFrame) -> Features:
     return Features([term_counter(terms)], len(terms), terms)
 
 
-def _tfidf_features(reports: DataFrame) -> Features:
-    if reports.isEmpty():
+def _tfidf_features(texts: DataFrame) -> Features:
+    """Hashed counts times inverse document frequency, which ``IDF`` can't learn from weighted rows.
+
+    Rare buckets weigh 0 in every text. Leaving them out changes no prediction and shrinks the model.
+    """
+    common = sorted(bucket_frequencies(texts).where(F.col("df") >= MIN_TEXTS).collect())
+    if not common:
         return Features([term_counter([])], 0)
-    hasher = HashingTF(inputCol="tokens", outputCol="bucket_counts", numFeatures=HASH_BUCKETS)
-    # IDF takes no weights, so it reads the reports rather than the merged texts.
-    hashed = hasher.transform(reports.select(tokens(TEXT).alias("tokens")))
-    weigher = IDF(minDocFreq=MIN_TEXTS, inputCol="bucket_counts", outputCol="features").fit(hashed)
-    return Features([hasher, weigher], HASH_BUCKETS)
+    (n_texts,) = texts.agg(F.sum("weight")).first()
+    weights = Vectors.dense([math.log((n_texts + 1) / (df + 1)) for _, df in common])
+    stages = [
+        HashingTF(inputCol="tokens", outputCol="buckets", numFeatures=HASH_BUCKETS),
+        VectorSlicer(inputCol="buckets", outputCol="common", indices=[no for no, _ in common]),
+        ElementwiseProduct(inputCol="common", outputCol="features", scalingVec=weights),
+    ]
+    return Features(stages, len(common))

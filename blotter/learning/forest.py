@@ -12,7 +12,7 @@ and their number depends on the settings alone.
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import batched
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.learning.corpus import Examples
-from blotter.learning.forest_tasks import LEAF, Block, Nodes, TermIndex, class_shares
+from blotter.learning.forest_tasks import LEAF, Block, Nodes, TermIndex, vote
 from blotter.operators.relational import every_lane, lane_of
-from blotter.storage import cached
+from blotter.storage import materialize
 
 MAX_DEPTH = 20
 BLOCK_EXAMPLES = 100_000
-MIN_TREES_PER_TASK = 25
-TREES_PER_MESSAGE = 64
+# Few examples are copied to several tasks only if each gets this many pairs of tree and example.
+MIN_PAIRS_PER_TASK = 300_000
 # A smaller fall in Gini impurity is an error of floating-point arithmetic.
 MIN_GAIN = 1e-12
 
@@ -56,15 +56,14 @@ class ForestModel(Model, MLWritable, MLReadable):
         return ForestModel(nodes._replace(test=test), self.n_terms)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        splits, leaves = _splits(self.nodes), self.nodes.pick(self.nodes.test == LEAF)
-        n_terms = self.n_terms
+        splits, leaves, n_terms = _splits(self.nodes), _leaf_votes(self.nodes), self.n_terms
 
         @F.arrow_udf("array<double>")
-        def vote(terms: pa.Array, counts: pa.Array) -> pa.Array:
-            return _list_array(class_shares(TermIndex(terms, counts, n_terms), splits, leaves))
+        def shares(terms: pa.Array, counts: pa.Array) -> pa.Array:
+            return _list_array(vote(TermIndex(terms, counts, n_terms), splits, leaves))
 
         cells = F.unwrap_udt("features")
-        voted = dataset.withColumn("probability", vote(cells["indices"], cells["values"]))
+        voted = dataset.withColumn("probability", shares(cells["indices"], cells["values"]))
         likeliest = F.expr("double(array_position(probability, array_max(probability)) - 1)")
         return voted.withColumns(
             {"prediction": likeliest, "probability": array_to_vector(F.col("probability"))}
@@ -83,25 +82,25 @@ def grow_forest(examples: Examples, n_trees: int, max_depth: int, seed: int) ->
     if n_trees < 1 or not 0 <= max_depth <= MAX_DEPTH:
         raise ValueError(f"a forest needs at least one tree and a depth from 0 to {MAX_DEPTH}")
     n_terms, n_classes = examples.n_features, examples.n_classes
-
-    with cached(_deal_blocks(examples, n_trees)) as blocks:
-
-        def tally(count: Callable[[Block], Iterator[dict]], schema: str) -> DataFrame:
-            def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                if own := list(batches):
-                    block = Block(pa.concat_batches(own), n_terms, n_classes, seed)
-                    yield from map(_record_batch, batched(count(block), TREES_PER_MESSAGE))
-
-            return blocks.mapInArrow(in_task, schema)
-
-        nodes = _roots(tally(Block.root_tallies, _ROOT_SCHEMA), n_trees, n_classes)
-        for depth in range(max_depth):
-            is_mixed = np.count_nonzero(nodes.tallies, axis=1) > 1
-            candidates = np.flatnonzero((nodes.path >> depth == 1) & is_mixed)
-            if not len(candidates):
-                break
-            count = _test_counter(_splits(nodes), nodes.pick(candidates))
-            nodes = _branch(nodes, candidates, _best_tests(tally(count, _TALLY_SCHEMA)).toArrow())
+    blocks = materialize(_deal_blocks(examples, n_trees))
+
+    def tally(count: Callable[[Block], Iterator[dict]], schema: str) -> DataFrame:
+        def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if own := list(batches):
+                block = Block(pa.concat_batches(own), n_terms, n_classes, seed)
+                yield from map(pa.record_batch, count(block))
+
+        return blocks.mapInArrow(in_task, schema)
+
+    nodes = _roots(tally(Block.root_tallies, _ROOT_SCHEMA), n_trees, n_classes)
+    for depth in range(max_depth):
+        level = np.flatnonzero(nodes.path >> depth == 1)
+        mixed = level[np.count_nonzero(nodes.tallies[level], axis=1) > 1]
+        if not len(mixed):
+            break
+        splits, growing = _splits(nodes), nodes.pick(mixed)
+        count = partial(Block.test_tallies, depth=depth, splits=splits, growing=growing)
+        nodes = _branch(nodes, mixed, _best_tests(tally(count, _TALLY_SCHEMA)).toArrow())
     return ForestModel(nodes, n_terms)
 
 
@@ -112,7 +111,8 @@ def _deal_blocks(examples: Examples, n_trees: int) -> DataFrame:
     """
     n_blocks = math.ceil(examples.n_distinct / BLOCK_EXAMPLES)
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    n_slices = max(1, min(cores // n_blocks, n_trees // MIN_TREES_PER_TASK))
+    n_pairs = n_trees * examples.n_distinct // n_blocks
+    n_slices = max(1, min(cores // n_blocks, n_trees, n_pairs // MIN_PAIRS_PER_TASK))
     cells = F.unwrap_udt("features")
     content = ["label_code", "terms", "counts"]
     return (
@@ -137,10 +137,6 @@ def _roots(tallies: DataFrame, n_trees: int, n_classes: int) -> Nodes:
     return Nodes(np.arange(n_trees), np.ones(n_trees, np.int64), np.full(n_trees, LEAF), per_class)
 
 
-def _test_counter(splits: Nodes, growing: Nodes) -> Callable[[Block], Iterator[dict]]:
-    return lambda block: block.test_tallies(splits, growing)
-
-
 def _best_tests(tallies: DataFrame) -> DataFrame:
     """Per node, the test that lowers Gini impurity most, with the reports that pass it by class."""
     test_key = ["node", "test", "node_size", "node_squares"]
@@ -189,8 +185,13 @@ def _splits(nodes: Nodes) -> Nodes:
     return nodes._replace(tallies=nodes.tallies[:, :0]).pick(nodes.test != LEAF)
 
 
-def _record_batch(parts: tuple[dict[str, np.ndarray], ...]) -> pa.RecordBatch:
-    return pa.record_batch({name: np.concatenate([p[name] for p in parts]) for name in parts[0]})
+def _leaf_votes(nodes: Nodes) -> Nodes:
+    """The leaves, with tallies scaled so that one leaf from each tree adds up to probabilities."""
+    leaves = nodes.pick(nodes.test == LEAF)
+    # A tree whose bootstrap sample is empty has no vote.
+    n_voting = np.count_nonzero(nodes.tallies[nodes.path == 1].any(axis=1))
+    scale = leaves.tallies.sum(axis=1, keepdims=True) * n_voting
+    return leaves._replace(tallies=leaves.tallies / np.maximum(scale, 1))
 
 
 def _list_array(matrix: np.ndarray) -> pa.ListArray:

@@ -3,7 +3,7 @@
 A node's *path* is 1 at the root, and ``2 * path`` and ``2 * path + 1`` at its children. A *test*
 asks whether a term occurs more than ``c`` times and has the number ``term * MAX_BINS + c``. Texts
 that pass go right. Few texts hold any one term, so routing looks only at those and never moves the
-rest: a text just remembers its *turn*, the path of the last node that it entered from the right.
+rest: in each tree, a text just remembers the last split at which it turned right.
 """
 
 import math
@@ -15,6 +15,8 @@ import pyarrow as pa
 
 MAX_BINS = 32
 LEAF = -1
+# A task takes as many trees at a time as keep its pairs of tree and text in the processor's cache.
+PAIRS_AT_A_TIME = 50_000
 
 
 class Nodes(NamedTuple):
@@ -26,10 +28,13 @@ class Nodes(NamedTuple):
     tallies: np.ndarray
 
     def pick(self, which: np.ndarray | slice) -> "Nodes":
+        """The nodes that a mask, a list of indexes or a slice selects."""
         return Nodes(*(values[which] for values in self))
 
-    def span(self, tree: int) -> slice:
-        return slice(*self.tree.searchsorted([tree, tree + 1]))
+    def of(self, trees: range) -> "Nodes":
+        """The nodes of some trees, with those trees numbered from 0."""
+        own = self.pick(slice(*self.tree.searchsorted([trees.start, trees.stop])))
+        return own._replace(tree=own.tree - trees.start)
 
 
 class TermIndex:
@@ -45,101 +50,121 @@ class TermIndex:
         self.texts = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())[cell[order]]
         self.starts = np.cumsum(np.bincount(tests + 1, minlength=n_terms * MAX_BINS + 1))
 
-    def locate(self, splits: Nodes, paths: np.ndarray) -> np.ndarray:
-        """For each text, the index in ``paths`` of the node where one tree leaves it, or -1."""
-        turns = np.ones(self.n_texts, np.int32)
-        for path, test in zip(splits.path.tolist(), splits.test.tolist(), strict=True):
-            passing = self.texts[self.starts[test] : self.starts[test + 1]]
-            turns[passing[turns[passing] == _turn_of(path)]] = 2 * path + 1
-        index_of_turn = np.full(2 * splits.path.max(initial=1) + 2, -1, np.int32)
-        index_of_turn[_turn_of(paths)] = np.arange(len(paths))
-        return index_of_turn.take(turns)
-
-    def entries_of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every entry under any of the terms: the index of its term, and its own position."""
-        return _enumerate_ranges(self.starts[terms * MAX_BINS], self.starts[(terms + 1) * MAX_BINS])
+    def portions(self, trees: range) -> Iterator[range]:
+        """The trees, cut into runs that are routed together."""
+        size = PAIRS_AT_A_TIME // (self.n_texts + 1) + 1
+        return (trees[start : start + size] for start in range(0, len(trees), size))
+
+    def entries(self, first_tests: np.ndarray, n_tests: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every entry under some runs of tests: the index of its run, and its own position."""
+        return _enumerate_ranges(self.starts[first_tests], self.starts[first_tests + n_tests])
+
+    def locate(self, n_trees: int, splits: Nodes, ends: Nodes) -> np.ndarray:
+        """Per tree and text, the index in ``ends`` of the node where the text stops, or -1."""
+
+        def last_turn(nodes: Nodes) -> np.ndarray:
+            # Splits are numbered after the trees, whose own numbers stand for "no turn yet".
+            parent = nodes.path // (nodes.path & -nodes.path) // 2
+            split = (splits.tree << 32 | splits.path).searchsorted(nodes.tree << 32 | parent)
+            return np.where(parent == 0, nodes.tree, n_trees + split)
+
+        turns, turn_before = np.arange(n_trees).repeat(self.n_texts), last_turn(splits)
+        _, levels = np.frexp(splits.path)
+        for level in np.unique(levels):
+            at_level = np.flatnonzero(levels == level)
+            run, entry = self.entries(splits.test[at_level], 1)
+            pair = (splits.tree[at_level] * self.n_texts)[run] + self.texts[entry]
+            arrived = np.flatnonzero(turns[pair] == turn_before[at_level][run])
+            turns[pair[arrived]] = n_trees + at_level[run[arrived]]
+        end_of_turn = np.full(n_trees + len(splits.path), -1)
+        end_of_turn[last_turn(ends)] = np.arange(len(ends.path))
+        return end_of_turn[turns].reshape(n_trees, self.n_texts)
 
 
 class Block:
-    """One task's share of the training: some of the examples, for some of the trees."""
+    """One task's share of the training: some examples, lightest first, for some of the trees."""
 
     def __init__(self, examples: pa.RecordBatch, n_terms: int, n_classes: int, seed: int):
         self.number = examples["block"][0].as_py()
         self.trees = range(examples["first_tree"][0].as_py(), examples["stop_tree"][0].as_py())
         self.index = TermIndex(examples["terms"], examples["counts"], n_terms)
         self.labels = examples["label_code"].to_numpy()
-        self.weights = examples["weight"].to_numpy().astype(np.float64)
+        self.weights = examples["weight"].to_numpy()
         self.n_terms, self.n_classes, self.seed = n_terms, n_classes, seed
 
     def bootstrap(self, tree: int) -> np.ndarray:
         """How often the tree draws each example: the sum of one Poisson(1) draw per report."""
-        return np.random.default_rng([self.seed, tree, 0, self.number]).poisson(self.weights)
+        random = np.random.default_rng([self.seed, tree, 0, self.number])
+        # Most examples are single reports. Dealing out their total is the same draw, but faster.
+        n_single = self.weights.searchsorted(2)
+        dealt = random.integers(n_single, size=random.poisson(n_single))
+        merged = random.poisson(self.weights[n_single:])
+        return np.concatenate([np.bincount(dealt, minlength=n_single), merged])
+
+    def deal_terms(self, tree: int, depth: int, n_nodes: int) -> np.ndarray:
+        """Random hands of candidate terms, alike in all blocks. A level's nodes take them in turn."""
+        hand_size = math.isqrt(self.n_terms - 1) + 1
+        shape = (min(n_nodes, self.n_terms // hand_size), hand_size)
+        random = np.random.default_rng([self.seed, tree, 1 + depth])
+        return random.choice(self.n_terms, shape, replace=False)
 
     def root_tallies(self) -> Iterator[dict[str, np.ndarray]]:
         """The reports of each class in each tree's bootstrap sample."""
-        for tree in self.trees:
-            yield {
-                "tree": np.full(self.n_classes, tree),
-                "label": np.arange(self.n_classes),
-                "drawn": np.bincount(self.labels, self.bootstrap(tree), self.n_classes),
-            }
+        drawn = np.array([np.bincount(self.labels, self.bootstrap(tree)) for tree in self.trees])
+        tree, label = drawn.nonzero()
+        yield {"tree": tree + self.trees.start, "label": label, "drawn": drawn[tree, label]}
 
-    def test_tallies(self, splits: Nodes, growing: Nodes) -> Iterator[dict[str, np.ndarray]]:
+    def test_tallies(
+        self, depth: int, splits: Nodes, growing: Nodes
+    ) -> Iterator[dict[str, np.ndarray]]:
         """Per growing node, candidate test and class, the drawn reports that pass the test."""
-        sizes, squares = growing.tallies.sum(axis=1), np.vecdot(growing.tallies, growing.tallies)
-        for tree in self.trees:
-            span = growing.span(tree)
-            if span.start == span.stop:
-                continue
-            own_splits = splits.pick(splits.span(tree))
-            node, test, label, passed = self._tally(tree, own_splits, growing.path[span])
-            node += span.start
+        for trees in self.index.portions(self.trees):
+            own = growing.of(trees)
+            node, test, label, passed = self._tally(trees, depth, splits.of(trees), own)
             yield {
-                "node": node,
+                "node": node + growing.tree.searchsorted(trees.start),
                 "test": test,
                 "label": label,
                 "passed": passed,
-                "class_size": growing.tallies[node, label],
-                "node_size": sizes[node],
-                "node_squares": squares[node],
+                "class_size": own.tallies[node, label],
+                "node_size": own.tallies.sum(axis=1)[node],
+                "node_squares": np.square(own.tallies).sum(axis=1)[node],
             }
 
-    def _tally(self, tree: int, splits: Nodes, paths: np.ndarray) -> tuple[np.ndarray, ...]:
-        # The terms are shuffled once per tree and depth, alike in all blocks, and dealt out in
-        # hands of square-root size. The nodes take the hands in turn.
-        hand_size = math.isqrt(self.n_terms - 1) + 1
-        n_hands = min(len(paths), self.n_terms // hand_size)
-        dealer = np.random.default_rng([self.seed, tree, int(paths[0]).bit_length()])
-        dealt, entry = self.index.entries_of(dealer.choice(self.n_terms, n_hands * hand_size, False))
+    def _tally(
+        self, trees: range, depth: int, splits: Nodes, growing: Nodes
+    ) -> tuple[np.ndarray, ...]:
+        n_nodes = np.bincount(growing.tree, minlength=len(trees))
+        dealt = [self.deal_terms(tree, depth, n) for tree, n in zip(trees, n_nodes, strict=True)]
+        hands, n_hands = np.concatenate(dealt), np.array([len(own) for own in dealt])
+        tree_of_hand = np.arange(len(trees)).repeat(n_hands)
+        _, seat = _enumerate_ranges(np.zeros_like(n_nodes), n_nodes)
+        hand_of_node = tree_of_hand.searchsorted(growing.tree) + seat % n_hands[growing.tree]
+
+        node_of_pair = self.index.locate(len(trees), splits, growing).ravel()
+        drawn = np.concatenate([self.bootstrap(tree) for tree in trees])
+        hand_of_pair = np.where(drawn > 0, np.append(hand_of_node, -1)[node_of_pair], -1)
+
+        card, entry = self.index.entries(hands.ravel() * MAX_BINS, MAX_BINS)
+        hand = card // hands.shape[1]
+        pair = (tree_of_hand * self.index.n_texts)[hand] + self.index.texts[entry]
+        counted = np.flatnonzero(hand_of_pair[pair] == hand)
+        pair, entry = pair[counted], entry[counted]
+
+        shape = (len(growing.tree) + 1, self.n_terms * MAX_BINS, self.n_classes)
+        cell = (node_of_pair[pair], self.index.tests[entry], self.labels[self.index.texts[entry]])
+        cells, position = np.unique(np.ravel_multi_index(cell, shape), return_inverse=True)
+        return *np.unravel_index(cells, shape), np.bincount(position, drawn[pair]).astype(float)
 
-        text = self.index.texts[entry]
-        node = self.index.locate(splits, paths)[text]
-        drawn = self.bootstrap(tree)[text]
-        counted = (node >= 0) & (node % n_hands == dealt // hand_size) & (drawn > 0)
 
-        shape = (len(paths), self.n_terms * MAX_BINS, self.n_classes)
-        cell = (node[counted], self.index.tests[entry[counted]], self.labels[text[counted]])
-        cells, position = np.unique(np.ravel_multi_index(cell, shape), return_inverse=True)
-        passed = np.bincount(position, drawn[counted]).astype(np.float64)
-        return *np.unravel_index(cells, shape), passed
-
-
-def class_shares(index: TermIndex, splits: Nodes, leaves: Nodes) -> np.ndarray:
-    """Per text, the mean over the trees of the class shares in the leaf that it reaches."""
-    shares = leaves.tallies / np.maximum(leaves.tallies.sum(axis=1, keepdims=True), 1)
-    total = np.zeros((index.n_texts, shares.shape[1]))
-    for tree in np.unique(leaves.tree):
-        span = leaves.span(tree)
-        reached = index.locate(splits.pick(splits.span(tree)), leaves.path[span])
-        total += shares[span].take(reached, axis=0)
-    # A tree whose bootstrap sample is empty has no vote.
-    n_voting = len(np.unique(leaves.tree[shares.any(axis=1)]))
-    return total / max(n_voting, 1)
-
-
-def _turn_of[P: (int, np.ndarray)](path: P) -> P:
-    """Undo the left steps at the end of a path."""
-    return path // (path & -path)
+def vote(index: TermIndex, splits: Nodes, leaves: Nodes) -> np.ndarray:
+    """Per text, the sum over the trees of the tallies in the leaf that it reaches."""
+    total = np.zeros((index.n_texts, leaves.tallies.shape[1]))
+    for trees in index.portions(range(leaves.tree[-1] + 1)):
+        own = leaves.of(trees)
+        for reached in index.locate(len(trees), splits.of(trees), own):
+            total += own.tallies.take(reached, axis=0)
+    return total
 
 
 def _enumerate_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -85,6 +85,12 @@ def bucket_counts(
     return _hashed(rows.select(*key, tokens(text).alias("tokens")), key, n_buckets)
 
 
+def bucket_frequencies(texts: DataFrame, n_buckets: int = HASH_BUCKETS) -> DataFrame:
+    """Per hash bucket, the number ``df`` of texts with a token in it, from ``distinct_texts``."""
+    used = _hashed(texts, ["weight"], n_buckets)
+    return used.groupBy("bucket_no").agg(F.sum("weight").alias("df"))
+
+
 def bucket_weights(
     rows: DataFrame,
     text: str,
@@ -93,8 +99,7 @@ def bucket_weights(
     min_texts: int = MIN_TEXTS,
 ) -> DataFrame:
     """Per row and hash bucket: its count ``tf``, the bucket's ``df`` and the TF-IDF ``weight``."""
-    used = _hashed(distinct_texts(rows, text), ["weight"], n_buckets)
-    frequencies = used.groupBy("bucket_no").agg(F.sum("weight").alias("df"))
+    frequencies = bucket_frequencies(distinct_texts(rows, text), n_buckets)
     weight = F.col("n") * _inverse_frequency("df", rows.count())
     return (
         bucket_counts(rows, text, key, n_buckets)

@@ -1,5 +1,6 @@
 """Projections and joins that the other operators and the jobs build on."""
 
+import sys
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
@@ -31,6 +32,15 @@ def first_rows(rows: DataFrame, order: Order, n: int = 5) -> DataFrame:
     return rows.orderBy(*order).limit(n)
 
 
+def spread(scan: DataFrame, most: int = sys.maxsize) -> DataFrame:
+    """Deal a scan of a few files over the cores, ahead of work that is costly for each row.
+
+    A large table already has more parts than there are cores, and is left as it is.
+    """
+    parts = min(scan.sparkSession.sparkContext.defaultParallelism, most)
+    return scan.repartition(parts) if 0 < 2 * scan.rdd.getNumPartitions() <= parts else scan
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of several tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)

@@ -20,6 +20,7 @@ from blotter.learning.tuning import (
     sweep,
 )
 from blotter.operators.counting import count_by
+from blotter.operators.relational import spread
 from blotter.schema import INCIDENT_KEY
 from blotter.sources.tables import read_incidents
 from blotter.storage import output_folder
@@ -35,7 +36,8 @@ def _predict_held_out(corpus: Corpus, classifier: Classifier, store_in: str | No
     model = train_model(corpus, classifier)
     if store_in:
         save_model(model, store_in, classifier.name)
-    return predict(model, corpus.held_out).select(*INCIDENT_KEY, LABEL, "predicted", "confidence")
+    predictions = predict(model, spread(corpus.held_out))
+    return predictions.select(*INCIDENT_KEY, LABEL, "predicted", "confidence")
 
 
 def train_and_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from blotter.operators.centres import (
 )
 from blotter.operators.counting import count_by, with_share
 from blotter.operators.kmeans import fit_areas, refine_areas
+from blotter.operators.relational import spread
 from blotter.schema import COORDINATES, INCIDENT_KEY
 from blotter.sources.tables import read_incidents, read_table
 from blotter.storage import output_folder
@@ -31,7 +32,7 @@ def _given_centres(spark: SparkSession, data_dir: str) -> list[Centre]:
 
 def _sweep(spark: SparkSession, data_dir: str, setting: str) -> DataFrame:
     fits = CLUSTER_SWEEPS[setting]
-    clustered = mini_batch.cluster_points(_places(spark, data_dir), INCIDENT_KEY, fits)
+    clustered = mini_batch.cluster_points(spread(_places(spark, data_dir)), INCIDENT_KEY, fits)
     sizes = mini_batch.cluster_sizes(clustered)
     return sizes.select(setting, "cluster_id", "centre_x", "centre_y", "n", "n_points")
 

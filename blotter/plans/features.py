@@ -10,10 +10,15 @@ from blotter.learning.inspection import feature_table
 from blotter.operators import bag_of_words, encoding
 from blotter.operators.counting import value_counts
 from blotter.operators.feature_scores import best_features, chi2_scores
+from blotter.operators.relational import spread
 from blotter.schema import COORDINATES, INCIDENT_KEY
 from blotter.sources.tables import read_incidents
 
 
+def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_incidents(spark, data_dir).select(*INCIDENT_KEY, LABEL, TEXT))
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's bucket and side in the 70/30 split."""
     bucket = split_bucket(INCIDENT_KEY).alias("bucket_no")
@@ -57,14 +62,14 @@ def select_k_best(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every description in text order, stop words included."""
     words = F.posexplode(tokens(TEXT, stop_words=())).alias("position", "token")
-    listed = read_incidents(spark, data_dir).select(*INCIDENT_KEY, words)
+    listed = _descriptions(spark, data_dir).select(*INCIDENT_KEY, words)
     return listed.selectExpr(*INCIDENT_KEY, "position + 1 AS token_no", "token")
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each description's words without the stop words, and how many were kept and removed."""
     return (
-        read_incidents(spark, data_dir)
+        _descriptions(spark, data_dir)
         .withColumn("words", tokens(TEXT, stop_words=()))
         .withColumn("kept", without_stop_words("words"))
         .selectExpr(
@@ -85,25 +90,25 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every description as a bag of vocabulary terms."""
-    incidents = read_incidents(spark, data_dir)
+    incidents = _descriptions(spark, data_dir)
     return bag_of_words.term_counts(incidents, TEXT, INCIDENT_KEY).drop("n_texts")
 
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary terms of every description, weighted by inverse document frequency."""
-    return bag_of_words.term_weights(read_incidents(spark, data_dir), TEXT, INCIDENT_KEY)
+    return bag_of_words.term_weights(_descriptions(spark, data_dir), TEXT, INCIDENT_KEY)
 
 
 def hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of every description, counted in 10,000 hash buckets."""
-    return bag_of_words.bucket_counts(read_incidents(spark, data_dir), TEXT, INCIDENT_KEY)
+    return bag_of_words.bucket_counts(_descriptions(spark, data_dir), TEXT, INCIDENT_KEY)
 
 
 def hashed_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashed word counts, weighted by inverse document frequency."""
-    return bag_of_words.bucket_weights(read_incidents(spark, data_dir), TEXT, INCIDENT_KEY)
+    return bag_of_words.bucket_weights(_descriptions(spark, data_dir), TEXT, INCIDENT_KEY)
 
 
 def text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled incidents as the classifiers see them: side, label code and word counts."""
-    return feature_table(build_corpus(read_incidents(spark, data_dir), INCIDENT_KEY), INCIDENT_KEY)
+    return feature_table(build_corpus(_descriptions(spark, data_dir), INCIDENT_KEY), INCIDENT_KEY)

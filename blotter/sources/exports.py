@@ -11,7 +11,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 # Spark's CSV parser repairs stray and unclosed quotes silently, so the layout is checked first.
 _RECORD_LAYOUT = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 _TEXT_SCHEMA = ", ".join(f"{column} string" for column in COLUMNS)
-_DIALECT = {"quote": '"', "escape": '"'}
+_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _ROW_IN_PARTITION = (1 << 33) - 1
 

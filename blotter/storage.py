@@ -39,6 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Keep the rows as a table in the shared folder, for readers that each need only a part."""
+    return write_table(rows, output_folder(rows.sparkSession, None), "stash")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Their lineage stays, to rebuild lost parts."""

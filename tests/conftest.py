@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from blotter.learning.corpus import build_corpus
+from blotter.schema import INCIDENT_KEY
 from blotter.session import start_session
+from blotter.sources.tables import read_incidents
 from tests import awkward_tables
 
 
@@ -60,6 +63,11 @@ def empty_dir(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="session")
+def corpus(spark, tiny_dir):
+    return build_corpus(read_incidents(spark, tiny_dir), INCIDENT_KEY)
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
