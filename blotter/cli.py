@@ -126,7 +126,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
             job = partial(REMEMBERING_JOBS[name], remember=args.remember)
         case name:
             job = PER_BATCH_JOBS[name]
-    return job(stream_table(spark, args.data_dir, table), output=args.output, interval=args.interval)
+    stream = stream_table(spark, args.data_dir, table)
+    return job(stream, output=args.output, interval=args.interval)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -143,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         for positional in positionals:
             own.add_argument(positional, choices=choices.get(positional))
         if "table" in positionals:
-            own.add_argument("--key", nargs="+", default=INCIDENT_KEY, help="columns that name a row")
+            own.add_argument("--key", nargs="+", default=INCIDENT_KEY, help="the key's columns")
         return own
 
     command("query", _query, "name", "data_dir").add_argument("--output", help="store the result")

@@ -1,7 +1,4 @@
-"""Cutting descriptions into words.
-
-The expressions are also available as SQL text, which lets a stored model carry its tokenizer.
-"""
+"""Cutting descriptions into words."""
 
 import re
 from collections.abc import Sequence
@@ -9,37 +6,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = "[a-z0-9_]+"
+WORD_CHARACTER = "[a-z0-9_]"
 
 # The stop words: debris of links and markup, and "the". No general English list applies.
 STOP_WORDS = ("http", "https", "amp", "rt", "t", "c", "the")
 
 
-def tokens_sql(column: str, stop_words: Sequence[str] = STOP_WORDS) -> str:
-    """The SQL text of ``tokens``."""
-    return _without(f"regexp_extract_all(lower(coalesce(`{column}`, '')), '{WORD}', 0)", stop_words)
-
-
 def tokens(column: str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The lower-case ASCII words of a text in order, without stop words. Null has no words."""
     return F.expr(tokens_sql(column, stop_words))
 
 
-def without_stop_words(column: str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """A list of tokens without the stop words. Order and repeats stay."""
-    return F.expr(_without(f"`{column}`", stop_words))
-
-
-def vector_entries(vector: str) -> Column:
-    """The stored cells of a sparse ML vector, as ``struct<index, value>`` by rising index."""
-    cells = F.unwrap_udt(F.col(vector))
-    entries = F.arrays_zip(cells["indices"], cells["values"])
-    return entries.cast("array<struct<index: int, value: double>>")
+def tokens_sql(column: str, stop_words: Sequence[str] = STOP_WORDS) -> str:
+    """The SQL text of ``tokens``, which lets a stored model carry its tokenizer."""
+    word = f"{WORD_CHARACTER}+"
+    if impossible := [one for one in stop_words if not re.fullmatch(word, one)]:
+        raise ValueError(f"these stop words can never be a token: {impossible}")
+    if stop_words:
+        word = f"(?<!{WORD_CHARACTER})(?!(?:{'|'.join(stop_words)})(?!{WORD_CHARACTER})){word}"
+    return f"regexp_extract_all(lower(coalesce(`{column}`, '')), '{word}', 0)"
 
 
-def _without(words: str, stop_words: Sequence[str]) -> str:
-    for word in stop_words:
-        if not re.fullmatch(WORD, word):
-            raise ValueError(f"the stop word {word!r} can never be a token")
-        words = f"array_remove({words}, '{word}')"
-    return words
+def without_stop_words(column: str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """A list of tokens without the stop words. Order and repeats stay."""
+    return F.filter(column, lambda token: ~token.isin(*stop_words))

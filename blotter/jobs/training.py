@@ -55,6 +55,6 @@ def publish_model(
 def label_reports(
     reports: DataFrame, key: Sequence[str], model: PipelineModel, output: str
 ) -> DataFrame:
-    """Store the category that a model gives each report, with its confidence, as ``suggestions``."""
+    """Store a model's category for each report, with its confidence, as ``suggestions``."""
     suggested = predict(model, reports.select(*key, TEXT)).select(*key, "predicted", "confidence")
     return write_table(suggested, output, "suggestions")

@@ -42,7 +42,7 @@ type Weighting = Literal["counts", "tfidf"]
 
 @dataclass(frozen=True)
 class Features:
-    """The stages that turn ``tokens`` into a vector of ``size`` cells. Hashed cells have no terms."""
+    """The stages that turn ``tokens`` into ``size`` numbers, and the terms that these count."""
 
     stages: Sequence[Transformer]
     size: int
@@ -166,7 +166,7 @@ def _count_features(texts: DataFrame) -> Features:
 def _tfidf_features(texts: DataFrame) -> Features:
     """Hashed counts times inverse document frequency, which ``IDF`` can't learn from weighted rows.
 
-    Rare buckets weigh 0 in every text. Leaving them out changes no prediction and shrinks the model.
+    Rare buckets weigh 0 in every text. Leaving them out shrinks the model and changes nothing.
     """
     common = sorted(bucket_frequencies(texts).where(F.col("df") >= MIN_TEXTS).collect())
     if not common:

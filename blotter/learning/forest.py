@@ -22,6 +22,7 @@ from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritabl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.vectors import vector_cells
 from blotter.learning.corpus import Examples
 from blotter.learning.forest_tasks import LEAF, Block, Nodes, TermIndex, vote
 from blotter.operators.relational import every_lane, lane_of
@@ -62,8 +63,7 @@ class ForestModel(Model, MLWritable, MLReadable):
         def shares(terms: pa.Array, counts: pa.Array) -> pa.Array:
             return _list_array(vote(TermIndex(terms, counts, n_terms), splits, leaves))
 
-        cells = F.unwrap_udt("features")
-        voted = dataset.withColumn("probability", shares(cells["indices"], cells["values"]))
+        voted = dataset.withColumn("probability", shares(*vector_cells("features")))
         likeliest = F.expr("double(array_position(probability, array_max(probability)) - 1)")
         return voted.withColumns(
             {"prediction": likeliest, "probability": array_to_vector(F.col("probability"))}
@@ -113,10 +113,10 @@ def _deal_blocks(examples: Examples, n_trees: int) -> DataFrame:
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
     n_pairs = n_trees * examples.n_distinct // n_blocks
     n_slices = max(1, min(cores // n_blocks, n_trees, n_pairs // MIN_PAIRS_PER_TASK))
-    cells = F.unwrap_udt("features")
+    terms, counts = vector_cells("features")
     content = ["label_code", "terms", "counts"]
     return (
-        examples.rows.withColumns({"terms": cells["indices"], "counts": cells["values"]})
+        examples.rows.withColumns({"terms": terms, "counts": counts})
         .withColumn("block", lane_of(content, n_blocks))
         .select("block", "weight", *content, every_lane(n_slices).alias("slice"))
         .repartitionById(n_blocks * n_slices, F.expr(f"block * {n_slices} + slice"))

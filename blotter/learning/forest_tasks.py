@@ -102,7 +102,7 @@ class Block:
         return np.concatenate([np.bincount(dealt, minlength=n_single), merged])
 
     def deal_terms(self, tree: int, depth: int, n_nodes: int) -> np.ndarray:
-        """Random hands of candidate terms, alike in all blocks. A level's nodes take them in turn."""
+        """Random hands of candidate terms, alike in all blocks. The nodes take them in turn."""
         hand_size = math.isqrt(self.n_terms - 1) + 1
         shape = (min(n_nodes, self.n_terms // hand_size), hand_size)
         random = np.random.default_rng([self.seed, tree, 1 + depth])

@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.text import tokens, vector_entries
+from blotter.functions.text import tokens
+from blotter.functions.vectors import vector_cells, vector_rows
 from blotter.learning.corpus import LABEL, TEST, TEXT, Corpus
 from blotter.storage import small_table
 
 
 def feature_table(corpus: Corpus, key: Sequence[str]) -> DataFrame:
-    """Per report its ``side``, its ``label_code`` and its word counts written as ``index:count``."""
+    """Per report its ``side``, its ``label_code`` and its word counts as ``index:count``."""
     vectors = corpus.vectorize(corpus.reports.withColumn("tokens", tokens(TEXT)))
-    cells = F.transform(
-        vector_entries("features"),
-        lambda cell: F.concat_ws(":", cell["index"], cell["value"].cast("int")),
+    indexes, counts = vector_cells("features")
+    written = vectors.withColumns(
+        {"indexes": indexes.cast("array<string>"), "counts": counts.cast("array<int>")}
     )
-    return vectors.select(
+    cells = F.expr("zip_with(indexes, counts, (index, n) -> concat(index, ':', string(n)))")
+    return written.select(
         *key,
         F.when(F.col("fold") == TEST, "test").otherwise("train").alias("side"),
         F.nullif(corpus.label_code, F.lit(-1)).alias("label_code"),
@@ -30,7 +32,7 @@ def bayes_parameters(corpus: Corpus, smoothing: float = 1) -> DataFrame:
     terms = small_table(corpus.spark, enumerate(corpus.features.terms), "index int, term string")
     training = corpus.vectorize(corpus.texts.where(F.col("fold") != TEST))
     counts = (
-        training.select(LABEL, "weight", F.inline(vector_entries("features")))
+        training.select(LABEL, "weight", vector_rows("features"))
         .groupBy(LABEL, "index")
         .agg(F.expr("sum(weight * bigint(value)) AS n"))
     )

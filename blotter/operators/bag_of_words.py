@@ -10,7 +10,8 @@ from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.text import tokens, vector_entries
+from blotter.functions.text import tokens
+from blotter.functions.vectors import vector_rows
 from blotter.operators.ranking import top_ranked
 from blotter.storage import materialize
 
@@ -66,7 +67,7 @@ def term_counts(rows: DataFrame, text: str, key: Sequence[str]) -> DataFrame:
     vocabulary = materialize(learn_vocabulary(distinct_texts(rows, text)))
     counter = term_counter(vocabulary_terms(vocabulary))
     vectors = counter.transform(rows.select(*key, tokens(text).alias("tokens")))
-    counts = _vector_rows(vectors, key, "term_index")
+    counts = _listed(vectors, key, "term_index")
     return counts.join(F.broadcast(vocabulary), "term_index").select(
         *key, "term_index", "term", "n", "n_texts"
     )
@@ -116,11 +117,11 @@ def bucket_weights(
 
 def _hashed(texts: DataFrame, kept: Sequence[str], n_buckets: int) -> DataFrame:
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_buckets)
-    return _vector_rows(hasher.transform(texts), kept, "bucket_no")
+    return _listed(hasher.transform(texts), kept, "bucket_no")
 
 
-def _vector_rows(vectors: DataFrame, kept: Sequence[str], index: str) -> DataFrame:
-    cells = vectors.select(*kept, F.inline(vector_entries("features")))
+def _listed(vectors: DataFrame, kept: Sequence[str], index: str) -> DataFrame:
+    cells = vectors.select(*kept, vector_rows("features"))
     return cells.select(*kept, F.col("index").alias(index), F.col("value").cast("int").alias("n"))
 
 

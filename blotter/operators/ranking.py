@@ -72,7 +72,9 @@ def _with_offset(ranges: DataFrame, by: Sequence[str], size: Column) -> DataFram
         in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
         offsets = ", ".join(f"{offset}L" for offset in accumulate(in_order, initial=0))
         return ranges.selectExpr("*", f"array({offsets})[_range] AS _offset", "0 AS _first_row")
-    spans = ranges.groupBy("_range", *by).agg(size.alias("_size"), F.min("_row").alias("_first_row"))
+    spans = ranges.groupBy("_range", *by).agg(
+        size.alias("_size"), F.min("_row").alias("_first_row")
+    )
     earlier = F.sum("_size").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_size")
     # A struct key lets a null group match itself.
     span = F.struct("_range", *by).alias("_span")

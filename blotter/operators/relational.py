@@ -78,7 +78,8 @@ def with_aggregates(rows: DataFrame, by: Sequence[str], **aggregates: Column) ->
     if by:
         return join_summary(rows, summary, by)
     figures = summary.first()
-    return rows.withColumns({name: F.lit(figures[name]).cast(kind) for name, kind in summary.dtypes})
+    constants = {name: F.lit(figures[name]).cast(kind) for name, kind in summary.dtypes}
+    return rows.withColumns(constants)
 
 
 def fill_grid(counts: DataFrame, row: str, column: str) -> DataFrame:

@@ -68,7 +68,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_approx(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact count and extremes and sketched quartiles of each column's finite values, in one pass."""
+    """Count, extremes and sketched quartiles of each column's finite values, in one pass."""
     figures = {}
     for name in columns:
         sketched = F.percentile_approx(name, list(QUARTILES.values()), SKETCH_ACCURACY)

@@ -67,7 +67,8 @@ export_fields AS (
         lambda f: nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
     ) END AS f
     FROM export_lines
-    WHERE raw_line NOT IN ('', 'Dates,Category,Descript,DayOfWeek,PdDistrict,Resolution,Address,X,Y')
+    WHERE raw_line <> ''
+      AND raw_line <> 'Dates,Category,Descript,DayOfWeek,PdDistrict,Resolution,Address,X,Y'
 ),
 exported AS (
     SELECT line_id, file_name, {local_time("f[1]")} AS dates, f[2] AS category, f[3] AS descript,
@@ -79,7 +80,8 @@ exported AS (
 # Defines chi2(grp, feature, n, score) from reports(grp, category and the six features).
 CHI2 = """
 numbers AS (
-    SELECT * FROM (UNPIVOT (SELECT grp, category, x, y FROM reports) ON x, y INTO NAME feature VALUE v)
+    SELECT *
+    FROM (UNPIVOT (SELECT grp, category, x, y FROM reports) ON x, y INTO NAME feature VALUE v)
     WHERE category IS NOT NULL AND isfinite(v)
 ),
 words AS (
@@ -90,7 +92,8 @@ words AS (
 ),
 amounts AS (
     SELECT grp, feature, category,
-           coalesce((v - min(v) OVER own) / nullif(max(v) OVER own - min(v) OVER own, 0), 0) AS amount
+           coalesce((v - min(v) OVER own) / nullif(max(v) OVER own - min(v) OVER own, 0), 0)
+               AS amount
     FROM numbers WINDOW own AS (PARTITION BY grp, feature)
     UNION ALL
     SELECT grp, feature, category,
@@ -107,7 +110,8 @@ chi2 AS (
            CASE WHEN count(*) > 1 AND sum(observed) > 0
                 THEN sum((observed - expected) ^ 2 / nullif(expected, 0)) END AS score
     FROM (SELECT grp,
-                 unnest(['x', 'y', 'day_of_week', 'pd_district', 'resolution', 'address']) AS feature
+                 unnest(['x', 'y', 'day_of_week', 'pd_district', 'resolution', 'address'])
+                     AS feature
           FROM groups)
     LEFT JOIN by_category USING (grp, feature)
     GROUP BY grp, feature
@@ -158,7 +162,8 @@ predictions AS (
     SELECT grp, doc, category, predicted, confidence
     FROM test LEFT JOIN (
         SELECT grp, doc,
-               first(category ORDER BY size DESC, category) FILTER (score >= top - 1e-11) AS predicted,
+               first(category ORDER BY size DESC, category) FILTER (score >= top - 1e-11)
+                   AS predicted,
                1 / sum(CASE WHEN score = top THEN 1 ELSE exp(score - top) END) AS confidence
         FROM class_scores GROUP BY grp, doc
     ) USING (grp, doc)
@@ -199,7 +204,7 @@ scores AS (
 
 
 def nearest_centre(centres: str) -> str:
-    """``struct(distance, centre_id)`` of the centre in a table that is nearest to ``x`` and ``y``."""
+    """``struct(distance, centre_id)`` of the centre in a list that is nearest ``x`` and ``y``."""
     return f"""list_min(list_transform(
         {centres}, lambda c: {{'distance': (x - c.x) * (x - c.x) + (y - c.y) * (y - c.y),
                              'centre_id': c.centre_id}}))"""

@@ -63,7 +63,8 @@ QUALIFY rank_no <= 10
 ZIP_ROWS = """
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY prediction_id) AS position
-    FROM (SELECT DISTINCT prediction_id, model_name, label_code, predicted_code FROM past_predictions)
+    FROM (SELECT DISTINCT prediction_id, model_name, label_code, predicted_code
+          FROM past_predictions)
 )
 SELECT lr.prediction_id AS lr_id, nb.prediction_id AS nb_id, lr.label_code,
        lr.predicted_code AS lr_code, nb.predicted_code AS nb_code

@@ -26,7 +26,8 @@ def _bags(learned_from: str) -> str:
     ),
     bags AS (
         SELECT incident_id, term_index, term, n_incidents, count(*)::int AS n
-        FROM (SELECT incident_id, unnest({TOKENS}) AS term FROM incidents) JOIN vocabulary USING (term)
+        FROM (SELECT incident_id, unnest({TOKENS}) AS term FROM incidents)
+        JOIN vocabulary USING (term)
         GROUP BY ALL
     )"""
 

@@ -58,7 +58,8 @@ FROM export_fields WHERE f IS NULL OR len(f) <> 9
 
 _SHEET_CELLS = rf"""
 sheet_lines AS (
-    SELECT sheet_id, list_filter(regexp_split_to_array(csv_text, '\r?\n'), lambda l: l <> '') AS lines
+    SELECT sheet_id,
+           list_filter(regexp_split_to_array(csv_text, '\r?\n'), lambda l: l <> '') AS lines
     FROM score_sheets
 ),
 runs AS (

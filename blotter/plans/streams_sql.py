@@ -63,7 +63,8 @@ STREAM_SCORE_SAVED_MODEL = f"""
 WITH {FEED},
 groups AS (SELECT 0 AS grp, 1 AS smoothing),
 train AS (
-    SELECT 0 AS grp, incident_id AS doc, category, descript FROM incidents WHERE category IS NOT NULL
+    SELECT 0 AS grp, incident_id AS doc, category, descript
+    FROM incidents WHERE category IS NOT NULL
 ),
 test AS (SELECT 0 AS grp, line_id || ':' || record_key AS doc, * FROM records),
 {NAIVE_BAYES}
@@ -73,7 +74,8 @@ SELECT line_id, record_key, predicted, confidence FROM predictions JOIN test USI
 STREAM_MINIBATCH_KMEANS = f"""
 WITH RECURSIVE {FEED},
 points AS MATERIALIZED (
-    SELECT dense_rank() OVER (ORDER BY batch_id) - 1 AS step, x, y FROM records WHERE x + y IS NOT NULL
+    SELECT dense_rank() OVER (ORDER BY batch_id) - 1 AS step, x, y
+    FROM records WHERE x IS NOT NULL AND y IS NOT NULL
 ),
 centres AS (
     SELECT 0::bigint AS step, centre_id, x, y, 0::bigint AS weight FROM start_centres
@@ -84,7 +86,8 @@ centres AS (
            weight + count(p.x)
     FROM centres c LEFT JOIN (
         SELECT step, x, y, unnest({nearest_centre("candidates")})
-        FROM points JOIN (SELECT step, list(c) AS candidates FROM centres c GROUP BY step) USING (step)
+        FROM points
+        JOIN (SELECT step, list(c) AS candidates FROM centres c GROUP BY step) USING (step)
     ) p USING (step, centre_id)
     WHERE step <= (SELECT max(step) FROM points)
     GROUP BY step, centre_id, c.x, c.y, weight

@@ -35,10 +35,10 @@ def sheet_scores(sheets: DataFrame) -> DataFrame:
     )
     header = F.split(F.get("lines", 0), ",")
     names = [name for by_model in HEADERS.values() for name in by_model.values()]
-    places = [F.nullifzero(F.array_position(header, name)).cast("int").alias(name) for name in names]
+    places = {name: F.nullifzero(F.array_position(header, name)).cast("int") for name in names}
     run_lines = F.slice("lines", 2, F.array_size("lines"))
     runs = (
-        lines.select("*", *places)
+        lines.withColumns(places)
         .select("sheet_id", *names, F.posexplode(run_lines).alias("position", "line"))
         .withColumns({"run_no": F.col("position") + 1, "cells": F.split("line", ",")})
     )

@@ -14,7 +14,7 @@ INCIDENT_SCHEMA = (
 
 
 def read_lines(spark: SparkSession, source: str, **options: str) -> DataFrame:
-    """A stream of text lines, in ``value``, from a source such as ``socket``, ``text`` or ``kafka``."""
+    """A stream of lines, in ``value``, from a source such as ``socket``, ``text`` or ``kafka``."""
     stream = spark.readStream.format(source).options(**options).load()
     return stream.selectExpr("CAST(value AS string) AS value")
 

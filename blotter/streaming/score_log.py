@@ -35,7 +35,8 @@ def log_scores(
         write_partitions(metric_series(scores, [*GROUP, "n_rows"]), output, "score_log")
 
     codes = predictions.select("prediction_id", *GROUP, "label_code", "predicted_code").dropna()
-    return on_each_trigger(first_copies(codes, ["prediction_id"], remember), update, output, interval)
+    fresh = first_copies(codes, ["prediction_id"], remember)
+    return on_each_trigger(fresh, update, output, interval)
 
 
 def read_score_log(spark: SparkSession, output: str) -> DataFrame:

@@ -46,12 +46,12 @@ def made_up_report(chance, oddness=0.15):
     day = f"202{chance.randrange(4)}-{chance.randint(1, 12):02}-{chance.randint(1, 28):02}"
     return {
         "dates": either(f"{day} {chance.randrange(24):02}:{chance.choice('03')}0:07", ODD_DATES),
-        "category": either(category, [None, None, "NOISE", "THEFT ", f"RARE {chance.randrange(9)}"]),
+        "category": either(category, [None, None, "NOISE", "THEFT ", f"ODD {chance.randrange(9)}"]),
         "descript": either(chance.choice(WORDING[category]), ODD_TEXT),
         "day_of_week": either(chance.choice(["Monday", "Friday"]), [None, "", "friday", "Mon"]),
         "pd_district": either(chance.choice(["ASHQUAY", "IVYSTRAND"]), [None, "", "Ashquay"]),
         "resolution": either("OPEN", [None, 'HELD, "CHARGED"', "🚲", "\uffee", "back\\slash"]),
-        "address": "FRONT DESK" if at_front_desk else either(f"{chance.randrange(60)} ELM ST", [None]),
+        "address": "FRONT DESK" if at_front_desk else either(f"{chance.randrange(60)} ELM", [None]),
         "x": 1.5 if at_front_desk else either(chance.uniform(0, 4), ODD_NUMBERS),
         "y": 2.5 if at_front_desk else either(chance.uniform(0, 4), ODD_NUMBERS),
     }
@@ -63,7 +63,10 @@ def envelope(reports):
     def sendable(value):
         return str(value) if isinstance(value, float) and not math.isfinite(value) else value
 
-    records = [{name: sendable(one.get(column)) for name, column in FIELDS.items()} for one in reports]
+    records = [
+        {name: sendable(report.get(column)) for name, column in FIELDS.items()}
+        for report in reports
+    ]
     return json.dumps(dict(enumerate(records)))
 
 
@@ -97,7 +100,8 @@ def write_bare_tables(data_dir):
     add_file(data_dir, "feed_lines", lines)
     add_file(data_dir, "export_lines", [{"line_id": 1, "file_name": "a", "raw_line": "," * 8}])
     add_file(data_dir, "score_sheets", [{"sheet_id": 1, "csv_text": "unknown\n1"}])
-    add_file(data_dir, "past_predictions", [{"prediction_id": 1, "batch_id": 1, "model_name": "lr"}])
+    without_codes = {"prediction_id": 1, "batch_id": 1, "model_name": "lr"}
+    add_file(data_dir, "past_predictions", [without_codes])
     add_file(data_dir, "start_centres", [{"centre_id": 0, "x": 0, "y": 0}])
 
 
@@ -113,7 +117,7 @@ def _feed_lines(chance):
     batches = {
         -1: [envelope(made_up_report(chance) for _ in range(n)) for n in (40, 1, 90)],
         3: [envelope({**made_up_report(chance), "category": "THEFT"} for _ in range(40))],
-        4: ["{}", None, "", " \t", "reset", "[]", "5", '{"0": null}', '{"0": {}, "1": "busy"}', "{"],
+        4: ["{}", None, "", " \t", "reset", "[]", "5", '{"0":null}', '{"0":{},"1":"busy"}', "{"],
         2**40: [envelope(made_up_report(chance) for _ in range(60)) for _ in range(4)],
         2**41: [json.dumps({"a:b": mistyped, "": {}}), envelope([made_up_report(chance, 0)])],
     }

@@ -120,7 +120,8 @@ def test_mini_batch_finds_separate_blobs(spark):
     rows = spark.range(60_000).selectExpr("id", "id % 3 * 100 + sin(id) AS x", "cos(id) AS y")
     sizes = cluster_sizes(cluster_points(rows, ["id"], [MiniBatchFit(k=3)]))
     expected = [(0, 0, 20_000), (100, 0, 20_000), (200, 0, 20_000)]
-    np.testing.assert_allclose(tuples(sizes.select("centre_x", "centre_y", "n")), expected, atol=0.1)
+    found = tuples(sizes.select("centre_x", "centre_y", "n"))
+    np.testing.assert_allclose(found, expected, atol=0.1)
 
 
 def test_areas_by_hand(spark):

@@ -17,12 +17,13 @@ def export(spark, raw_lines):
 
 def test_any_text_survives_a_trip_through_csv(spark):
     chance = random.Random(2)
-    alphabet = ['"', '"', ",", "\\", " ", "\t", "#", "'", "a", "é", "🚲", "\x00", "\r", "﻿"]
+    alphabet = ['"', '"', ",", "\\", " ", "\t", "#", "'", "a", "é", "🚲", "\x00", "\r", "\ufeff"]
     records, lines = [], []
     for line_id in range(3_000):
         texts = ["".join(chance.choices(alphabet, k=chance.randrange(5))) for _ in range(9)]
         written = io.StringIO()
-        csv.writer(written, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(texts)
+        quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        csv.writer(written, quoting=quoting).writerow(texts)
         lines.append(written.getvalue().removesuffix("\r\n"))
         records.append((line_id, *(text or None for text in texts[1:7])))
     found = export_records(export(spark, lines)).select("line_id", *TEXT_COLUMNS[1:])

@@ -41,15 +41,17 @@ def reason_by_python(payload):
 @pytest.fixture(scope="module")
 def damaged_lines():
     chance = random.Random(1)
-    nested = '{"a": {"Descript": "say \\"hi\\" \\\\", "X": [1, {"k": null}], "Category": 1e3}, "b": {}}'
+    odd_record = {"Descript": 'say "hi" \\', "X": [1, {"k": None}], "Category": 1e30}
+    nested = json.dumps({"a": odd_record, "b": {}})
     lines = [None, "", "{} x", "{}{}", "{},{}", '{},{"end":{}}]', '{},"end"]', "{}]", "null", '"x"']
     lines += ["{'0': {}}", '{"0": {"X": NaN}}', '{"0": {"X": 01}}', '{"0": {},}', '{"0": ""}']
-    lines += ["﻿{}", " {}\n", '{"0": {"Descript": "a\tb"}}', '{"0": {"X": {"k": 1, "k": 2}}}']
+    lines += ["\ufeff{}", " {}\n", '{"0": {"Descript": "a\tb"}}', '{"0": {"X": {"k": 1, "k": 2}}}']
     for _ in range(4_000):
         text = chance.choice([nested, envelope([made_up_report(chance, 0)] * 2)])
         for _ in range(chance.randint(1, 3)):
             at = chance.randrange(len(text) + 1)
-            text = text[:at] + chance.choice(["", *'"\\{}[],: 0e-\n']) + text[at + chance.randrange(3) :]
+            inserted, n_removed = chance.choice(["", *'"\\{}[],: 0e-\n']), chance.randrange(3)
+            text = text[:at] + inserted + text[at + n_removed :]
         lines.append(text)
     return lines
 

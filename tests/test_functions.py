@@ -33,12 +33,14 @@ def test_local_time_accepts_only_real_times_in_the_one_layout(spark):
 
 def test_time_of_day_keeps_a_time_that_summer_time_skips(spark):
     skipped_in_berlin = "2024-03-31 02:30:59"
-    assert evaluate(spark, time_of_day(local_time(F.col("value"))), [skipped_in_berlin]) == ["02:30"]
+    expression = time_of_day(local_time(F.col("value")))
+    assert evaluate(spark, expression, [skipped_in_berlin]) == ["02:30"]
 
 
 def test_decimal_number_refuses_what_a_cast_would_accept(spark):
     cases = {" -1.5 ": -1.5, "+.5": 0.5, "2.": 2.0, "1e-2": 0.01}
-    cases |= dict.fromkeys(["", ".", "NaN", "inf", "1e999", "1d", "1f", "0x1p3", "1,5", "\t1", None])
+    refused = ["", ".", "NaN", "inf", "1e999", "1d", "1f", "0x1p3", "1,5", "\t1", None]
+    cases |= dict.fromkeys(refused)
     assert evaluate(spark, decimal_number(F.col("value")), cases) == list(cases.values())
 
 
@@ -48,7 +50,7 @@ def test_finite(spark):
 
 
 def test_tokens_are_ascii_runs_of_the_lower_cased_text(spark):
-    kelvin_sign = "K"
+    kelvin_sign = "\u212a"
     texts = ["A/B, don't x_y café $20", f"THE {kelvin_sign}EY OF THEM", "", "?!", None]
     assert evaluate(spark, tokens("value"), texts) == [
         ["a", "b", "don", "x_y", "caf", "20"],

@@ -39,7 +39,8 @@ def test_profile_from_csv_files(spark, run, tiny_dir, export_folder, output):
 
     incidents = ingestion.csv_ingest(spark, tiny_dir)
     first_five = incidents.orderBy("line_id").limit(5).drop("line_id", "file_name")
-    stored = {name: spark.read.parquet(f"{output}/{name}") for name in ("preview", "shape", "rejects")}
+    tables = ("preview", "shape", "rejects")
+    stored = {name: spark.read.parquet(f"{output}/{name}") for name in tables}
     assert tuples(stored["preview"].drop("line_id", "file_name")) == tuples(first_five)
     assert tuples(stored["shape"]) == [(incidents.count(), 9)]
     assert stored["rejects"].count() == ingestion.csv_rejects(spark, tiny_dir).count()
@@ -117,15 +118,22 @@ def test_cluster_command(spark, run, tiny_dir, output):
 
 def test_query_and_list_commands(spark, run, tiny_dir, output, capsys):
     run("query", "table_shape", tiny_dir, "--output", output)
-    assert tuples(spark.read.parquet(f"{output}/result")) == [(len(rows_of(tiny_dir, "incidents")), 10)]
+    n_incidents = len(rows_of(tiny_dir, "incidents"))
+    assert tuples(spark.read.parquet(f"{output}/result")) == [(n_incidents, 10)]
     capsys.readouterr()
     run("list")
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(named_queries())
 
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [("ingest", "incidents"), ("counts", "counts"), ("centres", "centres"), ("score-log", "score_log")],
+    [
+        ("ingest", "incidents"),
+        ("counts", "counts"),
+        ("centres", "centres"),
+        ("score-log", "score_log"),
+    ],
 )
 def test_stream_command(spark, run, tiny_dir, output, job, table):
     run("stream", job, tiny_dir, output, "--remember", "1 hour")

@@ -69,14 +69,16 @@ def test_logistic_on_merged_texts_reaches_the_optimum_of_the_separate_reports(co
 def test_logistic_predictions_are_as_accurate_as_the_optimum(spark, tiny_dir, name, weighting):
     corpus = build_corpus(read_incidents(spark, tiny_dir), INCIDENT_KEY, weighting)
     rows = getattr(classification, name)(spark, tiny_dir).collect()
-    assert sorted((row.incident_id,) for row in rows) == tuples(corpus.held_out.select(*INCIDENT_KEY))
+    held_out = tuples(corpus.held_out.select(*INCIDENT_KEY))
+    assert sorted((row.incident_id,) for row in rows) == held_out
     accuracy = fmean(row.category == row.predicted for row in rows)
     assert accuracy == pytest.approx(best_accuracy(corpus, 0.3), abs=0.01)
 
 
 def test_the_forest_beats_guessing_and_repeats_itself(spark, tiny_dir, corpus):
     rows = tuples(classification.rf_counts(spark, tiny_dir))
-    assert fmean(category == predicted for _, category, predicted, _ in rows) > commonest_share(corpus)
+    accuracy = fmean(category == predicted for _, category, predicted, _ in rows)
+    assert accuracy > commonest_share(corpus)
     assert tuples(classification.rf_counts(spark, tiny_dir)) == rows
 
 

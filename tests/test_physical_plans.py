@@ -49,7 +49,9 @@ def test_nothing_is_gathered_paired_or_run_row_by_row_in_python(plan_of, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", plan_of(query))
 
 
-@pytest.mark.parametrize("query", [ingestion.decode_envelopes, ingestion.decode_envelopes_by_position])
+@pytest.mark.parametrize(
+    "query", [ingestion.decode_envelopes, ingestion.decode_envelopes_by_position]
+)
 def test_a_line_is_parsed_once(plan_of, query):
     assert plan_of(query).count("from_json") == 1
 

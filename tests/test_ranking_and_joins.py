@@ -1,4 +1,4 @@
-"""Ranks, totals and joins, spread over many partitions and with one group far larger than the rest."""
+"""Ranks, totals and joins over many partitions, with one group far larger than the rest."""
 
 import random
 from collections import Counter
@@ -87,7 +87,8 @@ def test_frequency_codes_with_and_without_broadcast(rows, monkeypatch, broadcast
 def test_a_hot_value_is_dealt_over_tasks_when_its_dictionary_is_large(rows, monkeypatch):
     monkeypatch.setattr(encoding, "BROADCAST_BYTES", 0)
     coded = encoding.encode_by_frequency(rows, ["name"], ["id"])
-    per_task = Counter(row.task for row in coded.withColumn("task", F.spark_partition_id()).collect())
+    with_task = coded.withColumn("task", F.spark_partition_id())
+    per_task = Counter(row.task for row in with_task.collect())
     assert max(per_task.values()) < len(ROWS) / 4
 
 

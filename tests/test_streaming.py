@@ -19,7 +19,12 @@ from blotter.streaming import analysis, areas, feed, profiles
 from tests.awkward_tables import envelope, made_up_report
 from tests.support import add_file, assert_same_rows, dicts, rows_of, run_sql, tuples
 
-ANY_CUT = ["stream_ingest", "stream_running_profile", "stream_score_saved_model", "stream_metrics_log"]
+ANY_CUT = [
+    "stream_ingest",
+    "stream_running_profile",
+    "stream_score_saved_model",
+    "stream_metrics_log",
+]
 WHOLE_BATCHES = [
     "stream_batch_counts",
     "stream_feature_scores",
@@ -109,7 +114,8 @@ def test_bare_lines_become_a_feed_that_a_running_job_follows(spark, tmp_path, ou
 
     def deliver(name, *payloads):
         (inbox / name).write_text("\n".join(payloads))
-        feed.receive_lines(feed.read_lines(spark, "text", path=str(inbox)), landed).awaitTermination()
+        bare_lines = feed.read_lines(spark, "text", path=str(inbox))
+        feed.receive_lines(bare_lines, landed).awaitTermination()
 
     deliver("first", two, one, one, "{}", "bad")
     lines = stream_table(spark, landed, "feed_lines")
@@ -195,7 +201,7 @@ def test_the_study_covers_every_sweep_and_search(spark, arriving, output):
     lines = stream_table(spark, arriving, "feed_lines")
     analysis.analyse_feed(lines, output, steps=steps).awaitTermination()
 
-    settings = analysis.read_findings(spark, output).select("batch_id", "study", "setting").distinct()
+    settings = analysis.read_findings(spark, output).drop("metric", "value").distinct()
     expected = {name: len(grid.classifiers) for name, grid in SWEEPS.items()}
     expected |= {"lr_tfidf": 1, "lr_search": 2, "rf_search": 2, "kmeans": 13}
     assert tuples(settings.groupBy("batch_id", "study").count()) == [

@@ -15,7 +15,7 @@ from tests.support import dicts, rows_of, tuples
 random = np.random.default_rng(4)
 SAMPLES = {
     "smooth": random.normal(size=120_002),
-    "a third on one value": np.where(random.random(90_000) < 1 / 3, 0.1, random.normal(size=90_000)),
+    "a third on one value": random.permutation([*[0.1] * 30_000, *random.normal(size=60_000)]),
     "steps at the quartiles": np.repeat([1.0, 2.0, 3.0, 4.0], 5_000),
     "sorted, just large enough to sketch": np.arange(10_000.0) ** 2,
     "four values": np.array([1.0, 2.0, 3.0, 4.0]),
@@ -75,7 +75,7 @@ def test_frequent_values_are_exactly_those_above_the_support(spark, request, tab
 
 def test_a_value_barely_above_the_support_is_found_among_unique_ones(spark):
     rows = spark.range(100_000, numPartitions=16).selectExpr(
-        "CASE WHEN id % 199 = 0 THEN 'everywhere' WHEN id < 505 THEN 'early' ELSE string(id) END AS v"
+        "if(id % 199 = 0, 'everywhere', if(id < 505, 'early', string(id))) AS v"
     )
     assert tuples(frequent_values(rows, ["v"]).select("item", "n_estimate")) == [
         ("early", 502),
