@@ -23,7 +23,7 @@ from blotter.schema import INCIDENT_KEY, MODEL_NAMES
 from blotter.session import start_session
 from blotter.sources.exports import read_export_lines
 from blotter.sources.score_sheets import read_score_sheets
-from blotter.sources.tables import read_table, stream_table
+from blotter.sources.tables import TRIGGER_BYTES, read_table, stream_table
 from blotter.storage import write_table
 from blotter.streaming import analysis, areas, classification, feed, profiles, score_log
 
@@ -126,7 +126,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
             job = partial(REMEMBERING_JOBS[name], remember=args.remember)
         case name:
             job = PER_BATCH_JOBS[name]
-    stream = stream_table(spark, args.data_dir, table)
+    needs_whole_batches = args.job in (*PER_BATCH_JOBS, "centres")
+    trigger_bytes = None if needs_whole_batches else TRIGGER_BYTES
+    stream = stream_table(spark, args.data_dir, table, trigger_bytes)
     return job(stream, output=args.output, interval=args.interval)
 
 

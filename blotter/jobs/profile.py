@@ -69,5 +69,5 @@ def _chart_table(counts: DataFrame, chart: str) -> DataFrame:
     if subject == "category_district":
         shares = crosstab_shares(shown, "item", "district")
     else:
-        shares = with_share(shown, ["subject"])
+        shares = with_share(shown)
     return shares.select(F.lit(chart).alias("chart"), "item", "district", "n", "share")

@@ -48,6 +48,10 @@ class Features:
     size: int
     terms: Sequence[str] = ()
 
+    def add_to(self, texts: DataFrame) -> DataFrame:
+        """Add the vector ``features`` to rows that have ``tokens``."""
+        return PipelineModel(list(self.stages)).transform(texts)
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -63,10 +67,13 @@ class Examples:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Split reports, and what was learned from their training side."""
+    """Split reports, and what was learned from their training side.
+
+    ``vectors`` has the ``fold``, ``features``, ``label_code`` and ``weight`` of each distinct text.
+    """
 
     reports: DataFrame
-    texts: DataFrame
+    vectors: DataFrame
     labels: list[str]
     features: Features
     n_train: int
@@ -88,26 +95,11 @@ class Corpus:
         """Whether a classifier could both learn something here and be judged."""
         return self.features.size > 0 and self.n_test > 0 and len(self.labels) > 1
 
-    @cached_property
-    def label_code(self) -> Column:
-        """The code of a report's category, or -1 for a category that training never saw."""
-        labels = F.lit(self.labels).cast("array<string>")
-        return (F.array_position(labels, F.col(LABEL)) - 1).cast("int").alias("label_code")
-
-    @cached_property
-    def vectors(self) -> DataFrame:
-        """``fold``, ``features``, ``label_code`` and ``weight`` of every distinct text."""
-        return self.vectorize(self.texts).select("fold", "features", self.label_code, "weight")
-
     @cached_property
     def training(self) -> Examples:
         """The examples of all training folds."""
         return self.examples_without(TEST)
 
-    def vectorize(self, texts: DataFrame) -> DataFrame:
-        """Add ``features`` to rows that have ``tokens``."""
-        return PipelineModel(list(self.features.stages)).transform(texts)
-
     def examples_without(self, fold: int) -> Examples:
         """The examples of the training folds other than this one."""
         kept = self.vectors.where(~F.col("fold").isin(TEST, fold))
@@ -120,6 +112,12 @@ class Corpus:
         return Examples(rows, max(self.features.size, 1), len(self.labels), *sizes)
 
 
+def label_code(labels: Sequence[str]) -> Column:
+    """The index of a report's category among the labels, or -1 if it isn't one of them."""
+    known = F.lit(list(labels)).cast("array<string>")
+    return (F.array_position(known, F.col(LABEL)) - 1).cast("int").alias("label_code")
+
+
 def split_reports(
     reports: DataFrame, key: Sequence[str], n_folds: int = 1, train_percent: int = TRAIN_PERCENT
 ) -> DataFrame:
@@ -146,7 +144,8 @@ def build_corpus(
         lambda: learn_features(texts.where(F.col("fold") != TEST)),
     )
     labels = sorted(sizes, key=lambda label: (-sizes[label], label))
-    return Corpus(split, texts, labels, features, sum(sizes.values()), n_test, n_folds)
+    vectors = features.add_to(texts).select("fold", "features", label_code(labels), "weight")
+    return Corpus(split, vectors, labels, features, sum(sizes.values()), n_test, n_folds)
 
 
 def _class_sizes(texts: DataFrame) -> tuple[dict[str, int], int]:

@@ -22,10 +22,10 @@ from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritabl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.placement import every_lane, lane_of
 from blotter.functions.vectors import vector_cells
 from blotter.learning.corpus import Examples
 from blotter.learning.forest_tasks import LEAF, Block, Nodes, TermIndex, vote
-from blotter.operators.relational import every_lane, lane_of
 from blotter.storage import materialize
 
 MAX_DEPTH = 20

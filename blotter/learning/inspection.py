@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import tokens
 from blotter.functions.vectors import vector_cells, vector_rows
-from blotter.learning.corpus import LABEL, TEST, TEXT, Corpus
+from blotter.learning.corpus import LABEL, TEST, TEXT, Corpus, label_code
+from blotter.operators.counting import group_total
 from blotter.storage import small_table
 
 
 def feature_table(corpus: Corpus, key: Sequence[str]) -> DataFrame:
     """Per report its ``side``, its ``label_code`` and its word counts as ``index:count``."""
-    vectors = corpus.vectorize(corpus.reports.withColumn("tokens", tokens(TEXT)))
+    vectors = corpus.features.add_to(corpus.reports.withColumn("tokens", tokens(TEXT)))
     indexes, counts = vector_cells("features")
     written = vectors.withColumns(
         {"indexes": indexes.cast("array<string>"), "counts": counts.cast("array<int>")}
@@ -22,7 +23,7 @@ def feature_table(corpus: Corpus, key: Sequence[str]) -> DataFrame:
     return written.select(
         *key,
         F.when(F.col("fold") == TEST, "test").otherwise("train").alias("side"),
-        F.nullif(corpus.label_code, F.lit(-1)).alias("label_code"),
+        F.nullif(label_code(corpus.labels), F.lit(-1)).alias("label_code"),
         F.array_join(cells, " ").alias("features"),
     )
 
@@ -30,22 +31,23 @@ def feature_table(corpus: Corpus, key: Sequence[str]) -> DataFrame:
 def bayes_parameters(corpus: Corpus, smoothing: float = 1) -> DataFrame:
     """The naive Bayes model of a corpus of word counts: one row per category and term."""
     terms = small_table(corpus.spark, enumerate(corpus.features.terms), "index int, term string")
-    training = corpus.vectorize(corpus.texts.where(F.col("fold") != TEST))
+    training = corpus.vectors.where(F.col("fold") != TEST)
     counts = (
-        training.select(LABEL, "weight", vector_rows("features"))
-        .groupBy(LABEL, "index")
+        training.select("label_code", "weight", vector_rows("features"))
+        .groupBy("label_code", "index")
         .agg(F.expr("sum(weight * bigint(value)) AS n"))
     )
-    prior = (F.sum("weight") + smoothing) / (corpus.n_train + smoothing * len(corpus.labels))
-    category_total = F.sum("n").over(Window.partitionBy(LABEL))
     n_terms = corpus.features.size
-    likelihood = F.try_divide(F.col("n") + smoothing, category_total + smoothing * n_terms)
+    category = F.get(F.lit(corpus.labels).cast("array<string>"), F.col("label_code"))
+    prior = (F.sum("weight") + smoothing) / (corpus.n_train + smoothing * len(corpus.labels))
+    mass = group_total(counts, ["label_code"]) + smoothing * n_terms
+    likelihood = F.try_divide(F.col("n") + smoothing, mass)
     return (
-        training.groupBy(LABEL)
-        .agg(F.log(prior).alias("log_prior"))
+        training.groupBy("label_code")
+        .agg(category.alias(LABEL), F.log(prior).alias("log_prior"))
         .withColumn("index", F.explode(F.sequence(F.lit(0), F.lit(n_terms - 1))))
         .join(F.broadcast(terms), "index")
-        .join(counts, [LABEL, "index"], "left")
+        .join(counts, ["label_code", "index"], "left")
         .fillna(0, "n")
         .select(LABEL, "term", "n", F.log(likelihood).alias("log_likelihood"), "log_prior")
     )

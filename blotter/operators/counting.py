@@ -39,12 +39,14 @@ def distinct_values(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns).dropna().distinct()
 
 
-def with_share(counts: DataFrame, by: Sequence[str] = (), name: str = "share") -> DataFrame:
-    """Divide ``n`` by its group's total.
+def group_total(counts: DataFrame, by: Sequence[str] = ()) -> Column:
+    """The sum of ``n`` over a row's group, for counts with a row per class, district or cluster."""
+    return F.sum("n").over(Window.partitionBy(*by)) if by else counts.agg(F.sum("n")).scalar()
 
-    This is a window, meant for counts that have one row per class, district or bar of a chart.
-    """
-    return counts.withColumn(name, F.try_divide("n", F.sum("n").over(Window.partitionBy(*by))))
+
+def with_share(counts: DataFrame, by: Sequence[str] = (), name: str = "share") -> DataFrame:
+    """Divide ``n`` by its ``group_total``."""
+    return counts.withColumn(name, F.try_divide("n", group_total(counts, by)))
 
 
 def crosstab(

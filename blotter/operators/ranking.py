@@ -11,12 +11,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.placement import row_in_task
 from blotter.storage import materialize
 
 type Order = Sequence[Column | str]
 
-_PARTITION_SHIFT = 33
-
 
 def with_rank(
     rows: DataFrame, order: Order, name: str, by: Sequence[str] = (), start: int = 1
@@ -41,8 +40,8 @@ def top_ranked(
     rows: DataFrame, order: Order, k: int, name: str = "rank_no", start: int = 1
 ) -> DataFrame:
     """The first ``k`` rows, numbered. Each task passes on only its own best ``k``."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).withColumn(name, position + (start - 1))
+    top = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return top.withColumn(name, (row_in_task() + start).cast("int"))
 
 
 def top_ranked_per_group(
@@ -60,8 +59,8 @@ def top_ranked_per_group(
 def _sorted_ranges(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
     """Add each row's range and place in it. Range bounds are sampled, so they must be stored."""
     ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    place = F.monotonically_increasing_id().bitwiseAND((1 << _PARTITION_SHIFT) - 1)
-    return materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_row": place}))
+    places = {"_range": F.spark_partition_id(), "_row": row_in_task()}
+    return materialize(ranges.withColumns(places))
 
 
 def _with_offset(ranges: DataFrame, by: Sequence[str], size: Column) -> DataFrame:

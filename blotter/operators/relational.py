@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.placement import every_lane, lane_of
 from blotter.operators.ranking import Order, with_rank
 from blotter.session import run_together
 from blotter.storage import materialize
@@ -96,13 +97,3 @@ def fill_grid(counts: DataFrame, row: str, column: str) -> DataFrame:
     rows = counts.select(row).distinct().withColumn("_chunk", every_lane(n_chunks))
     cells = rows.join(chunks, "_chunk").select(row, F.explode("_values").alias(column))
     return cells.join(counts, [row, column], "left").fillna(0, "n")
-
-
-def lane_of(key: Sequence[Column | str], n_lanes: int) -> Column:
-    """A lane number that depends on the key alone, so a repeated task deals its rows alike."""
-    return F.pmod(F.xxhash64(*key), F.lit(n_lanes)).cast("int")
-
-
-def every_lane(n_lanes: int | Column) -> Column:
-    """One copy of the row for each lane number."""
-    return F.explode(F.sequence(F.lit(0), F.lit(n_lanes) - 1))

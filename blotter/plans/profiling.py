@@ -9,7 +9,7 @@ from blotter.operators import counting, summary
 from blotter.operators.ranking import with_rank
 from blotter.operators.relational import first_rows, project
 from blotter.schema import COORDINATES, INCIDENT_KEY, TEXT_COLUMNS
-from blotter.sources.tables import read_incidents, read_table
+from blotter.sources.tables import read_as_stored, read_incidents, read_table
 from blotter.storage import output_folder
 
 # The city's police districts.
@@ -34,13 +34,13 @@ def dataset_profile(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five incidents with the lowest ids."""
-    return first_rows(read_incidents(spark, data_dir), INCIDENT_KEY)
+    return first_rows(read_as_stored(spark, data_dir, "incidents"), INCIDENT_KEY)
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents without the columns that the classifiers don't use."""
     unused = ("dates", "day_of_week", "pd_district", "resolution", "address", "x", "y")
-    return project(read_incidents(spark, data_dir), drop=unused)
+    return project(read_as_stored(spark, data_dir, "incidents"), drop=unused)
 
 
 def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +51,12 @@ def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and columns."""
-    return summary.shape(read_incidents(spark, data_dir))
+    return summary.shape(read_as_stored(spark, data_dir, "incidents"))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of missing values in every column."""
-    return summary.missing_counts(read_incidents(spark, data_dir))
+    return summary.missing_counts(read_as_stored(spark, data_dir, "incidents"))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

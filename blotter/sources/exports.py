@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.placement import row_in_task
 from blotter.schema import COLUMNS, FIELDS, conform
 
 HEADER = ",".join(FIELDS)
@@ -13,8 +14,6 @@ _RECORD_LAYOUT = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 _TEXT_SCHEMA = ", ".join(f"{column} string" for column in COLUMNS)
 _DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-_ROW_IN_PARTITION = (1 << 33) - 1
-
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the CSV files at a path. Within each file, ``line_id`` rises in line order.
@@ -22,9 +21,8 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in parallel. A line's id is the byte offset of its part of the file plus
     its row number in the task, which cannot reach the next part's offset.
     """
-    row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
     return spark.read.text(path).select(
-        (F.col("_metadata.file_block_start") + row).alias("line_id"),
+        (F.col("_metadata.file_block_start") + row_in_task()).alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("raw_line"),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.storage import is_folder
+from blotter.storage import is_file
 
 SCHEMAS = {
     "incidents": (
@@ -18,6 +18,8 @@ SCHEMAS = {
     ),
     "start_centres": "centre_id bigint, x double, y double",
 }
+# A trigger size that keeps a large cluster busy for minutes rather than hours.
+TRIGGER_BYTES = 256 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,15 +27,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same table with the columns that its files really have, rather than those expected."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of incident reports, with their fields as they were entered."""
     return read_table(spark, data_dir, "incidents")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table that ``read_table`` reads, as a stream of the files that arrive in it."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, trigger_bytes: int | None = None
+) -> DataFrame:
+    """The table that ``read_table`` reads, as a stream of the files that arrive in it.
+
+    A trigger takes all new files, which keeps batches whole. For a job that doesn't need that,
+    ``trigger_bytes`` cuts a backlog into parts, so that a failure repeats only one of them.
+    """
     path = f"{data_dir}/{name}.parquet"
-    if not is_folder(spark, path):
+    if is_file(spark, path):
         # A file stream takes a folder or a pattern, but not the name of a single file.
         path = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+    options = {"maxBytesPerTrigger": trigger_bytes} if trigger_bytes else {}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -98,5 +99,16 @@ def read_output(spark: SparkSession, output: str, name: str, schema: str) -> Dat
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at the path, on any file system that Spark can read."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a single file at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(location)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -124,6 +124,12 @@ def test_mini_batch_finds_separate_blobs(spark):
     np.testing.assert_allclose(found, expected, atol=0.1)
 
 
+def test_an_absurd_coordinate_gets_a_cluster_of_its_own(spark):
+    rows = spark.range(500).selectExpr("id", "if(id = 7, 1e300, sin(id)) AS x", "cos(id) AS y")
+    sizes = cluster_sizes(cluster_points(rows, ["id"], [MiniBatchFit(k=2)]))
+    assert tuples(sizes.select("n")) == [(1,), (499,)]
+
+
 def test_areas_by_hand(spark):
     centres = [Centre(8, 10.0, 1.0), Centre(3, 0.0, 1.0)]
     corners = spark.createDataFrame([(0.0, 0.0), (0.0, 2.0), (10.0, 0.0), (10.0, 2.0)], ["x", "y"])

@@ -6,6 +6,7 @@ from blotter import cli
 from blotter.jobs.batch_sizes import compare_batch_sizes
 from blotter.jobs.profile import CHARTS
 from blotter.learning.batch_bayes import accuracy_by_batch_size
+from blotter.learning.corpus import label_code
 from blotter.learning.models import load_model, predict
 from blotter.operators.evaluation import confusion, model_scores
 from blotter.plans import classification, ingestion, profiling
@@ -70,7 +71,8 @@ def test_each_row_of_the_report_describes_the_stored_model(spark, run, corpus, t
     assert [row["model_name"] for row in report] == list(MODEL_NAMES)
     for row in report:
         predictions = predict(load_model(output, row.pop("model_name")), corpus.held_out)
-        scores = model_scores(confusion(predictions.select(corpus.label_code, "predicted_code")))
+        codes = predictions.select(label_code(corpus.labels), "predicted_code")
+        scores = model_scores(confusion(codes))
         assert (row.pop("n_train"), row.pop("n_test")) == (corpus.n_train, corpus.n_test)
         assert_same_rows([row], dicts(scores.select(*row)))
         assert row["accuracy"] > 0.5

@@ -186,9 +186,9 @@ def test_cross_validation_agrees_with_holding_out_each_fold_in_turn(spark, tiny_
     assert [sizes[fold] for fold in range(5)] == pytest.approx([corpus.n_train / 5] * 5, rel=0.2)
 
     def held_out_score(fold):
-        texts = corpus.texts.where(f"fold != {TEST}")
-        relabelled = texts.withColumn("fold", F.expr(f"if(fold = {fold}, {TEST}, 0)"))
-        return try_out(replace(corpus, texts=relabelled), [Logistic(0.1, 4)])[0].weighted_f1
+        training = corpus.vectors.where(f"fold != {TEST}")
+        relabelled = training.withColumn("fold", F.expr(f"if(fold = {fold}, {TEST}, 0)"))
+        return try_out(replace(corpus, vectors=relabelled), [Logistic(0.1, 4)])[0].weighted_f1
 
     weak, best = cross_validate(corpus, Grid(Logistic(0.1), {"max_iter": [0, 4]})).collect()
     assert (weak.is_best, weak.test_f1, best.is_best) == (False, None, True)

@@ -73,6 +73,14 @@ def test_cuts_restarts_and_repeats_change_nothing(spark, awkward_dir, arriving,
     assert_same_rows(dicts(query(spark, arriving, output)), expected)
 
 
+@pytest.mark.parametrize("name", ["stream_ingest", "stream_metrics_log"])
+def test_a_large_backlog_is_taken_in_parts(spark, awkward_dir, output, monkeypatch, name):
+    monkeypatch.setattr(streams, "TRIGGER_BYTES", 1)
+    found = dicts(getattr(streams, name)(spark, awkward_dir, output))
+    assert_same_rows(found, run_sql(getattr(streams_sql, name.upper()), awkward_dir))
+    assert Path(output, "checkpoint", "commits", "1").exists()
+
+
 def test_a_job_resumes_after_a_step_has_failed(spark, awkward_dir, output):
     def lose_the_cluster(batches):
         profiles.store_counts(batches)
