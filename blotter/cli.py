@@ -13,6 +13,7 @@ from blotter.jobs.batch_sizes import compare_batch_sizes
 from blotter.jobs.comparison import compare_scores
 from blotter.jobs.ingest import ingest_export
 from blotter.jobs.profile import profile_export
+from blotter.jobs.study import study_reports
 from blotter.jobs.training import label_reports, train_classifiers
 from blotter.learning.classifiers import STANDARD_CLASSIFIERS
 from blotter.learning.models import load_model
@@ -39,6 +40,17 @@ PER_BATCH_JOBS = {
 REMEMBERING_JOBS = {"ingest": feed.ingest_feed, "profile": profiles.keep_profile}
 STREAMING_JOBS = (*PER_BATCH_JOBS, *REMEMBERING_JOBS, "centres", "suggest", "score-log")
 
+POSITIONALS = {
+    "name": "one of the queries that the list command shows",
+    "job": "one of %(choices)s",
+    "data_dir": "a folder of Parquet tables named <table>.parquet",
+    "csv_path": "a CSV file, a folder of them or a pattern",
+    "table": "a Parquet table of reports",
+    "trained": "the output folder of a job that stored models",
+    "source": "a streaming source of Spark, such as socket, text or kafka",
+    "output": "the folder for the job's tables",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A table is printed, and a stream is followed until it stops."""
@@ -86,6 +98,11 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return train_classifiers(spark.read.parquet(args.table), args.key, args.output)
 
 
+def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run every sweep and cross-validated search on a Parquet table of reports."""
+    return study_reports(spark.read.parquet(args.table), args.key, args.output)
+
+
 def _label(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Give every report in a Parquet table the category that a stored model suggests."""
     model = load_model(args.trained, args.model)
@@ -144,7 +161,8 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         choices = {"name": named_queries(), "job": STREAMING_JOBS}
         for positional in positionals:
-            own.add_argument(positional, choices=choices.get(positional))
+            allowed, meaning = choices.get(positional), POSITIONALS[positional]
+            own.add_argument(positional, metavar=positional.upper(), choices=allowed, help=meaning)
         if "table" in positionals:
             own.add_argument("--key", nargs="+", default=INCIDENT_KEY, help="the key's columns")
         return own
@@ -154,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     command("profile", _profile, "csv_path", "output")
     command("compare", _compare, "csv_path", "output")
     command("train", _train, "table", "output")
+    command("study", _study, "table", "output")
     label = command("label", _label, "table", "trained", "output")
 
     cluster = command("cluster", _cluster, "table", "output")

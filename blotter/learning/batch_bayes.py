@@ -39,10 +39,22 @@ def accuracy_by_batch_size(
         tokens(TEXT).alias("tokens"),
         (split_bucket(key) < TRAIN_PERCENT).alias("trains"),
     )
+    # A batch lies whole within one of any size that is a multiple of its own. Such sizes share a
+    # span, so that the reports are shuffled only once for all of them.
+    span_of = {size: max(n for n in batch_sizes if n % size == 0) for size in batch_sizes}
+
+    def learn_span(group: tuple[pa.Scalar, ...], span: pa.Table) -> pa.Table:
+        sizes = [size for size in span_of if span_of[size] == group[0].as_py()]
+        ordered = span.sort_by("position")
+        n_correct = [sum(map(_count_correct, _cut(ordered, size))) for size in sizes]
+        n_test = [len(span) - pc.sum(span["trains"]).as_py()] * len(sizes)
+        columns = [pa.array(sizes, pa.int32()), n_test, n_correct]
+        return pa.table(columns, ["batch_size", "n_test", "n_correct"])
+
     outcomes = (
-        labelled.withColumn("batch_size", F.explode(F.lit(sorted(set(batch_sizes)))))
-        .groupBy("batch_size", F.expr("position DIV batch_size"))
-        .applyInArrow(_learn_and_test, "batch_size int, n_test bigint, n_correct bigint")
+        labelled.withColumn("span", F.explode(F.lit(sorted(set(span_of.values())))))
+        .groupBy("span", F.expr("position DIV span"))
+        .applyInArrow(learn_span, "batch_size int, n_test bigint, n_correct bigint")
     )
     nothing = [(size, 0, 0) for size in batch_sizes]
     return (
@@ -57,14 +69,16 @@ def accuracy_by_batch_size(
     )
 
 
-def _learn_and_test(batch: pa.Table) -> pa.Table:
-    train, test = batch.filter(batch["trains"]), batch.filter(pc.invert(batch["trains"]))
-    n_correct = _count_correct(train, test) if len(train) and len(test) else 0
-    size = batch["batch_size"][:1]
-    return pa.table({"batch_size": size, "n_test": [len(test)], "n_correct": [n_correct]})
+def _cut(ordered: pa.Table, size: int) -> list[pa.Table]:
+    batch_no = ordered["position"].to_numpy() // size
+    _, starts, lengths = np.unique(batch_no, return_index=True, return_counts=True)
+    return list(map(ordered.slice, starts, lengths))
 
 
-def _count_correct(train: pa.Table, test: pa.Table) -> int:
+def _count_correct(batch: pa.Table) -> int:
+    train, test = batch.filter(batch["trains"]), batch.filter(pc.invert(batch["trains"]))
+    if not len(train) or not len(test):
+        return 0
     labels, terms = _commonest_first(train[LABEL]), _vocabulary(train["tokens"])
     label = _codes(train[LABEL], labels)
     report, term = _occurrences(train["tokens"], terms)

@@ -5,9 +5,12 @@ import pytest
 from blotter import cli
 from blotter.jobs.batch_sizes import compare_batch_sizes
 from blotter.jobs.profile import CHARTS
+from blotter.jobs.study import study_reports
 from blotter.learning.batch_bayes import accuracy_by_batch_size
+from blotter.learning.classifiers import Forest
 from blotter.learning.corpus import label_code
 from blotter.learning.models import load_model, predict
+from blotter.learning.tuning import Grid
 from blotter.operators.evaluation import confusion, model_scores
 from blotter.plans import classification, ingestion, profiling
 from blotter.plans.catalog import named_queries
@@ -112,6 +115,18 @@ def test_the_batch_size_experiment_copes_without_reports(spark, empty_dir):
     assert classification.batch_size_experiment(spark, empty_dir).isEmpty()
 
 
+def test_the_study_of_a_table_reports_what_the_single_sweeps_find(spark, awkward_dir, output):
+    searches = {"rf": Grid(Forest(5), {"max_depth": [1, 2]})}
+    findings = study_reports(read_incidents(spark, awkward_dir), INCIDENT_KEY, output, searches)
+    found = findings.where("study = 'nb_smoothing' AND metric = 'accuracy'")
+    expected = classification.sweep_nb_smoothing(spark, awkward_dir).selectExpr(
+        "concat('smoothing=', smoothing) AS setting", "accuracy AS value"
+    )
+    assert_same_rows(dicts(found.select("setting", "value")), dicts(expected))
+    assert findings.where("study = 'rf_search' AND metric = 'test_f1'").count() == 1
+    assert findings.where("study = 'kmeans' AND metric = 'sse'").count() == 13
+
+
 def test_cluster_command(spark, run, tiny_dir, output):
     run("cluster", f"{tiny_dir}/incidents.parquet", output, "--k", 4)
     assert spark.read.parquet(f"{output}/cluster_sizes").count() == 4

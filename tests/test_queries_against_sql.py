@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from blotter.plans.catalog import named_queries
+from blotter.session import map_together
 from tests.support import assert_same_rows, dicts, run_sql
 
 STATED = {
@@ -15,9 +16,10 @@ STATED = {
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "bare_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
+def test_query_matches_its_sql(spark, subtests, small_dir, awkward_dir, bare_dir, empty_dir, name):
     query, sql = STATED[name]
-    expected = run_sql(sql, data_dir)
-    assert_same_rows(dicts(query(spark, data_dir)), expected)
+    folders = [small_dir, awkward_dir, bare_dir, empty_dir]
+    results = map_together(spark, lambda folder: dicts(query(spark, folder)), folders)
+    for folder, found in zip(folders, results, strict=True):
+        with subtests.test(folder):
+            assert_same_rows(found, run_sql(sql, folder))

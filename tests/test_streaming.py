@@ -183,6 +183,8 @@ def test_the_main_job_writes_every_table(spark, awkward_dir, output):
     top = spark.read.parquet(f"{output}/top_predictions")
     trained = sorted((row["batch_id"], row["model_name"]) for row in scores if row["accuracy"])
     assert tuples(top.select("batch_id", "model_name").distinct()) == trained
+    counts = spark.read.parquet(f"{output}/prediction_counts").groupBy("batch_id", "model_name")
+    assert tuples(counts.sum("n")) == [(*run, bayes[run[0]]["n_test"]) for run in trained]
     in_last_trained = f"batch_id = {trained[-1][0]}"
     last_batch = ingestion.decode_envelopes(spark, awkward_dir).where(in_last_trained)
     held_out = build_corpus(last_batch, RECORD_KEY).held_out
