@@ -5,9 +5,9 @@ array of 10,000 bins, draws a weighted row as a whole rather than report by repo
 trees under another partitioning. This forest is the same model without those costs: bootstrap
 samples, Gini splits among a random square-root share of the terms, and 32 bins.
 
-All trees grow together, with one Spark job per level. Tasks count their own examples, and a
-grouped aggregation adds up the counts and picks each node's split. Only the nodes are collected,
-and their number depends on the settings alone.
+All trees grow together, with one Spark job per level. Tasks count their own examples, a grouped
+sum adds up the counts, and a window picks each node's split. Only the nodes are collected, and
+their greatest number depends on the settings alone.
 """
 
 import math
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +26,13 @@ from blotter.functions.placement import every_lane, lane_of
 from blotter.functions.vectors import vector_cells
 from blotter.learning.corpus import Examples
 from blotter.learning.forest_tasks import LEAF, Block, Nodes, TermIndex, vote
+from blotter.learning.persistence import write_metadata
 from blotter.storage import materialize
 
 MAX_DEPTH = 20
 BLOCK_EXAMPLES = 100_000
+# Up to this many blocks, one task can add up all counts of a node, which saves two shuffles.
+FEW_BLOCKS = 100
 # Few examples are copied to several tasks only if each gets this many pairs of tree and example.
 MIN_PAIRS_PER_TASK = 300_000
 # A smaller fall in Gini impurity is an error of floating-point arithmetic.
@@ -82,7 +85,7 @@ def grow_forest(examples: Examples, n_trees: int, max_depth: int, seed: int) ->
     if n_trees < 1 or not 0 <= max_depth <= MAX_DEPTH:
         raise ValueError(f"a forest needs at least one tree and a depth from 0 to {MAX_DEPTH}")
     n_terms, n_classes = examples.n_features, examples.n_classes
-    blocks = materialize(_deal_blocks(examples, n_trees))
+    blocks, n_blocks = materialize(_deal_blocks(examples, n_trees)), _count_blocks(examples)
 
     def tally(count: Callable[[Block], Iterator[dict]], schema: str) -> DataFrame:
         def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,16 +103,20 @@ def grow_forest(examples: Examples, n_trees: int, max_depth: int, seed: int) ->
             break
         splits, growing = _splits(nodes), nodes.pick(mixed)
         count = partial(Block.test_tallies, depth=depth, splits=splits, growing=growing)
-        nodes = _branch(nodes, mixed, _best_tests(tally(count, _TALLY_SCHEMA)).toArrow())
+        nodes = _branch(nodes, mixed, _best_tests(tally(count, _TALLY_SCHEMA), n_blocks).toArrow())
     return ForestModel(nodes, n_terms)
 
 
+def _count_blocks(examples: Examples) -> int:
+    return math.ceil(examples.n_distinct / BLOCK_EXAMPLES)
+
+
 def _deal_blocks(examples: Examples, n_trees: int) -> DataFrame:
     """One partition per block of examples and slice of trees, in an order fixed by the content.
 
     With more blocks than cores, every task serves all trees and no example is copied.
     """
-    n_blocks = math.ceil(examples.n_distinct / BLOCK_EXAMPLES)
+    n_blocks = _count_blocks(examples)
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
     n_pairs = n_trees * examples.n_distinct // n_blocks
     n_slices = max(1, min(cores // n_blocks, n_trees, n_pairs // MIN_PAIRS_PER_TASK))
@@ -137,42 +144,39 @@ def _roots(tallies: DataFrame, n_trees: int, n_classes: int) -> Nodes:
     return Nodes(np.arange(n_trees), np.ones(n_trees, np.int64), np.full(n_trees, LEAF), per_class)
 
 
-def _best_tests(tallies: DataFrame) -> DataFrame:
+def _best_tests(tallies: DataFrame, n_blocks: int) -> DataFrame:
     """Per node, the test that lowers Gini impurity most, with the reports that pass it by class."""
-    test_key = ["node", "test", "node_size", "node_squares"]
-    per_class = (
-        tallies.repartition("node", "test")
-        .groupBy(*test_key, "label", "class_size")
-        .agg(F.expr("sum(passed) AS passed"))
-    )
-    per_test = per_class.groupBy(*test_key).agg(
-        F.expr("sum(passed) AS right_size"),
-        F.expr("sum(passed * passed) AS right_squares"),
-        F.expr("node_squares - sum(passed * (2 * class_size - passed)) AS left_squares"),
-        F.expr("collect_list(struct(label, passed)) AS classes"),
-    )
+    if n_blocks <= FEW_BLOCKS:
+        tallies = tallies.repartition("node")
+    # Once the blocks are added up, a node has at most one row per candidate test and class.
+    cell = [name for name in tallies.columns if name != "passed"]
+    totals = tallies.groupBy(*cell).agg(F.sum("passed").alias("passed"))
+    per_test = "OVER (PARTITION BY node, test)"
     gain = """(right_squares / right_size + try_divide(left_squares, node_size - right_size)
                - node_squares / node_size) / node_size"""
     return (
-        per_test.selectExpr("node", "test", "classes", f"{gain} AS gain")
-        .where(f"gain > {MIN_GAIN}")
-        .groupBy("node")
-        .agg(F.expr("max_by(struct(test, classes), struct(gain, -test)) AS best"))
-        .select("node", "best.*")
+        totals.selectExpr(
+            "*",
+            f"sum(passed) {per_test} AS right_size",
+            f"sum(passed * passed) {per_test} AS right_squares",
+            f"node_squares - sum(passed * (2 * class_size - passed)) {per_test} AS left_squares",
+        )
+        .selectExpr("node", "test", "label", "passed", f"{gain} AS gain")
+        .selectExpr("*", "rank() OVER (PARTITION BY node ORDER BY gain DESC, test) AS place")
+        .where(f"place = 1 AND gain > {MIN_GAIN}")
     )
 
 
 def _branch(nodes: Nodes, candidates: np.ndarray, best: pa.Table) -> Nodes:
     """Give the nodes that found a split their test and their two children."""
-    chosen = candidates[best["node"].to_numpy()]
+    node = candidates[best["node"].to_numpy()]
     test = nodes.test.copy()
-    test[chosen] = best["test"].to_numpy()
-    parents = nodes.pick(chosen)
+    test[node] = best["test"].to_numpy()
 
-    classes = best["classes"].combine_chunks()
-    label, passed = (column.to_numpy() for column in classes.flatten().flatten())
+    chosen, parent = np.unique(node, return_inverse=True)
+    parents = nodes.pick(chosen)
     went_right = np.zeros_like(parents.tallies)
-    went_right[classes.value_parent_indices().to_numpy(), label] = passed
+    went_right[parent, best["label"].to_numpy()] = best["passed"].to_numpy()
     left = parents._replace(path=2 * parents.path, tallies=parents.tallies - went_right)
     right = parents._replace(path=2 * parents.path + 1, tallies=went_right)
 
@@ -199,13 +203,17 @@ def _list_array(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-class _ForestWriter(DefaultParamsWriter):
+class _ForestWriter(MLWriter):
+    def __init__(self, model: ForestModel):
+        super().__init__()
+        self.model = model
+
     def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        nodes = self.instance.nodes
+        nodes = self.model.nodes
         table = pa.table(nodes._replace(tallies=_list_array(nodes.tallies))._asdict())
         stored = self.sparkSession.createDataFrame(table).coalesce(1)
-        stored.withColumn("n_terms", F.lit(self.instance.n_terms)).write.parquet(f"{path}/data")
+        stored.withColumn("n_terms", F.lit(self.model.n_terms)).write.parquet(f"{path}/data")
+        write_metadata(self.sparkSession, self.model, path)
 
 
 class _ForestReader(MLReader):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.text import tokens_sql
 from blotter.learning.classifiers import Classifier, fit_all
 from blotter.learning.corpus import TEST, TEXT, Corpus
+from blotter.learning.persistence import PipelineWriter
 from blotter.operators.evaluation import confusion, model_scores
 from blotter.session import map_together
 
@@ -94,7 +95,7 @@ def predict(model: PipelineModel | None, reports: DataFrame) -> DataFrame:
 def save_model(model: PipelineModel | None, output: str, name: str) -> None:
     """Replace the stored model of this name. Without a new model, the stored one stays."""
     if model is not None:
-        model.write().overwrite().save(f"{output}/models/{name}")
+        PipelineWriter(model).overwrite().save(f"{output}/models/{name}")
 
 
 def save_models(spark: SparkSession, trained: Sequence[Trained], output: str) -> None:

@@ -1,0 +1,48 @@
+"""Writing models in the standard layout, which ``PipelineModel.load`` reads.
+
+PySpark's own writer takes the stages in turn, and passes each line of metadata through as many
+Python calls as the cluster has cores. That is too slow for a job that stores models on every batch.
+"""
+
+import json
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.param import Params
+from pyspark.ml.pipeline import PipelineSharedReadWrite
+from pyspark.ml.util import MLWriter
+from pyspark.sql import SparkSession
+
+from blotter.session import map_together
+from blotter.storage import small_table
+
+
+class PipelineWriter(MLWriter):
+    """Writes all stages side by side. The metadata goes last, so half a model never loads."""
+
+    def __init__(self, model: PipelineModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        stages = self.model.stages
+
+        def save_stage(number: int) -> None:
+            stage, folder = stages[number], f"{path}/stages"
+            own = PipelineSharedReadWrite.getStagePath(stage.uid, number, len(stages), folder)
+            stage.write().save(own)
+
+        map_together(self.sparkSession, save_stage, range(len(stages)))
+        uids = [stage.uid for stage in stages]
+        write_metadata(self.sparkSession, self.model, path, stageUids=uids, language="Python")
+
+
+def write_metadata(spark: SparkSession, stage: Params, path: str, **params: object) -> None:
+    """Write the line that tells Spark which class reads the folder at this path."""
+    kind = type(stage)
+    metadata = {
+        "class": f"{kind.__module__}.{kind.__name__}",
+        "sparkVersion": spark.version,
+        "uid": stage.uid,
+        "paramMap": params,
+    }
+    small_table(spark, [(json.dumps(metadata),)], "value string").write.text(f"{path}/metadata")

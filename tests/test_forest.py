@@ -41,6 +41,7 @@ def assert_same_nodes(one, other):
 @pytest.mark.parametrize("block_examples", [100_000, 90])
 def test_every_node_holds_the_best_split_of_its_candidates(corpus, monkeypatch, block_examples):
     monkeypatch.setattr(forest, "BLOCK_EXAMPLES", block_examples)
+    monkeypatch.setattr(forest, "FEW_BLOCKS", 1)
     examples, n_trees, max_depth = corpus.training, 6, 5
     nodes = grow_forest(examples, n_trees, max_depth, seed=3).nodes
     blocks, batches = blocks_of(examples, seed=3)
