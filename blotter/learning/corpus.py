@@ -122,9 +122,9 @@ def split_reports(
     reports: DataFrame, key: Sequence[str], n_folds: int = 1, train_percent: int = TRAIN_PERCENT
 ) -> DataFrame:
     """The key, category and text of the labelled reports, each with its ``fold``."""
-    labelled = reports.where(F.col(LABEL).isNotNull()).withColumn("bucket", split_bucket(key))
-    fold = F.expr(f"if(bucket < {train_percent}, bucket % {n_folds}, {TEST})")
-    return labelled.select(*key, LABEL, TEXT, fold.alias("fold"))
+    folds = [bucket % n_folds if bucket < train_percent else TEST for bucket in range(100)]
+    fold = F.get(F.expr(f"array({', '.join(map(str, folds))})"), split_bucket(key))
+    return reports.where(F.col(LABEL).isNotNull()).select(*key, LABEL, TEXT, fold.alias("fold"))
 
 
 def build_corpus(

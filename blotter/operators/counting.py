@@ -1,6 +1,8 @@
 """Frequencies, shares and cross tables. Every count is combined in its task before the shuffle."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,9 @@ def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def value_counts(rows: DataFrame, *columns: str) -> DataFrame:
     """The number ``n`` of rows for each combination of values, leaving out rows with a null."""
-    return count_by(rows.dropna(subset=list(columns)), *columns)
+    # Filtering on the count, not on the columns, keeps Spark from computing derived columns twice.
+    complete = reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return rows.groupBy(*columns).agg(F.count_if(complete).alias("n")).where("n > 0")
 
 
 def ranked_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:

@@ -17,6 +17,8 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 SKETCH_ACCURACY = 10_000
 # A distinct-count sketch of 2^14 registers has a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
+# One task merges the sketches of all others, so a huge table is read by no more tasks than this.
+MAX_SKETCHES = 10_000
 
 _DESCRIPTION_SCHEMA = (
     "column_name string, n bigint, mean double, std double, min_value double, "
@@ -101,7 +103,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], support: float = 0.
 
     def dominant(name: str) -> DataFrame:
         values = rows.where(F.col(name).isNotNull()).select(name, F.xxhash64(name).alias("_hash"))
-        candidates = values.freqItems(["_hash"], support).first()[0]
+        candidates = values.coalesce(MAX_SKETCHES).freqItems(["_hash"], support).first()[0]
         listed = ", ".join(map(str, candidates)) or "NULL"
         item = F.when(F.expr(f"_hash IN ({listed})"), F.col(name))
         return values.groupBy(item.alias("item")).agg(
@@ -125,7 +127,8 @@ def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _row_per_column(rows: DataFrame, figures: dict[str, list[Column]]) -> DataFrame:
     """Compute the aggregates of all columns in a single scan and list them by ``column_name``."""
     entries = [F.struct(F.lit(name).alias("column_name"), *own) for name, own in figures.items()]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    totals = rows.coalesce(MAX_SKETCHES).agg(F.array(*entries).alias("entries"))
+    return totals.select(F.inline("entries"))
 
 
 def _exact_quartiles(numbers: DataFrame, summaries: Sequence[Row]) -> dict[str, list[float]]:

@@ -24,8 +24,8 @@ _SEAL = "end"
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Keep one copy of a line that was delivered several times."""
-    return lines.dropDuplicates(list(LINE_KEY))
+    """Keep one copy of a line that was delivered again, which repeats its whole row."""
+    return lines.distinct()
 
 
 def with_envelope(lines: DataFrame) -> DataFrame:

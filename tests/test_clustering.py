@@ -130,6 +130,12 @@ def test_an_absurd_coordinate_gets_a_cluster_of_its_own(spark):
     assert tuples(sizes.select("n")) == [(1,), (499,)]
 
 
+@pytest.mark.parametrize("settings", [{"k": 0}, {"k": 10_000}, {"batch_size": 1_000_000}])
+def test_a_fit_that_would_not_fit_in_a_task_is_refused(settings):
+    with pytest.raises(ValueError):
+        MiniBatchFit(**settings)
+
+
 def test_areas_by_hand(spark):
     centres = [Centre(8, 10.0, 1.0), Centre(3, 0.0, 1.0)]
     corners = spark.createDataFrame([(0.0, 0.0), (0.0, 2.0), (10.0, 0.0), (10.0, 2.0)], ["x", "y"])

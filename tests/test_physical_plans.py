@@ -56,6 +56,10 @@ def test_a_line_is_parsed_once(plan_of, query):
     assert plan_of(query).count("from_json") == 1
 
 
+def test_a_time_is_parsed_once(plan_of):
+    assert plan_of(profiling.time_of_day_top).count("RLIKE") == 1
+
+
 def test_top_predictions_are_filtered_at_the_scan_and_cut_before_the_shuffle(plan_of):
     plan = plan_of(evaluation.top_predictions)
     assert "EqualTo(predicted_code,0)" in plan
