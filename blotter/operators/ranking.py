@@ -52,8 +52,8 @@ def top_ranked_per_group(
     For ``k`` below ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), Spark cuts every
     task's share of a group to ``k`` before the shuffle, so a huge group costs no more than others.
     """
-    position = F.dense_rank().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(name, position).where(F.col(name) <= k).distinct()
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.distinct().withColumn(name, position).where(F.col(name) <= k)
 
 
 def _sorted_ranges(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:

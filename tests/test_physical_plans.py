@@ -60,10 +60,10 @@ def test_a_time_is_parsed_once(plan_of):
     assert plan_of(profiling.time_of_day_top).count("RLIKE") == 1
 
 
-def test_top_predictions_are_filtered_at_the_scan_and_cut_before_the_shuffle(plan_of):
+def test_top_predictions_are_filtered_at_the_scan_and_cut_before_grouping(plan_of):
     plan = plan_of(evaluation.top_predictions)
     assert "EqualTo(predicted_code,0)" in plan
-    assert re.search(r"dense_rank\(.*\), 10, Partial", plan)
+    assert re.search(r"row_number\(.*\), 10, Partial", plan)
 
 
 def test_a_count_reads_only_its_column(plan_of):

@@ -1,6 +1,7 @@
 """Streams that are cut, stopped and resumed. All feed lines are made up for the tests."""
 
 import random
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from blotter.plans import ingestion, ingestion_sql, streams, streams_sql
 from blotter.schema import MODEL_NAMES
 from blotter.sources.envelopes import RECORD_KEY
 from blotter.sources.tables import stream_table
-from blotter.streaming import analysis, areas, feed, profiles
+from blotter.streaming import analysis, areas, classification, feed, profiles
 from tests.awkward_tables import envelope, made_up_report
 from tests.support import add_file, assert_same_rows, dicts, rows_of, run_sql, tuples
 
@@ -94,6 +95,42 @@ def test_a_job_resumes_after_a_step_has_failed(spark, awkward_dir, output):
     assert_same_rows(dicts(profiles.read_counts(spark, output)), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "module", "step"),
+    [
+        ("stream_minibatch_kmeans", areas, "measure_areas"),
+        ("stream_nb_retrain", classification, "build_corpus"),
+    ],
+)
+def test_a_trigger_that_died_halfway_goes_on_after_its_finished_batches(
+    spark, awkward_dir, output, monkeypatch, name, module, step
+):
+    real_step, calls = getattr(module, step), count(1)
+
+    def dies_on_third_batch(*arguments):
+        if next(calls) == 3:
+            raise ConnectionError("a failure made up for the test")
+        return real_step(*arguments)
+
+    monkeypatch.setattr(classification, "CONCURRENT_JOBS", 1)
+    monkeypatch.setattr(module, step, dies_on_third_batch)
+    query = getattr(streams, name)
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        query(spark, awkward_dir, output)
+    found = dicts(query(spark, awkward_dir, output))
+    assert_same_rows(found, run_sql(getattr(streams_sql, name.upper()), awkward_dir))
+    n_batches_with_records, n_failed = 4, 1
+    assert next(calls) - 1 == n_batches_with_records + n_failed
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, arriving, output):
+    add_file(arriving, "feed_lines", [line(1, 1, [{}]), line(2, 1, [{}])] * 15_000)
+    job = feed.ingest_feed(stream_table(spark, arriving, "feed_lines"), output)
+    job.awaitTermination()
+    assert feed.read_ingested(spark, output).count() == 2
+    assert job.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_batch_that_arrives_in_parts_stops_the_job(spark, arriving, output):
     add_file(arriving, "feed_lines", [line(1, 5, [{"category": "THEFT"}])])
     before = tuples(streams.stream_batch_counts(spark, arriving, output))
