@@ -4,7 +4,9 @@ A large table has millions of batches, far too many for a Spark ML fit each. A b
 larger than its batch size, so the table is shuffled by batch once and a task learns each one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +47,9 @@ def accuracy_by_batch_size(
 
     def learn_span(group: tuple[pa.Scalar, ...], span: pa.Table) -> pa.Table:
         sizes = [size for size in span_of if span_of[size] == group[0].as_py()]
-        ordered = span.sort_by("position")
-        n_correct = [sum(map(_count_correct, _cut(ordered, size))) for size in sizes]
-        n_test = [len(span) - pc.sum(span["trains"]).as_py()] * len(sizes)
+        coded = _encode(span.sort_by("position"))
+        n_correct = [sum(map(_count_correct, coded.batches(size))) for size in sizes]
+        n_test = [np.count_nonzero(~coded.trains)] * len(sizes)
         columns = [pa.array(sizes, pa.int32()), n_test, n_correct]
         return pa.table(columns, ["batch_size", "n_test", "n_correct"])
 
@@ -69,49 +71,70 @@ def accuracy_by_batch_size(
     )
 
 
-def _cut(ordered: pa.Table, size: int) -> list[pa.Table]:
-    batch_no = ordered["position"].to_numpy() // size
-    _, starts, lengths = np.unique(batch_no, return_index=True, return_counts=True)
-    return list(map(ordered.slice, starts, lengths))
+class _Reports(NamedTuple):
+    """Reports in order, and their word counts by report. Codes follow code-point order."""
 
+    position: np.ndarray
+    label: np.ndarray
+    trains: np.ndarray
+    cell_report: np.ndarray
+    cell_term: np.ndarray
+    cell_count: np.ndarray
 
-def _count_correct(batch: pa.Table) -> int:
-    train, test = batch.filter(batch["trains"]), batch.filter(pc.invert(batch["trains"]))
-    if not len(train) or not len(test):
-        return 0
-    labels, terms = _commonest_first(train[LABEL]), _vocabulary(train["tokens"])
-    label = _codes(train[LABEL], labels)
-    report, term = _occurrences(train["tokens"], terms)
-    counts = np.ones((len(labels), len(terms)))
-    np.add.at(counts, (label[report], term), 1)
-    log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True))
-
-    report, term = _occurrences(test["tokens"], terms)
-    evidence = np.array([np.bincount(report, own[term], len(test)) for own in log_likelihoods])
-    scores = evidence + np.log1p(np.bincount(label))[:, None]
-    predicted = (scores >= scores.max(axis=0) - TIE_MARGIN).argmax(axis=0)
-    return int((predicted == _codes(test[LABEL], labels)).sum())
+    def batches(self, size: int) -> Iterator["_Reports"]:
+        _, starts = np.unique(self.position // size, return_index=True)
+        for start, stop in pairwise([*starts, len(self.position)]):
+            own, cells = slice(start, stop), slice(*self.cell_report.searchsorted([start, stop]))
+            yield _Reports(
+                self.position[own],
+                self.label[own],
+                self.trains[own],
+                self.cell_report[cells] - start,
+                self.cell_term[cells],
+                self.cell_count[cells],
+            )
 
 
-def _vocabulary(texts: pa.ChunkedArray) -> pa.Array:
-    terms = _commonest_first(pc.list_flatten(texts))
-    report, term = _occurrences(texts, terms)
-    n_texts = np.bincount(np.unique(term * len(texts) + report) // len(texts))
-    return terms.filter(n_texts >= MIN_TEXTS)[:VOCABULARY_SIZE]
+def _encode(span: pa.Table) -> _Reports:
+    report = np.arange(len(span)).repeat(pc.list_value_length(span["tokens"]).to_numpy())
+    term = _sorted_codes(pc.list_flatten(span["tokens"]))
+    cells, counts = np.unique(report << 32 | term, return_counts=True)
+    columns = span["position"].to_numpy(), _sorted_codes(span[LABEL]), span["trains"].to_numpy()
+    return _Reports(*columns, *np.divmod(cells, 1 << 32), counts)
 
 
-def _commonest_first(values: pa.ChunkedArray) -> pa.Array:
-    counts = pa.Table.from_struct_array(pc.value_counts(values))
-    ranked = counts.sort_by([("counts", "descending"), ("values", "ascending")])
-    return ranked["values"].combine_chunks()
+def _sorted_codes(values: pa.ChunkedArray) -> np.ndarray:
+    return pc.index_in(values, values.unique().sort()).to_numpy()
 
 
-def _codes(values: pa.ChunkedArray, known: pa.Array) -> np.ndarray:
-    return pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.int64)
+def _commonest_first(counts: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    ranked = np.argsort(-counts, kind="stable")
+    return ranked[allowed[ranked]]
 
 
-def _occurrences(texts: pa.ChunkedArray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the term index of every token that is a known term."""
-    report = np.repeat(np.arange(len(texts)), pc.list_value_length(texts).to_numpy())
-    term = _codes(pc.list_flatten(texts), terms)
-    return report[term >= 0], term[term >= 0]
+def _count_correct(batch: _Reports) -> int:
+    """Learn from the training reports of a batch, and count the test reports that it gets right."""
+    _, label, trains, report, term, count = batch
+    if trains.all() or not trains.any():
+        return 0
+    taught, n_terms = trains[report], term.max(initial=0) + 1
+    class_sizes = np.bincount(label[trains])
+    classes = _commonest_first(class_sizes, class_sizes > 0)
+    is_common = np.bincount(term[taught], minlength=n_terms) >= MIN_TEXTS
+    occurrences = np.bincount(term[taught], count[taught], n_terms)
+    vocabulary = _commonest_first(occurrences, is_common)[:VOCABULARY_SIZE]
+
+    index_of_term = np.full(n_terms, -1)
+    index_of_term[vocabulary] = np.arange(len(vocabulary))
+    index = index_of_term[term]
+    learned, tested = taught & (index >= 0), ~taught & (index >= 0)
+    totals = np.ones((len(class_sizes), len(vocabulary)))
+    np.add.at(totals, (label[report[learned]], index[learned]), count[learned].astype(float))
+    log_likelihoods = np.log(totals / totals.sum(axis=1, keepdims=True))[classes]
+
+    test_no, truth = np.cumsum(~trains)[report[tested]] - 1, label[~trains]
+    index, count = index[tested], count[tested]
+    evidence = [np.bincount(test_no, own[index] * count, len(truth)) for own in log_likelihoods]
+    scores = np.array(evidence) + np.log1p(class_sizes[classes, None])
+    predicted = classes[(scores >= scores.max(axis=0) - TIE_MARGIN).argmax(axis=0)]
+    return int((predicted == truth).sum())

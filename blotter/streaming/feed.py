@@ -1,6 +1,7 @@
 """Receiving the live feed, and turning it into a table of incidents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.schema import TYPED_SCHEMA
@@ -45,7 +46,8 @@ def ingest_feed(
     """
 
     def store(trigger: Trigger) -> None:
-        with cached(with_envelope(trigger.rows)) as parsed:
+        if_rejected = F.when(F.isnull("envelope"), F.col("payload"))
+        with cached(with_envelope(trigger.rows).withColumn("payload", if_rejected)) as parsed:
             trigger.append(decode_records(parsed), "incidents")
             trigger.append(rejected_lines(parsed), "rejects")
 

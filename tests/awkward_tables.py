@@ -105,6 +105,17 @@ def write_bare_tables(data_dir):
     add_file(data_dir, "start_centres", [{"centre_id": 0, "x": 0, "y": 0}])
 
 
+def write_wordy_incidents(data_dir):
+    """Long texts with more common words than a vocabulary may hold."""
+    chance = random.Random(8)
+
+    def report(n):
+        words = [f"w{word}" for word in chance.choices(range(12_000), k=1_500)]
+        return {"incident_id": n, "category": chance.choice("ABC"), "descript": " ".join(words)}
+
+    add_file(data_dir, "incidents", map(report, range(150)))
+
+
 def write_empty_tables(data_dir):
     """All six tables without a row."""
     for table in SCHEMAS:

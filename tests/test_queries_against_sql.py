@@ -6,6 +6,7 @@ import pytest
 
 from blotter.plans.catalog import named_queries
 from blotter.session import map_together
+from tests.awkward_tables import write_wordy_incidents
 from tests.support import assert_same_rows, dicts, run_sql
 
 STATED = {
@@ -23,3 +24,11 @@ def test_query_matches_its_sql(spark, subtests, small_dir, awkward_dir, bare_dir
     for folder, found in zip(folders, results, strict=True):
         with subtests.test(folder):
             assert_same_rows(found, run_sql(sql, folder))
+
+
+@pytest.mark.parametrize("name", ["vocabulary", "nb_predict", "nb_batch_size_study"])
+def test_a_full_vocabulary_is_cut_as_in_sql(spark, tmp_path, name):
+    write_wordy_incidents(tmp_path)
+    assert len({row["term"] for row in run_sql(STATED["nb_model"][1], tmp_path)}) == 10_000
+    query, sql = STATED[name]
+    assert_same_rows(dicts(query(spark, str(tmp_path))), run_sql(sql, tmp_path))
