@@ -2,6 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from blotter.learning.corpus import LABEL, TEXT, build_corpus
 from blotter.learning.models import fold_confusion
 from blotter.operators.evaluation import METRIC_COLUMNS, model_scores
 from blotter.operators.ranking import with_rank
-from blotter.session import map_together
+from blotter.session import run_together
 from blotter.sources.score_sheets import METRICS, write_score_sheet
 from blotter.storage import small_table, stash, write_table
 
@@ -25,6 +28,12 @@ _CELL_SCHEMA = (
 )
 
 
+class _Run(NamedTuple):
+    run_no: int
+    batch_size: int
+    n_batches: int
+
+
 def compare_batch_sizes(
     reports: DataFrame, key: Sequence[str], output: str, batch_sizes: Sequence[int] = ()
 ) -> DataFrame:
@@ -35,23 +44,22 @@ def compare_batch_sizes(
     ``score_sheet`` for the comparison job.
     """
     spark = reports.sparkSession
-    numbered = with_rank(reports.select(*key, LABEL, TEXT), key, "position", start=0)
-    # The files are sorted by position, so each batch reads only its own part of them.
-    numbered = stash(numbered)
-    n_reports = numbered.count()
-    sizes = batch_sizes or [max(math.ceil(n_reports / (n + 1)), 1) for n in range(N_RUNS)]
-    runs = [(no, size, math.ceil(n_reports / size)) for no, size in enumerate(sorted({*sizes}), 1)]
-    if sum(n_batches for _, _, n_batches in runs) > MAX_BATCHES:
-        raise ValueError(f"these sizes give more than {MAX_BATCHES:,} batches")
+    # The stashed files are sorted by position, so each batch reads only its own part of them.
+    numbered = stash(with_rank(reports.select(*key, LABEL, TEXT), key, "position", start=0))
+    runs = _plan_runs(numbered.count(), batch_sizes)
 
-    def test_batch(batch: tuple[int, int, int, int]) -> list[tuple]:
-        run_no, size, n_batches, batch_no = batch
-        own = numbered.where(F.col("position").between(batch_no * size, (batch_no + 1) * size - 1))
-        return [(run_no, size, n_batches, *cell) for cell in _pooled_cells(own, key)]
+    def score_batch(run: _Run, batch_no: int) -> list[tuple]:
+        first = batch_no * run.batch_size
+        own = numbered.where(F.col("position").between(first, first + run.batch_size - 1))
+        return [(*run, *cell) for cell in _pooled_cells(own, key)]
 
-    batches = [(*run, batch_no) for run in reversed(runs) for batch_no in range(run[-1])]
-    cells = [cell for found in map_together(spark, test_batch, batches) for cell in found]
-    run_key = ["run_no", "batch_size", "n_batches", "model_name"]
+    largest_first = [
+        partial(score_batch, run, batch_no)
+        for run in reversed(runs)
+        for batch_no in range(run.n_batches)
+    ]
+    cells = chain.from_iterable(run_together(spark, *largest_first))
+    run_key = [*_Run._fields, "model_name"]
     scores = model_scores(small_table(spark, cells, _CELL_SCHEMA), run_key).select(
         *run_key,
         F.col("n").alias("n_test"),
@@ -62,6 +70,15 @@ def compare_batch_sizes(
     return stored
 
 
+def _plan_runs(n_reports: int, batch_sizes: Sequence[int]) -> list[_Run]:
+    parts_of_table = (max(math.ceil(n_reports / parts), 1) for parts in range(1, N_RUNS + 1))
+    sizes = sorted(set(batch_sizes or parts_of_table))
+    runs = [_Run(no, size, math.ceil(n_reports / size)) for no, size in enumerate(sizes, 1)]
+    if sum(run.n_batches for run in runs) > MAX_BATCHES:
+        raise ValueError(f"these sizes give more than {MAX_BATCHES:,} batches")
+    return runs
+
+
 def _pooled_cells(batch: DataFrame, key: Sequence[str]) -> list[tuple]:
     """Each classifier's confusion counts on one batch, in a form that adds up across batches.
 

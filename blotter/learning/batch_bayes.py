@@ -58,9 +58,10 @@ def accuracy_by_batch_size(
         .groupBy("span", F.expr("position DIV span"))
         .applyInArrow(learn_span, "batch_size int, n_test bigint, n_correct bigint")
     )
-    nothing = [(size, 0, 0) for size in batch_sizes]
+    # Every size gets its row, even if no report has a category.
+    zeros = [(size, 0, 0) for size in batch_sizes]
     return (
-        outcomes.union(small_table(reports.sparkSession, nothing, outcomes.schema.toDDL()))
+        outcomes.union(small_table(reports.sparkSession, zeros, outcomes.schema.toDDL()))
         .groupBy("batch_size")
         .agg(
             F.expr(f"({reports.count()}L + batch_size - 1) DIV batch_size AS n_batches"),

@@ -134,6 +134,7 @@ class Block:
     def _tally(
         self, trees: range, depth: int, splits: Nodes, growing: Nodes
     ) -> tuple[np.ndarray, ...]:
+        # Give every node one of its tree's hands.
         n_nodes = np.bincount(growing.tree, minlength=len(trees))
         dealt = [self.deal_terms(tree, depth, n) for tree, n in zip(trees, n_nodes, strict=True)]
         hands, n_hands = np.concatenate(dealt), np.array([len(own) for own in dealt])
@@ -141,10 +142,12 @@ class Block:
         _, seat = _enumerate_ranges(np.zeros_like(n_nodes), n_nodes)
         hand_of_node = tree_of_hand.searchsorted(growing.tree) + seat % n_hands[growing.tree]
 
+        # For each pair of tree and drawn text, find the node that it sits in and that node's hand.
         node_of_pair = self.index.locate(len(trees), splits, growing).ravel()
         drawn = np.concatenate([self.bootstrap(tree) for tree in trees])
         hand_of_pair = np.where(drawn > 0, np.append(hand_of_node, -1)[node_of_pair], -1)
 
+        # A text that has a dealt term counts only if its own node holds that term's hand.
         card, entry = self.index.entries(hands.ravel() * MAX_BINS, MAX_BINS)
         hand = card // hands.shape[1]
         pair = (tree_of_hand * self.index.n_texts)[hand] + self.index.texts[entry]
@@ -158,13 +161,20 @@ class Block:
 
 
 def vote(index: TermIndex, splits: Nodes, leaves: Nodes) -> np.ndarray:
-    """Per text, the sum over the trees of the tallies in the leaf that it reaches."""
+    """Per text, the mean over the trees of the class shares in the leaf that it reaches."""
     total = np.zeros((index.n_texts, leaves.tallies.shape[1]))
     for trees in index.portions(range(leaves.tree[-1] + 1)):
         own = leaves.of(trees)
+        shares = _row_shares(own.tallies)
         for reached in index.locate(len(trees), splits.of(trees), own):
-            total += own.tallies.take(reached, axis=0)
-    return total
+            total += shares.take(reached, axis=0)
+    return _row_shares(total)
+
+
+def _row_shares(amounts: np.ndarray) -> np.ndarray:
+    """Each row divided by its sum. A tree whose bootstrap sample is empty keeps its zeros."""
+    sums = amounts.sum(axis=1, keepdims=True)
+    return amounts / np.where(sums > 0, sums, 1)
 
 
 def _enumerate_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -129,7 +129,7 @@ def test_a_tie_in_naive_bayes_goes_to_the_first_category(spark, smoothing):
 @pytest.mark.parametrize("name", ["lr_counts", "lr_tfidf", "rf_counts"])
 def test_one_category_without_words_is_always_predicted(spark, bare_dir, empty_dir, name):
     query = getattr(classification, name)
-    found = set(tuples(query(spark, bare_dir).select("predicted", F.round("confidence", 9))))
+    found = set(tuples(query(spark, bare_dir).select("predicted", "confidence")))
     assert found == {("THEFT", 1.0)}
     assert query(spark, empty_dir).isEmpty()
 
