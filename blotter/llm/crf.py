@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from blotter.llm.training import minimise
+from blotter.learning.optimise import minimise
 
 # Scores are held within this, where probabilities are 0 or 1 to double precision anyway.
 _SURE = 100.0

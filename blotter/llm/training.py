@@ -1,7 +1,5 @@
 """What the classifiers are fitted with: a bounded sample of labelled texts, and an optimiser."""
 
-from collections import deque
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.learning.optimise import minimise
 from blotter.llm.tables import store
 from blotter.storage import small_table
 
@@ -99,38 +98,6 @@ def standardisation(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return features.mean(axis=0), np.where(spread > 1e-9, spread, 1.0)
 
 
-def minimise(
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, max_steps: int = 100
-) -> np.ndarray:
-    """L-BFGS with backtracking, for a convex function that returns its value and its gradient."""
-    point, (value, gradient), history = start, loss(start), deque(maxlen=20)
-    for _ in range(max_steps):
-        step = -_newton_step(gradient, history)
-        while (trial := loss(point + step))[0] > value + 1e-4 * gradient @ step + 1e-12:
-            step /= 2
-        if step @ (change := trial[1] - gradient) > 1e-12:
-            history.append((step, change))
-        gain, point, (value, gradient) = value - trial[0], point + step, trial
-        if gain <= 1e-6 * max(abs(value), 1):
-            break
-    return point
-
-
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return np.exp(-np.logaddexp(0, -margins))
-
-
-def _newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
-    """The gradient times the inverse curvature that recent steps and gradient changes suggest."""
-    if not history:
-        return gradient / max(np.linalg.norm(gradient), 1)
-    direction, shares = gradient.copy(), []
-    for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
-        direction -= shares[-1] * change
-    step, change = history[-1]
-    direction *= step @ change / (change @ change)
-    for (step, change), share in zip(history, reversed(shares), strict=True):
-        direction += step * (share - change @ direction / (step @ change))
-    return direction
