@@ -3,10 +3,11 @@
 Most words of a toxic document are ordinary. Two dictionaries trained on whole documents would
 differ mainly by chance, and that noise would drown the few words that matter. So the toxic one is
 trained on the stems that set toxic documents apart, and is laid over the ordinary one. A window's
-gain is the difference of its two compressed lengths. A document is judged by how many of its windows
-pass each of several thresholds of gain, whose weights are calibrated on the labels.
+gain is the difference of its two compressed lengths. A document is judged by how often its windows
+reach each of several thresholds of gain, whose weights are calibrated on the labels.
 """
 
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,9 +25,12 @@ from blotter.llm.texts import (
     bounds_of,
     find_words,
     flatten,
+    hash_windows,
     hash_words,
     lower_case,
+    mix,
     owners,
+    ranges,
     run_starts,
     slices,
 )
@@ -36,16 +40,20 @@ WINDOW_BYTES = 128
 DICTIONARY_BYTES = 16 << 10
 GAIN_THRESHOLDS = (1, 2, 3, 4, 6, 8)
 # A stem starts a word and has one of these lengths, counting the spaces around the word.
-STEM_BYTES = (5, 6, 7, 8, 9, 11)
+STEM_BYTES = (6, 7, 8, 9, 10, 11, 12)
 # How many times commoner a stem must be in toxic text, and the log-likelihood ratio that shows it.
 MIN_LIFT, MIN_EVIDENCE = 8, 10
-_MAX_STEMS, _MAX_TRAINING_WINDOWS, _LEVEL, _PLACE_STEP = 1_000, 20_000, 5, 41
+_MAX_STEMS = 1_000
+_MAX_TRAINING_WINDOWS = 20_000
+_COPY_HASHES = 4
+_LEVEL = 5
+_MIN_MATCH = min(STEM_BYTES)
 # Ends every window, so that even a short one is worth compressing and its length says something.
 _FILLER = b"\x01" * 32
 
 
 class Spelled(NamedTuple):
-    """Texts as they are compressed: their bytes, and their words, each with a space on both sides."""
+    """Texts as they are compressed: their bytes, and their words, each with spaces on both sides."""
 
     texts: Ragged
     words: Words
@@ -96,31 +104,46 @@ def fit_toxicity(sample: Sample) -> ToxicityModel | None:
     """What ``train_toxicity`` does once the sample is drawn."""
     if len(np.unique(sample.labels)) < 2:
         return None
-    by_label = [sample.texts.filter(sample.labels == label) for label in (0, 1)]
+    by_label = [_unrelated(sample.texts.filter(sample.labels == label)) for label in (0, 1)]
     ordinary, toxic = ([_spell(texts[part]) for part in slices(texts)] for texts in by_label)
     stems = _toxic_stems(ordinary, toxic)
     windows = [window for part in ordinary for window in _windows(part)[0]]
     background = _train(windows[:: len(windows) // _MAX_TRAINING_WINDOWS + 1])
-    # A word that only resembles a stem finds as good a match here, and so gains nothing.
-    background += b"".join(stem[:-1] + b"\x02" + stem[2:] + b"\x02" for stem in stems)
-    layer = _train([stem + b"\x03" for _ in range(8) for stem in stems]) + bytes(16)
+    # Only the shortest match that ends a stem is offered, so a word that differs there gains nothing.
+    layer = _train([stem[-_MIN_MATCH:] + b"\x03" * 2 for _ in range(8) for stem in stems]) + bytes(16)
     dictionaries = Dictionaries(background + bytes(len(layer)), background + layer)
     gains = (dictionaries.gains(sample.texts[part]) for part in slices(sample.texts))
     features = np.vstack([_features(part) for part in gains])
     return ToxicityModel(dictionaries, fit_logistic(features, sample.labels, sample.weights, 0.1))
 
 
+def _unrelated(column: pa.Array) -> pa.Array:
+    """The texts less most of their near copies, whose own rare words would pass for toxic stems.
+
+    A text goes if an earlier one has the same lowest hash of five words, for any of a few hashes.
+    """
+    lowest = np.zeros((_COPY_HASHES, len(column)), np.uint64)
+    for part in slices(column):
+        texts = flatten(column[part])
+        words = find_words(texts)
+        shingles = hash_windows(np.append(hash_words(texts, words), np.zeros(5, np.uint64)), 5)
+        for number, own in enumerate(lowest):
+            own[part] = np.minimum.reduceat(mix(shingles + number + 1), words.bounds[:-1])
+    return column.take(reduce(np.intersect1d, (np.unique(own, True)[1] for own in lowest)))
+
+
 def _spell(column: pa.Array) -> Spelled:
-    """Lower-case words, each byte offset by its place, so that a stem matches only at a word's start."""
+    """Lower-case words as running sums of their bytes, which match only where words start alike."""
     texts = lower_case(flatten(column))
     words = find_words(texts, ALPHANUMERIC)
-    lengths = words.ends - words.starts + 2
+    lengths = words.ends - words.starts + 3
     edges = bounds_of(lengths)
-    places = np.arange(edges[-1]) - np.repeat(edges[:-1], lengths)
-    spelled = texts.values.take(np.repeat(words.starts - 1, lengths) + places, mode="clip")
-    spelled[edges[:-1]] = spelled[edges[1:] - 1] = ord(" ")
-    spelled += places.astype(np.uint8) * _PLACE_STEP
-    return Spelled(Ragged(spelled, edges[words.bounds]), Words(edges[:-1], edges[1:], words.bounds))
+    starts, ends = edges[:-1], edges[1:]
+    padded = texts.values.take(ranges(words.starts - 2, lengths), mode="clip")
+    padded[starts] = padded[starts + 1] = padded[ends - 1] = ord(" ")
+    padded[starts[1:]] -= np.add.reduceat(padded, starts, dtype=np.uint8)[:-1]
+    sums = np.cumsum(padded, dtype=np.uint8)
+    return Spelled(Ragged(sums, edges[words.bounds]), Words(starts, ends, words.bounds))
 
 
 def _windows(spelled: Spelled) -> tuple[list[bytes], np.ndarray]:
@@ -155,12 +178,16 @@ def _toxic_stems(ordinary: list[Spelled], toxic: list[Spelled]) -> list[bytes]:
 
 
 def _stems(spelled: Spelled, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the bytes of each stem of one length, once for every text that has it."""
+    """The hash and the bytes of each stem of one length, once for each text and word with it.
+
+    A stem is a whole word, or is followed by an ending. The bare word may well be harmless.
+    """
     texts, words = spelled
-    long = words.ends - words.starts >= length
+    surplus = words.ends - words.starts - length
+    long = (surplus == 0) | (surplus > 1)
     starts, rows = words.starts[long], owners(words.bounds)[long]
     hashes = hash_words(texts, Words(starts, starts + length, words.bounds))
-    _, once = np.unique(hashes + rows.view(np.uint64), return_index=True)
+    _, once = np.unique(hash_words(texts, words)[long] + rows.view(np.uint64), return_index=True)
     return hashes[once], texts.values[starts[once, None] + np.arange(length)]
 
 
@@ -182,10 +209,10 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _features(gains: Ragged) -> np.ndarray:
-    """For each threshold, the share and the number of a text's windows that reach it."""
+    """How many times over a text's windows reach each threshold, in all and for each window."""
     rows, n_windows = owners(gains.bounds), np.diff(gains.bounds)[:, None]
     counts = np.column_stack(
-        [np.bincount(rows[gains.values >= t], minlength=len(n_windows)) for t in GAIN_THRESHOLDS]
+        [np.bincount(rows, gains.values.clip(0) // t, len(n_windows)) for t in GAIN_THRESHOLDS]
     )
     return np.hstack([np.sqrt(counts / (n_windows + 1)), np.log1p(counts), np.log1p(n_windows)])
 
