@@ -3,11 +3,11 @@
 ``RandomForestClassifier`` doesn't suit this data. It spreads every six-word text over a dense
 array of 10,000 bins, draws a weighted row as a whole rather than report by report, and gives other
 trees under another partitioning. This forest is the same model without those costs: bootstrap
-samples, Gini splits among a random square-root share of the terms, and 32 bins.
+samples, Gini splits among a random square-root share of the terms, and 32 learned bins.
 
 All trees grow together, with one Spark job per level. Tasks count their own examples, a grouped
-sum adds up the counts, and a window picks each node's split. Only the nodes are collected, and
-their greatest number depends on the settings alone.
+sum adds up the counts, and a window picks each node's split. Only the thresholds and the nodes are
+collected, and their size is checked as they grow.
 """
 
 import math
@@ -18,15 +18,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.placement import every_lane, lane_of
-from blotter.functions.vectors import vector_cells
+from blotter.functions.vectors import vector_cells, vector_rows
 from blotter.learning.corpus import Examples
-from blotter.learning.forest_tasks import LEAF, Block, Nodes, TermIndex, vote
-from blotter.learning.persistence import write_metadata
+from blotter.learning.forest_tasks import (
+    LEAF,
+    MIN_GAIN,
+    Bins,
+    Block,
+    Nodes,
+    TermIndex,
+    choose_thresholds,
+    grow,
+    vote,
+)
+from blotter.session import run_together
 from blotter.storage import materialize
 
 MAX_DEPTH = 20
@@ -35,8 +45,6 @@ BLOCK_EXAMPLES = 100_000
 FEW_BLOCKS = 100
 # Few examples are copied to several tasks only if each gets this many pairs of tree and example.
 MIN_PAIRS_PER_TASK = 300_000
-# A smaller fall in Gini impurity is an error of floating-point arithmetic.
-MIN_GAIN = 1e-12
 
 _ROOT_SCHEMA = "tree bigint, label bigint, drawn double"
 _TALLY_SCHEMA = (
@@ -48,24 +56,24 @@ _TALLY_SCHEMA = (
 class ForestModel(Model, MLWritable, MLReadable):
     """A pipeline stage that adds ``probability`` and ``prediction`` to sparse ``features``."""
 
-    def __init__(self, nodes: Nodes, n_terms: int):
+    def __init__(self, nodes: Nodes, bins: Bins):
         super().__init__()
         self.nodes = nodes
-        self.n_terms = n_terms
+        self.bins = bins
 
     def truncated(self, n_trees: int, max_depth: int) -> "ForestModel":
         """The very forest that these smaller settings would have grown, without another fit."""
         nodes = self.nodes.pick((self.nodes.tree < n_trees) & (self.nodes.path < 2 << max_depth))
         test = np.where(nodes.path < 1 << max_depth, nodes.test, LEAF)
-        return ForestModel(nodes._replace(test=test), self.n_terms)
+        return ForestModel(nodes._replace(test=test), self.bins)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        splits, leaves = _splits(self.nodes), self.nodes.pick(self.nodes.test == LEAF)
-        n_terms = self.n_terms
+        splits, leaves = self.nodes.splits(), self.nodes.pick(self.nodes.test == LEAF)
+        bins = self.bins
 
         @F.arrow_udf("array<double>")
         def shares(terms: pa.Array, counts: pa.Array) -> pa.Array:
-            return _list_array(vote(TermIndex(terms, counts, n_terms), splits, leaves))
+            return _list_array(vote(TermIndex(terms, counts, bins), splits, leaves))
 
         voted = dataset.withColumn("probability", shares(*vector_cells("features")))
         likeliest = F.expr("double(array_position(probability, array_max(probability)) - 1)")
@@ -85,27 +93,41 @@ def grow_forest(examples: Examples, n_trees: int, max_depth: int, seed: int) ->
     """Fit a forest. The result depends on the examples and the seed, not on the cluster."""
     if n_trees < 1 or not 0 <= max_depth <= MAX_DEPTH:
         raise ValueError(f"a forest needs at least one tree and a depth from 0 to {MAX_DEPTH}")
-    n_terms, n_classes = examples.n_features, examples.n_classes
-    blocks, n_blocks = materialize(_deal_blocks(examples, n_trees)), _count_blocks(examples)
+    n_classes, n_blocks = examples.n_classes, _count_blocks(examples)
+    bins, blocks = run_together(
+        examples.rows.sparkSession,
+        lambda: learn_bins(examples),
+        lambda: materialize(_deal_blocks(examples, n_trees)),
+    )
 
     def tally(count: Callable[[Block], Iterator[dict]], schema: str) -> DataFrame:
         def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if own := list(batches):
-                block = Block(pa.concat_batches(own), n_terms, n_classes, seed)
+                block = Block(pa.concat_batches(own), bins, n_classes, seed)
                 yield from map(pa.record_batch, count(block))
 
         return blocks.mapInArrow(in_task, schema)
 
-    nodes = _roots(tally(Block.root_tallies, _ROOT_SCHEMA), n_trees, n_classes)
-    for depth in range(max_depth):
-        level = np.flatnonzero(nodes.path >> depth == 1)
-        mixed = level[np.count_nonzero(nodes.tallies[level], axis=1) > 1]
-        if not len(mixed):
-            break
-        splits, growing = _splits(nodes), nodes.pick(mixed)
+    def best_tests(depth: int, splits: Nodes, growing: Nodes) -> pa.Table:
         count = partial(Block.test_tallies, depth=depth, splits=splits, growing=growing)
-        nodes = _branch(nodes, mixed, _best_tests(tally(count, _TALLY_SCHEMA), n_blocks).toArrow())
-    return ForestModel(nodes, n_terms)
+        return _best_tests(tally(count, _TALLY_SCHEMA), n_blocks).toArrow()
+
+    roots = tally(Block.root_tallies, _ROOT_SCHEMA).groupBy("tree", "label").sum("drawn").toArrow()
+    return ForestModel(grow(roots, best_tests, n_trees, max_depth, n_classes), bins)
+
+
+def learn_bins(examples: Examples) -> Bins:
+    """The thresholds of every term, from the distinct counts that it has in all examples."""
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if own := list(batches):
+            columns = (column.to_numpy() for column in pa.concat_batches(own).columns)
+            yield pa.record_batch({"edge": choose_thresholds(*columns)})
+
+    cells = examples.rows.select(vector_rows("features"), "weight")
+    distinct = cells.groupBy("index", "value").sum("weight").repartition("index")
+    edges = distinct.mapInArrow(in_task, "edge bigint").toArrow()["edge"]
+    return Bins(np.sort(edges.to_numpy()), examples.n_features)
 
 
 def _count_blocks(examples: Examples) -> int:
@@ -137,14 +159,6 @@ def _deal_blocks(examples: Examples, n_trees: int) -> DataFrame:
     )
 
 
-def _roots(tallies: DataFrame, n_trees: int, n_classes: int) -> Nodes:
-    totals = tallies.groupBy("tree", "label").sum("drawn").toArrow()
-    tree, label, drawn = (column.to_numpy() for column in totals.columns)
-    per_class = np.zeros((n_trees, n_classes))
-    per_class[tree, label] = drawn
-    return Nodes(np.arange(n_trees), np.ones(n_trees, np.int64), np.full(n_trees, LEAF), per_class)
-
-
 def _best_tests(tallies: DataFrame, n_blocks: int) -> DataFrame:
     """Per node, the test that lowers Gini impurity most, with the reports that pass it by class."""
     if n_blocks <= FEW_BLOCKS:
@@ -168,28 +182,6 @@ def _best_tests(tallies: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
-def _branch(nodes: Nodes, candidates: np.ndarray, best: pa.Table) -> Nodes:
-    """Give the nodes that found a split their test and their two children."""
-    node = candidates[best["node"].to_numpy()]
-    test = nodes.test.copy()
-    test[node] = best["test"].to_numpy()
-
-    chosen, parent = np.unique(node, return_inverse=True)
-    parents = nodes.pick(chosen)
-    went_right = np.zeros_like(parents.tallies)
-    went_right[parent, best["label"].to_numpy()] = best["passed"].to_numpy()
-    left = parents._replace(path=2 * parents.path, tallies=parents.tallies - went_right)
-    right = parents._replace(path=2 * parents.path + 1, tallies=went_right)
-
-    grown = Nodes(*map(np.concatenate, zip(nodes._replace(test=test), left, right, strict=True)))
-    return grown.pick(np.lexsort((grown.path, grown.tree)))
-
-
-def _splits(nodes: Nodes) -> Nodes:
-    """The inner nodes without their tallies, which routing doesn't need."""
-    return nodes._replace(tallies=nodes.tallies[:, :0]).pick(nodes.test != LEAF)
-
-
 def _list_array(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
@@ -203,9 +195,14 @@ class _ForestWriter(MLWriter):
     def saveImpl(self, path: str) -> None:
         nodes = self.model.nodes
         table = pa.table(nodes._replace(tallies=_list_array(nodes.tallies))._asdict())
-        stored = self.sparkSession.createDataFrame(table).coalesce(1)
-        stored.withColumn("n_terms", F.lit(self.model.n_terms)).write.parquet(f"{path}/data")
-        write_metadata(self.sparkSession, self.model, path)
+        bins = pa.table({name: [value] for name, value in self.model.bins._asdict().items()})
+        spark = self.sparkSession
+        run_together(
+            spark,
+            lambda: spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/data"),
+            lambda: spark.createDataFrame(bins).coalesce(1).write.parquet(f"{path}/bins"),
+            lambda: DefaultParamsWriter.saveMetadata(self.model, path, spark),
+        )
 
 
 class _ForestReader(MLReader):
@@ -214,4 +211,5 @@ class _ForestReader(MLReader):
         table = stored.sort_by([("tree", "ascending"), ("path", "ascending")])
         tallies = table["tallies"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
         nodes = Nodes(*(table[name].to_numpy() for name in ("tree", "path", "test")), tallies)
-        return ForestModel(nodes, table["n_terms"][0].as_py())
+        edges, n_terms = self.sparkSession.read.parquet(f"{path}/bins").first()
+        return ForestModel(nodes, Bins(np.array(edges, np.int64), n_terms))

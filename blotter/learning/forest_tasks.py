@@ -1,13 +1,13 @@
 """What a single task does for the random forest: route its own texts down trees and count them.
 
 A node's *path* is 1 at the root, and ``2 * path`` and ``2 * path + 1`` at its children. A *test*
-asks whether a term occurs more than ``c`` times and has the number ``term * MAX_BINS + c``. Texts
-that pass go right. Few texts hold any one term, so routing looks only at those and never moves the
-rest: in each tree, a text just remembers the last split at which it turned right.
+asks whether a term's count is above its threshold number ``t``, and has the number
+``term * MAX_BINS + t``. Texts that pass go right. Few texts hold any one term, so routing looks
+only at those: in each tree, a text just remembers the last split at which it turned right.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,42 @@ MAX_BINS = 32
 LEAF = -1
 # A task takes as many trees at a time as keep its pairs of tree and text in the processor's cache.
 PAIRS_AT_A_TIME = 50_000
+# A smaller fall in Gini impurity is an error of floating-point arithmetic.
+MIN_GAIN = 1e-12
+# A forest holds a tally for each node and class, and is sent to every executor.
+MAX_TALLIES = 1 << 27
+
+
+class Bins(NamedTuple):
+    """The thresholds of all terms, sorted, each as the number ``term << 32 | count``."""
+
+    edges: np.ndarray
+    n_terms: int
+
+    def n_exceeded(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How many of its term's thresholds each count is above."""
+        lowest = terms.astype(np.int64) << 32
+        own = lowest | np.ceil(counts).astype(np.int64)
+        return self.edges.searchsorted(own) - self.edges.searchsorted(lowest)
+
+
+def choose_thresholds(terms: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The ``edges`` for some terms, given all their training counts and how often each occurs.
+
+    There is a threshold halfway below every count. Of too many, the lowest stays, then those at
+    even quantiles, and then evenly spaced ones.
+    """
+    cells, cell = np.unique(terms.astype(np.int64) << 32 | counts.astype(np.int64), False, True)
+    weights, n = np.bincount(cell, weights), MAX_BINS - 1
+    edges = (np.maximum(np.append(0, cells[:-1]), cells >> 32 << 32) + cells) // 2
+    _, firsts, sizes = np.unique(cells >> 32, return_index=True, return_counts=True)
+    kept = np.repeat(sizes <= n, sizes)
+    for first, size in zip(firsts[sizes > n], sizes[sizes > n], strict=True):
+        below = np.cumsum(weights[first : first + size - 1])
+        quantiles = 1 + below.searchsorted(below[-1] * np.arange(1, n) / n)
+        wanted = dict.fromkeys([0, *quantiles, *np.arange(n) * size // n])
+        kept[first + np.array(list(wanted)[:n])] = True
+    return edges[kept]
 
 
 class Nodes(NamedTuple):
@@ -36,19 +72,23 @@ class Nodes(NamedTuple):
         own = self.pick(slice(*self.tree.searchsorted([trees.start, trees.stop])))
         return own._replace(tree=own.tree - trees.start)
 
+    def splits(self) -> "Nodes":
+        """The inner nodes without their tallies, which routing doesn't need."""
+        return self._replace(tallies=self.tallies[:, :0]).pick(self.test != LEAF)
+
 
 class TermIndex:
     """The texts of one task, listed under every test that they pass."""
 
-    def __init__(self, terms: pa.ListArray, counts: pa.ListArray, n_terms: int):
-        self.n_texts = len(terms)
-        capped = np.minimum(np.ceil(counts.flatten().to_numpy()), MAX_BINS - 1).astype(np.int64)
-        cell, threshold = _enumerate_ranges(np.zeros_like(capped), capped)
-        tests = terms.flatten().to_numpy()[cell] * MAX_BINS + threshold
+    def __init__(self, terms: pa.ListArray, counts: pa.ListArray, bins: Bins):
+        self.n_texts, listed = len(terms), terms.flatten().to_numpy()
+        n_passed = bins.n_exceeded(listed, counts.flatten().to_numpy())
+        cell, threshold = _enumerate_ranges(np.zeros_like(n_passed), n_passed)
+        tests = listed[cell] * MAX_BINS + threshold
         order = np.argsort(tests, kind="stable")
         self.tests = tests[order]
         self.texts = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())[cell[order]]
-        self.starts = np.cumsum(np.bincount(tests + 1, minlength=n_terms * MAX_BINS + 1))
+        self.starts = np.cumsum(np.bincount(tests + 1, minlength=bins.n_terms * MAX_BINS + 1))
 
     def portions(self, trees: range) -> Iterator[range]:
         """The trees, cut into runs that are routed together."""
@@ -84,13 +124,13 @@ class TermIndex:
 class Block:
     """One task's share of the training: some examples, lightest first, for some of the trees."""
 
-    def __init__(self, examples: pa.RecordBatch, n_terms: int, n_classes: int, seed: int):
+    def __init__(self, examples: pa.RecordBatch, bins: Bins, n_classes: int, seed: int):
         self.number = examples["block"][0].as_py()
         self.trees = range(examples["first_tree"][0].as_py(), examples["stop_tree"][0].as_py())
-        self.index = TermIndex(examples["terms"], examples["counts"], n_terms)
+        self.index = TermIndex(examples["terms"], examples["counts"], bins)
         self.labels = examples["label_code"].to_numpy()
         self.weights = examples["weight"].to_numpy()
-        self.n_terms, self.n_classes, self.seed = n_terms, n_classes, seed
+        self.n_terms, self.n_classes, self.seed = bins.n_terms, n_classes, seed
 
     def bootstrap(self, tree: int) -> np.ndarray:
         """How often the tree draws each example: the sum of one Poisson(1) draw per report."""
@@ -160,6 +200,32 @@ class Block:
         return *np.unravel_index(cells, shape), np.bincount(position, drawn[pair]).astype(float)
 
 
+def grow(
+    roots: pa.Table,
+    best_tests: Callable[[int, Nodes, Nodes], pa.Table],
+    n_trees: int,
+    max_depth: int,
+    n_classes: int,
+) -> Nodes:
+    """Grow all trees level by level from the tree, label and number of their drawn reports.
+
+    ``best_tests`` gets the depth, the splits so far and the nodes that can grow. For those that do,
+    it gives the ``node``, its ``test``, and how many reports of each ``label`` have ``passed``.
+    """
+    _check_size(n_trees, n_classes)
+    tree, label, drawn = (column.to_numpy() for column in roots.columns)
+    tallies = np.zeros((n_trees, n_classes))
+    tallies[tree, label] = drawn
+    nodes = Nodes(np.arange(n_trees), np.ones(n_trees, np.int64), np.full(n_trees, LEAF), tallies)
+    for depth in range(max_depth):
+        level = np.flatnonzero(nodes.path >> depth == 1)
+        mixed = level[np.count_nonzero(nodes.tallies[level], axis=1) > 1]
+        if not len(mixed):
+            break
+        nodes = _branch(nodes, mixed, best_tests(depth, nodes.splits(), nodes.pick(mixed)))
+    return nodes
+
+
 def vote(index: TermIndex, splits: Nodes, leaves: Nodes) -> np.ndarray:
     """Per text, the mean over the trees of the class shares in the leaf that it reaches."""
     total = np.zeros((index.n_texts, leaves.tallies.shape[1]))
@@ -171,6 +237,29 @@ def vote(index: TermIndex, splits: Nodes, leaves: Nodes) -> np.ndarray:
     return _row_shares(total)
 
 
+def _branch(nodes: Nodes, candidates: np.ndarray, best: pa.Table) -> Nodes:
+    """Give the nodes that found a split their test and their two children."""
+    node = candidates[best["node"].to_numpy()]
+    test = nodes.test.copy()
+    test[node] = best["test"].to_numpy()
+
+    chosen, parent = np.unique(node, return_inverse=True)
+    _check_size(len(test) + 2 * len(chosen), nodes.tallies.shape[1])
+    parents = nodes.pick(chosen)
+    went_right = np.zeros_like(parents.tallies)
+    went_right[parent, best["label"].to_numpy()] = best["passed"].to_numpy()
+    left = parents._replace(path=2 * parents.path, tallies=parents.tallies - went_right)
+    right = parents._replace(path=2 * parents.path + 1, tallies=went_right)
+
+    grown = Nodes(*map(np.concatenate, zip(nodes._replace(test=test), left, right, strict=True)))
+    return grown.pick(np.lexsort((grown.path, grown.tree)))
+
+
+def _check_size(n_nodes: int, n_classes: int) -> None:
+    if n_nodes * n_classes > MAX_TALLIES:
+        raise ValueError(f"{n_nodes:,} nodes of {n_classes:,} classes: use fewer or lower trees")
+
+
 def _row_shares(amounts: np.ndarray) -> np.ndarray:
     """Each row divided by its sum. A tree whose bootstrap sample is empty keeps its zeros."""
     sums = amounts.sum(axis=1, keepdims=True)

@@ -5,20 +5,23 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from blotter.learning import forest
+from blotter.learning import forest, forest_tasks
 from blotter.learning.corpus import build_corpus
 from blotter.learning.forest import grow_forest
-from blotter.learning.forest_tasks import LEAF, MAX_BINS, Block
-from blotter.learning.models import fold_scores
+from blotter.learning.forest_tasks import LEAF, MAX_BINS, Block, choose_thresholds
+from blotter.learning.models import fold_scores, load_model, predict
+from blotter.plans import classification
 from blotter.schema import INCIDENT_KEY
 from blotter.sources.tables import read_incidents
+from tests.support import add_file, tuples
 
 
 def blocks_of(examples, seed):
+    bins = forest.learn_bins(examples)
     table = forest._deal_blocks(examples, n_trees=1).toArrow()
     parts = [table.filter(table["block"].to_numpy() == no) for no in np.unique(table["block"])]
     batches = [part.combine_chunks().to_batches()[0] for part in parts]
-    return [Block(one, examples.n_features, examples.n_classes, seed) for one in batches], batches
+    return [Block(one, bins, examples.n_classes, seed) for one in batches], batches
 
 
 def dense_counts(batches, n_terms):
@@ -29,6 +32,11 @@ def dense_counts(batches, n_terms):
     return counts
 
 
+def threshold(model, test):
+    edges = model.bins.edges
+    return edges[edges >> 32 == test // MAX_BINS][test % MAX_BINS] % (1 << 32)
+
+
 def weighted_gini(tallies):
     return tallies.sum() - np.square(tallies).sum() / max(tallies.sum(), 1)
 
@@ -43,7 +51,8 @@ def test_every_node_holds_the_best_split_of_its_candidates(corpus, monkeypatch,
     monkeypatch.setattr(forest, "BLOCK_EXAMPLES", block_examples)
     monkeypatch.setattr(forest, "FEW_BLOCKS", 1)
     examples, n_trees, max_depth = corpus.training, 6, 5
-    nodes = grow_forest(examples, n_trees, max_depth, seed=3).nodes
+    model = grow_forest(examples, n_trees, max_depth, seed=3)
+    nodes = model.nodes
     blocks, batches = blocks_of(examples, seed=3)
     counts = dense_counts(batches, examples.n_features)
     one_hot = np.eye(examples.n_classes)[np.concatenate([block.labels for block in blocks])]
@@ -60,13 +69,13 @@ def test_every_node_holds_the_best_split_of_its_candidates(corpus, monkeypatch,
                 np.testing.assert_array_equal(tallies, drawn @ one_hot)
                 impurity = {LEAF: weighted_gini(tallies)}
                 for term in hands[seat % len(hands)]:
-                    for above in range(MAX_BINS - 1):
+                    for above in range(int(counts[:, term].max())):
                         right = (drawn * (counts[:, term] > above)) @ one_hot
-                        both = weighted_gini(right) + weighted_gini(tallies - right)
-                        impurity[term * MAX_BINS + above] = both
-                assert impurity[chosen] == pytest.approx(min(impurity.values()))
+                        impurity[term, above] = weighted_gini(right) + weighted_gini(tallies - right)
+                split = LEAF if chosen == LEAF else (chosen // MAX_BINS, threshold(model, chosen))
+                assert impurity[split] == pytest.approx(min(impurity.values()))
                 if chosen != LEAF:
-                    passes = counts[:, chosen // MAX_BINS] > chosen % MAX_BINS
+                    passes = counts[:, split[0]] > split[1]
                     children |= {2 * path: drawn * ~passes, 2 * path + 1: drawn * passes}
             level = children
     assert len(nodes.path) > 10 * n_trees
@@ -80,7 +89,8 @@ def test_probabilities_average_the_leaf_shares(corpus):
         test, tallies = stored[tree, path]
         if test == LEAF:
             return tallies / tallies.sum()
-        return leaf_shares(tree, counts, 2 * path + (counts[test // MAX_BINS] > test % MAX_BINS))
+        passes = counts[test // MAX_BINS] > threshold(model, test)
+        return leaf_shares(tree, counts, 2 * path + passes)
 
     for row in model.transform(corpus.vectors).collect():
         expected = np.mean([leaf_shares(tree, row.features.toArray()) for tree in range(8)], axis=0)
@@ -118,6 +128,36 @@ def test_how_often_a_word_occurs_can_decide(spark):
     assert fold_scores(corpus, [grow_forest(corpus.training, 5, 4, seed=0)])[0].accuracy == 1
 
 
+def test_counts_far_above_the_number_of_bins_decide(spark, tmp_path, output):
+    reports = [
+        {"incident_id": n, "category": "AB"[n % 2], "descript": "knock " * (40 << n % 2)}
+        for n in range(600)
+    ]
+    add_file(tmp_path, "incidents", reports)
+    found = classification.rf_counts(spark, str(tmp_path), output)
+    assert found.where("category = predicted").count() == found.count() > 100
+    reloaded = predict(load_model(output, "rf"), read_incidents(spark, str(tmp_path)))
+    assert set(tuples(found)) < set(tuples(reloaded.select(found.columns)))
+    depths = [row.accuracy for row in classification.sweep_rf_depth(spark, str(tmp_path)).collect()]
+    assert depths[0] < 0.6 and depths[1:] == [1] * 4
+    assert {
+        row.accuracy for row in classification.sweep_rf_trees(spark, str(tmp_path)).collect()
+    } == {1}
+
+
+def test_a_term_with_many_counts_keeps_the_thresholds_that_matter():
+    counts = np.arange(1, 501)
+    weights = np.where(np.isin(counts, [200, 201]), 10_000, 1)
+    edges = choose_thresholds(np.zeros(500), counts, weights)
+    assert len(edges) == MAX_BINS - 1 and {0, 200, 201} < set(edges) and edges[-1] > 400
+
+
+def test_a_forest_that_outgrows_its_bound_is_refused(corpus, monkeypatch):
+    monkeypatch.setattr(forest_tasks, "MAX_TALLIES", 12 * len(corpus.labels))
+    with pytest.raises(ValueError, match="fewer or lower trees"):
+        grow_forest(corpus.training, 10, 2, seed=0)
+
+
 def test_accuracy_is_close_to_that_of_sparks_forest(spark, small_dir):
     corpus = build_corpus(read_incidents(spark, small_dir), INCIDENT_KEY)
     unmerged = corpus.training.rows.withColumn("copy", F.expr("explode(sequence(1, weight))"))
