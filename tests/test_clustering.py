@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from blotter.operators import centres as centres_module
+from blotter.operators import kmeans, mini_batch
 from blotter.operators.centres import Centre, measure_areas, read_centres, with_centre
 from blotter.operators.kmeans import fit_areas
 from blotter.operators.mini_batch import MiniBatchFit, cluster_points, cluster_sizes
@@ -124,6 +125,34 @@ def test_mini_batch_finds_separate_blobs(spark):
     np.testing.assert_allclose(found, expected, atol=0.1)
 
 
+def test_mini_batch_finds_ten_small_remote_areas_among_a_million_points(spark, monkeypatch):
+    monkeypatch.setattr(mini_batch, "FAN_IN", 8)
+    rows = spark.range(1_000_000).selectExpr(
+        "id", "if(id < 500, 100 * (id % 10 + 1), 0) + sin(id) AS x", "cos(id * 0.7) AS y"
+    )
+    first, second = (
+        tuples(cluster_sizes(cluster_points(own, ["id"])).select("centre_x", "centre_y", "n"))
+        for own in (rows, rows.repartition(5))
+    )
+    assert first == second
+    np.testing.assert_allclose(first[-10:], [(100 * n, 0, 50) for n in range(1, 11)], atol=0.1)
+
+
+def test_every_point_pulls_a_mini_batch_centre(spark):
+    rows = spark.range(100_001).selectExpr("id", "double(id) AS x", "double(id % 2) AS y")
+    sizes = cluster_sizes(cluster_points(rows, ["id"], [MiniBatchFit(k=1)]))
+    assert tuples(sizes.select("centre_x", "centre_y")) == [
+        pytest.approx((50_000, 50_000 / 100_001))
+    ]
+
+
+def test_centres_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_EXTRA_STEPS", 0)
+    rows = spark.range(5_000).selectExpr("sin(id) AS x", "cos(id * 0.7) AS y")
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_areas(rows, tolerance=1e-12)
+
+
 def test_an_absurd_coordinate_gets_a_cluster_of_its_own(spark):
     rows = spark.range(500).selectExpr("id", "if(id = 7, 1e300, sin(id)) AS x", "cos(id) AS y")
     sizes = cluster_sizes(cluster_points(rows, ["id"], [MiniBatchFit(k=2)]))
