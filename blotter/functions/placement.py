@@ -11,7 +11,7 @@ def row_in_task() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
 
 
-def lane_of(key: Sequence[Column | str], n_lanes: int) -> Column:
+def lane_of(key: Sequence[Column | str], n_lanes: int | Column) -> Column:
     """A lane number that depends on the key alone, so a repeated task deals its rows alike."""
     return F.pmod(F.xxhash64(*key), F.lit(n_lanes)).cast("int")
 

@@ -14,8 +14,8 @@ from blotter.storage import materialize
 
 # The most rows of fixed width that are sent to every executor.
 BROADCAST_ROWS = 50_000
-# The number of tasks over which the rows of one join key are spread when that is too many.
-SUMMARY_LANES = 64
+# In a larger join, a key gets a lane, and with it a task, for each so many of its rows.
+LANE_ROWS = 1_000_000
 # The number of values that one row carries when a grid is filled.
 GRID_CHUNK = 1_000
 
@@ -60,17 +60,37 @@ def zip_rows(left: DataFrame, right: DataFrame, left_order: Order, right_order:
 def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give every row the columns of its group's single row in ``summary``, or nulls.
 
-    The summary is counted, and broadcast if it is small. Otherwise it is copied into lanes and the
-    rows are dealt over them, so that a group with a large part of all rows still gets many tasks.
+    The summary is counted, and broadcast if it is small. Otherwise the join is salted.
     """
     group = F.struct(*by).alias("_group")
     keyed = rows.select("*", group)
     summary = materialize(summary.select("*", group).drop(*by))
     if summary.count() <= BROADCAST_ROWS:
         return keyed.join(F.broadcast(summary), "_group", "left").drop("_group")
-    dealt = keyed.withColumn("_lane", lane_of(rows.columns, SUMMARY_LANES))
-    copies = summary.withColumn("_lane", every_lane(SUMMARY_LANES))
-    return dealt.join(copies, ["_group", "_lane"], "left").drop("_group", "_lane")
+    return salted_join(keyed, summary, keyed.select("_group"), rows.columns).drop("_group")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: DataFrame, salt: Sequence[str]
+) -> DataFrame:
+    """A left join on the single column of ``keys``, which holds the key of every row.
+
+    The keys are counted first. A common one gets lanes in proportion to its rows, which are dealt
+    over them by the ``salt`` columns, and its row of ``lookup`` is copied to each.
+    """
+    (on,) = keys.columns
+    # With at least this many rows to a lane, the common keys are few enough to broadcast.
+    per_lane = max(LANE_ROWS, keys.count() // (BROADCAST_ROWS + 1))
+    hashed, n_lanes = F.xxhash64(on).alias("_hash"), F.ceil(F.count("*") / per_lane).cast("int")
+    common = materialize(keys.groupBy(hashed).agg(n_lanes.alias("_lanes")).where("_lanes > 1"))
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        sized = side.select("*", hashed).join(F.broadcast(common), "_hash", "left")
+        return sized.fillna(1, "_lanes").withColumn("_lane", lane).drop("_hash", "_lanes")
+
+    dealt = in_lanes(rows, lane_of(salt, F.col("_lanes")))
+    copies = in_lanes(lookup, every_lane(F.col("_lanes")))
+    return dealt.join(copies.hint("merge"), [on, "_lane"], "left").drop("_lane")
 
 
 def with_aggregates(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -77,7 +77,7 @@ def test_group_aggregates_with_and_without_broadcast(rows, monkeypatch, broadcas
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_frequency_codes_with_and_without_broadcast(rows, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(encoding, "BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(encoding, "HOT_VALUES", 3)
+    monkeypatch.setattr(relational, "LANE_ROWS", 3)
     sizes = Counter(name for _, name, _ in ROWS if name)
     codes = {name: code for code, name in enumerate(sorted(sizes, key=lambda s: (-sizes[s], s)))}
     coded = encoding.encode_by_frequency(rows, ["name"], ["id"])
@@ -86,6 +86,7 @@ def test_frequency_codes_with_and_without_broadcast(rows, monkeypatch, broadcast
 
 def test_a_hot_value_is_dealt_over_tasks_when_its_dictionary_is_large(rows, monkeypatch):
     monkeypatch.setattr(encoding, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(relational, "LANE_ROWS", 3)
     coded = encoding.encode_by_frequency(rows, ["name"], ["id"])
     with_task = coded.withColumn("task", F.spark_partition_id())
     per_task = Counter(row.task for row in with_task.collect())
