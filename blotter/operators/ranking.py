@@ -50,10 +50,10 @@ def top_ranked_per_group(
     """The first ``k`` distinct rows of each group, numbered. Only copies may tie in ``order``.
 
     For ``k`` below ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), Spark cuts every
-    task's share of a group to ``k`` before the shuffle, so a huge group costs no more than others.
+    task's share of a group to its best ``k`` and their copies before the only shuffle.
     """
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.distinct().withColumn(name, position).where(F.col(name) <= k)
+    position = F.dense_rank().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn(name, position).where(F.col(name) <= k).distinct()
 
 
 def _sorted_ranges(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
