@@ -17,7 +17,7 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 SKETCH_ACCURACY = 10_000
 # A distinct-count sketch of 2^14 registers has a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# One task merges the sketches of all others, so a huge table is read by no more tasks than this.
+# The most sketches that one task merges. Where Spark can't do so in levels, it limits the scan too.
 MAX_SKETCHES = 10_000
 
 _DESCRIPTION_SCHEMA = (
@@ -60,7 +60,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         ]
         for name in columns
     }
-    summaries = _row_per_column(numbers, figures).collect()
+    summaries = _row_per_column(numbers.coalesce(MAX_SKETCHES), figures).collect()
     quartiles = _exact_quartiles(numbers, [summary for summary in summaries if summary.n])
     described = [
         (name, n, mean, std, lowest, *quartiles.get(name, [None] * len(QUARTILES)), highest)
@@ -80,18 +80,23 @@ def describe_approx(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             *[sketched[index].alias(quartile) for index, quartile in enumerate(QUARTILES)],
             F.max(name).alias("max_value"),
         ]
-    return _row_per_column(_finite_values(rows, columns), figures)
+    return _row_per_column(_finite_values(rows, columns).coalesce(MAX_SKETCHES), figures)
 
 
 def distinct_counts_approx(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact number of values and an estimate of how many of them differ."""
-    figures = {}
+    partials, figures = [], {}
     for name in columns:
         # The sketch skips empty strings, but not their hashes.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
-        figures[name] = [F.count(name).alias("n"), estimate.alias("n_distinct")]
-    return _row_per_column(rows, figures)
+        sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
+        partials.append(F.struct(F.count(name).alias("n"), sketch.alias("sketch")).alias(name))
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"]))
+        n = F.coalesce(F.sum(F.col(name)["n"]), F.lit(0))
+        figures[name] = [n.alias("n"), estimate.alias("n_distinct")]
+    # The sketches are merged in two levels, first those of neighbouring tasks.
+    neighbours = rows.withColumn("_tasks", F.floor(F.spark_partition_id() / MAX_SKETCHES))
+    return _row_per_column(neighbours.groupBy("_tasks").agg(*partials), figures)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], support: float = 0.005) -> DataFrame:
@@ -127,7 +132,7 @@ def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _row_per_column(rows: DataFrame, figures: dict[str, list[Column]]) -> DataFrame:
     """Compute the aggregates of all columns in a single scan and list them by ``column_name``."""
     entries = [F.struct(F.lit(name).alias("column_name"), *own) for name, own in figures.items()]
-    totals = rows.coalesce(MAX_SKETCHES).agg(F.array(*entries).alias("entries"))
+    totals = rows.agg(F.array(*entries).alias("entries"))
     return totals.select(F.inline("entries"))
 
 

@@ -10,7 +10,8 @@ from blotter.operators.evaluation import (
     most_confident,
     pair_scores,
 )
-from tests.support import tuples
+from blotter.plans import evaluation
+from tests.support import add_file, tuples
 
 CELLS = {(0, 0): 3, (0, 1): 1, (1, 0): 2, (1, 1): 2, (1, 2): 1, (2, 1): 2, (2, 2): 1}
 
@@ -50,3 +51,29 @@ def test_most_confident_sorts_by_the_wanted_class(spark):
     table = spark.createDataFrame(rows, "id int, predicted_code int, probability array<double>")
     top = most_confident(table, ["id"], ["predicted_code"], code=1)
     assert tuples(top.select("rank_no", "id", "confidence")) == [(1, 2, 0.9), (2, 1, 0.6)]
+
+
+@pytest.fixture
+def logged_dir(tmp_path):
+    """Six predictions of one model, one of them logged twice, and one of another."""
+    codes = [("lr", 0, 0), ("lr", 0, 1), ("lr", 1, 1), ("lr", 1, 0), ("lr", 1, 0), ("lr", 2, 2)]
+    rows = [
+        {"prediction_id": n, "batch_id": 7, "model_name": name, "label_code": a, "predicted_code": b}
+        for n, (name, a, b) in enumerate([*codes, ("nb", 0, 0)])
+    ]
+    add_file(tmp_path, "past_predictions", [*rows, rows[1]])
+    return str(tmp_path)
+
+
+def test_models_side_by_side_by_hand(spark, logged_dir):
+    found = evaluation.metrics_by_batch(spark, logged_dir).where("metric != 'weighted_f1'")
+    assert tuples(found.select("batch_id", "metric", "n_test", "lr", "nb", "rf")) == [
+        (7, "accuracy", 6, 3 / 6, 1, None),
+        (7, "precision", 6, 1 / 2, None, None),
+        (7, "recall", 6, 1 / 3, None, None),
+    ]
+
+
+def test_hits_and_misses_of_the_pair_by_hand(spark, logged_dir):
+    found = evaluation.filter_predictions(spark, logged_dir).select("prediction_id", "outcome")
+    assert tuples(found) == [(0, "tn"), (1, "fp"), (2, "tp"), (3, "fn"), (4, "fn"), (6, "tn")]

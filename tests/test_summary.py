@@ -10,7 +10,7 @@ import pytest
 from blotter.operators.summary import QUARTILES, describe, frequent_values
 from blotter.plans import profiling
 from blotter.schema import TEXT_COLUMNS
-from tests.support import dicts, rows_of, tuples
+from tests.support import add_file, dicts, rows_of, tuples
 
 random = np.random.default_rng(4)
 SAMPLES = {
@@ -81,3 +81,13 @@ def test_a_value_barely_above_the_support_is_found_among_unique_ones(spark):
         ("early", 502),
         ("everywhere", 503),
     ]
+
+
+def test_categories_by_district_by_hand(spark, tmp_path):
+    pairs = [("A", "ASHQUAY")] * 2 + [("A", "ashquay"), ("A", None), ("", "JETTYMOOR"), (None, "")]
+    rows = [{"incident_id": n, "category": c, "pd_district": d} for n, (c, d) in enumerate(pairs)]
+    add_file(tmp_path, "incidents", rows)
+    assert tuples(profiling.category_district_crosstab(spark, str(tmp_path))) == [
+        ("", 0, 0, 0, 0, 0, 0, 0, 0, 0, 1, 0, 1),
+        ("A", 2, 0, 0, 0, 0, 0, 0, 0, 0, 0, 1, 3),
+    ]
