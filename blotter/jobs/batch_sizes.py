@@ -1,97 +1,37 @@
 """How much the three classifiers gain from larger batches."""
 
-import math
 from collections.abc import Sequence
-from functools import partial
-from itertools import chain
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.learning.classifiers import STANDARD_CLASSIFIERS, fit_all
-from blotter.learning.corpus import LABEL, TEXT, build_corpus
-from blotter.learning.models import fold_confusion
+from blotter.learning.batches import pooled_confusion
+from blotter.learning.classifiers import STANDARD_CLASSIFIERS
 from blotter.operators.evaluation import METRIC_COLUMNS, model_scores
-from blotter.operators.ranking import with_rank
-from blotter.session import run_together
 from blotter.sources.score_sheets import METRICS, write_score_sheet
-from blotter.storage import small_table, stash, write_table
+from blotter.storage import write_table
 
-N_RUNS = 5
-# Every batch is a distributed fit of its own. For many small batches, see ``batch_bayes``.
-MAX_BATCHES = 1_000
-
-_CELL_SCHEMA = (
-    "run_no int, batch_size bigint, n_batches bigint, model_name string, "
-    "label_code int, predicted_code int, n bigint"
-)
-
-
-class _Run(NamedTuple):
-    run_no: int
-    batch_size: int
-    n_batches: int
+BATCH_SIZES = (1_000, 2_500, 5_000, 12_500, 25_000)
 
 
 def compare_batch_sizes(
-    reports: DataFrame, key: Sequence[str], output: str, batch_sizes: Sequence[int] = ()
+    reports: DataFrame, key: Sequence[str], output: str, batch_sizes: Sequence[int] = BATCH_SIZES
 ) -> DataFrame:
     """Retrain the classifiers on every batch, at several batch sizes, and pool their test results.
 
-    A run cuts all reports, in key order, into batches of one size. By default there are five runs,
-    from a fifth of the table up to all of it. The scores are stored as ``runs``, and as a CSV
-    ``score_sheet`` for the comparison job.
+    A run cuts all reports, in key order, into batches of one size. The scores are stored as
+    ``runs``, and as a CSV ``score_sheet`` for the comparison job.
     """
-    spark = reports.sparkSession
-    # The stashed files are sorted by position, so each batch reads only its own part of them.
-    numbered = stash(with_rank(reports.select(*key, LABEL, TEXT), key, "position", start=0))
-    runs = _plan_runs(numbered.count(), batch_sizes)
-
-    def score_batch(run: _Run, batch_no: int) -> list[tuple]:
-        first = batch_no * run.batch_size
-        own = numbered.where(F.col("position").between(first, first + run.batch_size - 1))
-        return [(*run, *cell) for cell in _pooled_cells(own, key)]
-
-    largest_first = [
-        partial(score_batch, run, batch_no)
-        for run in reversed(runs)
-        for batch_no in range(run.n_batches)
-    ]
-    cells = chain.from_iterable(run_together(spark, *largest_first))
-    run_key = [*_Run._fields, "model_name"]
-    scores = model_scores(small_table(spark, cells, _CELL_SCHEMA), run_key).select(
-        *run_key,
+    sizes, names = sorted(set(batch_sizes)), [one.name for one in STANDARD_CLASSIFIERS]
+    cells = pooled_confusion(reports, key, sizes, STANDARD_CLASSIFIERS).where("n > 0")
+    scores = model_scores(cells, ["batch_size", "n_batches", "model_no"]).select(
+        F.array_position(F.lit(sizes), F.col("batch_size")).cast("int").alias("run_no"),
+        "batch_size",
+        "n_batches",
+        F.lit(names)[F.col("model_no")].alias("model_name"),
         F.col("n").alias("n_test"),
         *[F.col(METRIC_COLUMNS[metric]).alias(metric) for metric in METRICS],
     )
     stored = write_table(scores, output, "runs")
     write_score_sheet(stored, output, "score_sheet")
     return stored
-
-
-def _plan_runs(n_reports: int, batch_sizes: Sequence[int]) -> list[_Run]:
-    parts_of_table = (max(math.ceil(n_reports / parts), 1) for parts in range(1, N_RUNS + 1))
-    sizes = sorted(set(batch_sizes or parts_of_table))
-    runs = [_Run(no, size, math.ceil(n_reports / size)) for no, size in enumerate(sizes, 1)]
-    if sum(run.n_batches for run in runs) > MAX_BATCHES:
-        raise ValueError(f"these sizes give more than {MAX_BATCHES:,} batches")
-    return runs
-
-
-def _pooled_cells(batch: DataFrame, key: Sequence[str]) -> list[tuple]:
-    """Each classifier's confusion counts on one batch, in a form that adds up across batches.
-
-    Codes differ between batches, so all classes after the two commonest become one. Their hits stay
-    hits and their misses stay misses, which keeps accuracy and the pair scores exact.
-    """
-    corpus = build_corpus(batch, key)
-    if not corpus.n_train:
-        return [(one.name, 2, -1, corpus.n_test) for one in STANDARD_CLASSIFIERS]
-    cells = fold_confusion(corpus, fit_all(STANDARD_CLASSIFIERS, corpus.training))
-    pooled = cells.groupBy(
-        "model_no",
-        F.expr("if(label_code IN (0, 1), label_code, 2)"),
-        F.expr("if(predicted_code IN (0, 1, label_code), least(predicted_code, 2), -1)"),
-    )
-    return [(STANDARD_CLASSIFIERS[no].name, *cell) for no, *cell in pooled.sum("n").collect()]

@@ -5,6 +5,7 @@ works on those rows, so a wording that fills a third of the table costs as much
 Vocabulary, document frequencies and label codes come from the training side alone.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ from blotter.operators.bag_of_words import (
     vocabulary_terms,
 )
 from blotter.session import run_together
-from blotter.storage import collect_bounded, materialize
+from blotter.storage import materialize
 
 TEXT = "descript"
 LABEL = "category"
@@ -69,7 +70,7 @@ class Examples:
 class Corpus:
     """Split reports, and what was learned from their training side.
 
-    ``vectors`` has the ``fold``, ``features``, ``label_code`` and ``weight`` of each distinct text.
+    ``vectors`` has each distinct text's category, ``fold``, ``features``, code and ``weight``.
     """
 
     reports: DataFrame
@@ -114,8 +115,12 @@ class Corpus:
 
 def label_code(labels: Sequence[str]) -> Column:
     """The index of a report's category among the labels, or -1 if it isn't one of them."""
-    known = F.lit(list(labels)).cast("array<string>")
-    return (F.array_position(known, F.col(LABEL)) - 1).cast("int").alias("label_code")
+    return (F.array_position(_listed(labels), F.col(LABEL)) - 1).cast("int").alias("label_code")
+
+
+def label_name(labels: Sequence[str], code: str) -> Column:
+    """The category that the code in a column stands for."""
+    return F.get(_listed(labels), F.col(code).cast("int"))
 
 
 def split_reports(
@@ -137,27 +142,36 @@ def build_corpus(
     """Split reports by their key, and learn the label codes and the text features."""
     split = split_reports(reports, key, n_folds, train_percent)
     texts = materialize(distinct_texts(split, TEXT, ["fold", LABEL]))
-    learn_features = {"counts": _count_features, "tfidf": _tfidf_features}[weighting]
+    learn_features = {"counts": count_features, "tfidf": _tfidf_features}[weighting]
     (sizes, n_test), features = run_together(
         reports.sparkSession,
         lambda: _class_sizes(texts),
         lambda: learn_features(texts.where(F.col("fold") != TEST)),
     )
     labels = sorted(sizes, key=lambda label: (-sizes[label], label))
-    vectors = features.add_to(texts).select("fold", "features", label_code(labels), "weight")
+    vectors = features.add_to(texts).select(LABEL, "fold", "features", label_code(labels), "weight")
     return Corpus(split, vectors, labels, features, sum(sizes.values()), n_test, n_folds)
 
 
+def _listed(labels: Sequence[str]) -> Column:
+    # One literal, which is far quicker to build and to plan than thousands.
+    return F.from_json(F.lit(json.dumps(list(labels))), "array<string>")
+
+
 def _class_sizes(texts: DataFrame) -> tuple[dict[str, int], int]:
     """The number of training reports in each category, and the number of test reports."""
     trained_label = F.when(F.col("fold") != TEST, F.col(LABEL))
     counts = texts.groupBy(trained_label).agg(F.sum("weight"))
-    sizes = dict(collect_bounded(counts, MAX_CLASSES, "categories"))
+    # The test reports are one more row, and one beyond that shows that there are too many.
+    sizes = dict(counts.limit(MAX_CLASSES + 2).collect())
     n_test = sizes.pop(None, 0)
+    if len(sizes) > MAX_CLASSES:
+        raise ValueError(f"at most {MAX_CLASSES:,} categories are supported")
     return sizes, n_test
 
 
-def _count_features(texts: DataFrame) -> Features:
+def count_features(texts: DataFrame) -> Features:
+    """Word counts over the vocabulary of some ``distinct_texts``."""
     terms = vocabulary_terms(learn_vocabulary(texts))
     return Features([term_counter(terms)], len(terms), terms)
 

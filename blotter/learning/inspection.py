@@ -7,14 +7,38 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import tokens
 from blotter.functions.vectors import vector_cells, vector_rows
-from blotter.learning.corpus import LABEL, TEST, TEXT, Corpus, label_code
-from blotter.operators.counting import group_total
+from blotter.learning.classifiers import Classifier
+from blotter.learning.corpus import (
+    LABEL,
+    TEST,
+    TEXT,
+    Corpus,
+    count_features,
+    label_name,
+    split_reports,
+)
+from blotter.operators.bag_of_words import distinct_texts
+from blotter.operators.counting import count_by, group_total
+from blotter.operators.encoding import frequency_codes
+from blotter.operators.relational import join_summary
+from blotter.session import run_together
 from blotter.storage import small_table
 
 
-def feature_table(corpus: Corpus, key: Sequence[str]) -> DataFrame:
-    """Per report its ``side``, its ``label_code`` and its word counts as ``index:count``."""
-    vectors = corpus.features.add_to(corpus.reports.withColumn("tokens", tokens(TEXT)))
+def feature_table(reports: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per labelled report its ``side``, its ``label_code`` and its word counts as ``index:count``.
+
+    No model is fitted, so the codes stay in a table and there may be any number of categories.
+    """
+    split = split_reports(reports, key)
+    training = split.where(F.col("fold") != TEST)
+    features, codes = run_together(
+        reports.sparkSession,
+        lambda: count_features(distinct_texts(training, TEXT)),
+        lambda: frequency_codes(count_by(training, LABEL), LABEL).drop("n"),
+    )
+    coded = join_summary(split, codes, [LABEL])
+    vectors = features.add_to(coded.withColumn("tokens", tokens(TEXT)))
     indexes, counts = vector_cells("features")
     written = vectors.withColumns(
         {"indexes": indexes.cast("array<string>"), "counts": counts.cast("array<int>")}
@@ -23,11 +47,21 @@ def feature_table(corpus: Corpus, key: Sequence[str]) -> DataFrame:
     return written.select(
         *key,
         F.when(F.col("fold") == TEST, "test").otherwise("train").alias("side"),
-        F.nullif(label_code(corpus.labels), F.lit(-1)).alias("label_code"),
+        F.col("code").cast("int").alias("label_code"),
         F.array_join(cells, " ").alias("features"),
     )
 
 
+def category_confusion(corpus: Corpus, classifier: Classifier) -> DataFrame:
+    """The number ``n`` of test reports by true and ``predicted`` category, from merged texts."""
+    texts = corpus.vectors.where(F.col("fold") == TEST)
+    if corpus.n_train:
+        texts = classifier.fit(corpus.training).transform(texts)
+    predicted = label_name(corpus.labels, "prediction") if corpus.n_train else F.lit(None)
+    pairs = texts.groupBy(LABEL, predicted.cast("string").alias("predicted"))
+    return pairs.agg(F.sum("weight").alias("n"))
+
+
 def bayes_parameters(corpus: Corpus, smoothing: float = 1) -> DataFrame:
     """The naive Bayes model of a corpus of word counts: one row per category and term."""
     terms = small_table(corpus.spark, enumerate(corpus.features.terms), "index int, term string")
@@ -38,7 +72,7 @@ def bayes_parameters(corpus: Corpus, smoothing: float = 1) -> DataFrame:
         .agg(F.expr("sum(weight * bigint(value)) AS n"))
     )
     n_terms = corpus.features.size
-    category = F.get(F.lit(corpus.labels).cast("array<string>"), F.col("label_code"))
+    category = label_name(corpus.labels, "label_code")
     prior = (F.sum("weight") + smoothing) / (corpus.n_train + smoothing * len(corpus.labels))
     mass = group_total(counts, ["label_code"]) + smoothing * n_terms
     likelihood = F.try_divide(F.col("n") + smoothing, mass)

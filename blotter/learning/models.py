@@ -4,7 +4,7 @@ A corpus without a single training report has no model. ``None`` stands for that
 gives null predictions and null scores.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
@@ -13,12 +13,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.text import tokens_sql
+from blotter.functions.text import tokens, tokens_sql
 from blotter.learning.classifiers import Classifier, fit_all
-from blotter.learning.corpus import TEST, TEXT, Corpus
-from blotter.learning.persistence import PipelineWriter
+from blotter.learning.corpus import TEST, TEXT, Corpus, label_name
 from blotter.operators.evaluation import confusion, model_scores
 from blotter.session import map_together
+from blotter.storage import matching_paths, write_marker
 
 
 class Scores(NamedTuple):
@@ -92,10 +92,35 @@ def predict(model: PipelineModel | None, reports: DataFrame) -> DataFrame:
     return scored.withColumn("confidence", F.array_max("probability"))
 
 
+def predict_held_out(corpus: Corpus, fitted: Mapping[str, Transformer]) -> DataFrame:
+    """Each test report once for each ``model_name``, with what ``predict`` adds but ``confidence``.
+
+    The reports are read and turned into features once for all classifiers.
+    """
+    reports = corpus.held_out
+    rows = corpus.features.add_to(reports.withColumn("tokens", tokens(TEXT)))
+    for name, model in fitted.items():
+        verdict = F.struct(
+            F.lit(name).alias("model_name"),
+            F.col("prediction").cast("int").alias("predicted_code"),
+            vector_to_array(F.col("probability")).alias("probability"),
+        )
+        rows = model.transform(rows).select(*rows.columns, verdict.alias(f"_by_{name}"))
+    verdicts = rows.select(*reports.columns, F.inline(F.array(*[f"_by_{name}" for name in fitted])))
+    return verdicts.withColumn("predicted", label_name(corpus.labels, "predicted_code"))
+
+
 def save_model(model: PipelineModel | None, output: str, name: str) -> None:
-    """Replace the stored model of this name. Without a new model, the stored one stays."""
+    """Replace the stored model of this name. Without a new model, the stored one stays.
+
+    Versions take turns in two slots. The new one is written beside the current one and is marked
+    with its number last, so a save that fails at any point leaves the current model in force.
+    """
     if model is not None:
-        PipelineWriter(model).overwrite().save(f"{output}/models/{name}")
+        version = (_current_version(output, name) or 0) + 1
+        slot = f"{output}/models/{name}/{version % 2}"
+        model.write().overwrite().save(slot)
+        write_marker(SparkSession.active(), f"{slot}/_version-{version}")
 
 
 def save_models(spark: SparkSession, trained: Sequence[Trained], output: str) -> None:
@@ -103,9 +128,17 @@ def save_models(spark: SparkSession, trained: Sequence[Trained], output: str) ->
     map_together(spark, lambda one: save_model(one.model, output, one.name), trained)
 
 
+def model_path(output: str, name: str) -> str | None:
+    """The folder of the current model of this name, in Spark ML's own layout, if one is stored."""
+    version = _current_version(output, name)
+    return version and f"{output}/models/{name}/{version % 2}"
+
+
 def load_model(output: str, name: str) -> PipelineModel:
     """Read a stored model. It needs nothing but a ``descript`` column."""
-    return PipelineModel.load(f"{output}/models/{name}")
+    if (path := model_path(output, name)) is None:
+        raise FileNotFoundError(f"no model {name!r} is stored in {output}")
+    return PipelineModel.load(path)
 
 
 def fold_confusion(corpus: Corpus, fitted: Sequence[Transformer], fold: int = TEST) -> DataFrame:
@@ -122,9 +155,14 @@ def fold_confusion(corpus: Corpus, fitted: Sequence[Transformer], fold: int = TE
 
 def fold_scores(corpus: Corpus, fitted: Sequence[Transformer], fold: int = TEST) -> list[Scores]:
     """The scores of several fitted classifiers. A category unseen in training is an error."""
-    scores = model_scores(fold_confusion(corpus, fitted, fold), ["model_no"])
+    return scores_by_model(fold_confusion(corpus, fitted, fold), len(fitted))
+
+
+def scores_by_model(cells: DataFrame, n_models: int) -> list[Scores]:
+    """The scores that the counts of ``fold_confusion`` give."""
+    scores = model_scores(cells, ["model_no"])
     found = {row[0]: row[1:] for row in scores.select("model_no", *Scores._fields).collect()}
-    return [Scores(*found.get(number, ())) for number in range(len(fitted))]
+    return [Scores(*found.get(number, ())) for number in range(n_models)]
 
 
 def try_out(corpus: Corpus, classifiers: Sequence[Classifier], fold: int = TEST) -> list[Scores]:
@@ -133,3 +171,8 @@ def try_out(corpus: Corpus, classifiers: Sequence[Classifier], fold: int = TEST)
     if not examples.n_distinct:
         return [Scores()] * len(classifiers)
     return fold_scores(corpus, fit_all(classifiers, examples), fold)
+
+
+def _current_version(output: str, name: str) -> int | None:
+    markers = matching_paths(SparkSession.active(), f"{output}/models/{name}/*/_version-*")
+    return max((int(marker.rpartition("-")[2]) for marker in markers), default=None)

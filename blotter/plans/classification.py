@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from blotter.jobs.batch_sizes import compare_batch_sizes
 from blotter.jobs.training import publish_model, train_classifiers
-from blotter.learning.batch_bayes import accuracy_by_batch_size
+from blotter.learning.batches import accuracy_by_batch_size
 from blotter.learning.classifiers import Bayes, Classifier, Forest, Logistic
 from blotter.learning.corpus import LABEL, TEXT, Corpus, Weighting, build_corpus
-from blotter.learning.inspection import bayes_parameters
+from blotter.learning.inspection import bayes_parameters, category_confusion
 from blotter.learning.models import predict, save_model, train_model
 from blotter.learning.tuning import (
     CURVES,
@@ -19,7 +19,6 @@ from blotter.learning.tuning import (
     cross_validate,
     sweep,
 )
-from blotter.operators.counting import count_by
 from blotter.operators.relational import spread
 from blotter.schema import INCIDENT_KEY
 from blotter.sources.tables import read_incidents
@@ -68,8 +67,7 @@ def nb_predict(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def nb_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories naive Bayes mixes up: held-out incidents by true and predicted category."""
-    predictions = _predict_held_out(_corpus(spark, data_dir), Bayes(), store_in=None)
-    return count_by(predictions, LABEL, "predicted")
+    return category_confusion(_corpus(spark, data_dir), Bayes())
 
 
 def nb_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +91,7 @@ def nb_batch_size_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_size_experiment(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Score the three classifiers at five batch sizes, and write the results as a score sheet."""
+    """Score the three classifiers on batches of 1,000 to 25,000, and write a score sheet."""
     incidents = read_incidents(spark, data_dir)
     return compare_batch_sizes(incidents, INCIDENT_KEY, output_folder(spark, output))
 

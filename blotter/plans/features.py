@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.splitting import split_bucket, split_side
 from blotter.functions.text import tokens, without_stop_words
-from blotter.learning.corpus import LABEL, TEXT, build_corpus
+from blotter.learning.corpus import LABEL, TEXT
 from blotter.learning.inspection import feature_table
 from blotter.operators import bag_of_words, encoding
 from blotter.operators.counting import value_counts
@@ -111,4 +111,4 @@ def hashed_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled incidents as the classifiers see them: side, label code and word counts."""
-    return feature_table(build_corpus(_descriptions(spark, data_dir), INCIDENT_KEY), INCIDENT_KEY)
+    return feature_table(_descriptions(spark, data_dir), INCIDENT_KEY)

@@ -40,11 +40,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame) -> DataFrame:
-    """Keep the rows as a table in the shared folder, for readers that each need only a part."""
-    return write_table(rows, output_folder(rows.sparkSession, None), "stash")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Their lineage stays, to rebuild lost parts."""
@@ -109,6 +104,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a pattern with wildcards matches."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. It says all by its name, so it is never seen half written."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

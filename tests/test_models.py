@@ -8,10 +8,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.learning.batch_bayes import accuracy_by_batch_size
+from blotter.learning import forest
+from blotter.learning.batches import accuracy_by_batch_size
 from blotter.learning.classifiers import Bayes, Forest, Logistic
-from blotter.learning.corpus import TEST, build_corpus, split_reports
-from blotter.learning.models import load_model, predict, save_model, train_model, try_out
+from blotter.learning.corpus import MAX_CLASSES, TEST, build_corpus, split_reports
+from blotter.learning.inspection import bayes_parameters, feature_table
+from blotter.learning.models import (
+    load_model,
+    model_path,
+    predict,
+    save_model,
+    train_model,
+    try_out,
+)
 from blotter.learning.tuning import Grid, cross_validate, sweep
 from blotter.plans import classification
 from blotter.schema import INCIDENT_KEY
@@ -213,3 +222,47 @@ def test_one_batch_of_everything_scores_like_sparks_naive_bayes(spark, tiny_dir,
     assert single == (1, incidents.count(), corpus.n_test, 0, 0.0)
     assert whole[:3] == (100_000, 1, corpus.n_test)
     assert math.isclose(whole[-1], accuracy)
+
+
+def test_a_failed_save_keeps_the_stored_model(corpus, output, monkeypatch):
+    def lose_the_disk(*_):
+        raise OSError("a failure made up for the test")
+
+    for smoothing in (2, 3):
+        save_model(train_model(corpus, Bayes(smoothing)), output, "model")
+    monkeypatch.setattr(forest._ForestWriter, "saveImpl", lose_the_disk)
+    with pytest.raises(OSError, match="made up for the test"):
+        save_model(train_model(corpus, Forest(1, 0)), output, "model")
+    assert load_model(output, "model").stages[-2].getSmoothing() == 3
+
+
+@pytest.mark.parametrize("classifier", [Logistic(max_iter=1), Bayes()], ids=str)
+def test_the_jvm_loads_a_stored_model(spark, corpus, output, classifier):
+    save_model(train_model(corpus, classifier), output, "model")
+    loaded = spark._jvm.org.apache.spark.ml.PipelineModel.load(model_path(output, "model"))
+    assert len(loaded.stages()) == 4
+
+
+def test_the_limit_on_categories_binds_only_models(spark):
+    def reports(n):
+        return spark.range(8 * n).selectExpr(
+            "id", f"string(id % {n}) AS category", "'car' AS descript"
+        )
+
+    corpus = build_corpus(reports(MAX_CLASSES), ["id"], train_percent=90)
+    assert corpus.n_test and train_model(corpus, Bayes()).stages[-2].numClasses == MAX_CLASSES
+    with pytest.raises(ValueError, match="at most 5,000 categories"):
+        build_corpus(reports(MAX_CLASSES + 1), ["id"], train_percent=100)
+    features = feature_table(reports(6_000), ["id"])
+    assert features.count() == 48_000 and features.agg(F.max("label_code")).first()[0] > 5_990
+
+
+def test_the_parameters_of_naive_bayes_by_hand(spark):
+    rows = [(n, "A", "car car key") for n in range(5)] + [(5, "B", "key door")]
+    reports = spark.createDataFrame(rows, "id int, category string, descript string")
+    found = tuples(bayes_parameters(build_corpus(reports, ["id"], train_percent=100)))
+    assert [row[:3] for row in found] == [
+        ("A", "car", 10), ("A", "key", 5), ("B", "car", 0), ("B", "key", 1)
+    ]
+    expected = [(11 / 17, 6 / 8), (6 / 17, 6 / 8), (1 / 3, 2 / 8), (2 / 3, 2 / 8)]
+    np.testing.assert_allclose(np.exp([row[3:] for row in found]), expected)
