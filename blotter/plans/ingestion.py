@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs.comparison import compare_scores
 from blotter.jobs.ingest import ingest_export
+from blotter.jobs.replay import replay_export
 from blotter.schema import conform
 from blotter.sources import envelopes
 from blotter.sources.exports import export_rejects
@@ -13,22 +14,23 @@ from blotter.storage import output_folder
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return envelopes.distinct_lines(read_table(spark, data_dir, "feed_lines"))
+    return read_table(spark, data_dir, "feed_lines")
 
 
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the stored feed as typed rows, with fields bound by name."""
-    return envelopes.decode_records(_feed(spark, data_dir))
+    return envelopes.distinct_records(envelopes.decode_records(_feed(spark, data_dir)))
 
 
 def decode_envelopes_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the stored feed, with fields bound by order and coordinates as floats."""
-    return envelopes.decode_records_by_position(_feed(spark, data_dir)).drop("batch_id", "sent_at")
+    lines = _feed(spark, data_dir).select("line_id", "payload")
+    return envelopes.distinct_records(envelopes.decode_records_by_position(lines))
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed lines that cannot be decoded, each with its reason and its length."""
-    rejects = envelopes.rejected_lines(read_table(spark, data_dir, "feed_lines"))
+    rejects = envelopes.rejected_lines(_feed(spark, data_dir))
     n_chars = "bigint(coalesce(length(payload), 0)) AS n_chars"
     # Copies are dropped last, so that only the few rejects are shuffled.
     return rejects.selectExpr("line_id", "batch_id", "reason", n_chars).distinct()
@@ -54,6 +56,12 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_rejects(read_table(spark, data_dir, "export_lines"))
 
 
+def export_to_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Pack the CSV export into a stored feed of envelopes of 1,000 reports, to replay it."""
+    lines = read_table(spark, data_dir, "export_lines")
+    return replay_export(lines, ["line_id"], output_folder(spark, output))
+
+
 def metrics_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score in the score sheets, by sheet, run, model and metric."""
     return score_series(read_table(spark, data_dir, "score_sheets"))

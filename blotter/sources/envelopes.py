@@ -23,9 +23,12 @@ _MARK = "~"
 _SEAL = "end"
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Keep one copy of a line that was delivered again, which repeats its whole row."""
-    return lines.distinct()
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Keep one copy of each record of a line that was delivered again.
+
+    Copies are dropped after decoding, so only the columns that a job has kept are shuffled.
+    """
+    return records.dropDuplicates(list(RECORD_KEY))
 
 
 def with_envelope(lines: DataFrame) -> DataFrame:
@@ -52,8 +55,27 @@ def decode_records(lines: DataFrame) -> DataFrame:
 
     Fields bind by exact name. One that is absent or of the wrong type is null.
     """
-    typed = {column: _typed_field(name) for name, column in FIELDS.items()}
-    return _record_fields(lines).withColumns(typed).drop("fields")
+    return _with_types(_record_fields(lines))
+
+
+def decode_lines(lines: DataFrame) -> DataFrame:
+    """``decode_records`` for records and rejects at once, with ``record_no`` from 0 in each line.
+
+    A line without records has one row, with a null ``record_key``. If it is broken, ``rejected``
+    holds its other columns and its text.
+    """
+    others = [name for name in lines.columns if name not in LINE_KEY]
+    rejected = F.when(F.isnull("envelope"), F.struct(*others)).alias("rejected")
+    parsed = with_envelope(lines).select(*LINE_KEY, rejected, "envelope")
+    return _with_types(
+        parsed.select(*LINE_KEY, "rejected", F.posexplode_outer("envelope")).select(
+            *LINE_KEY,
+            _text(F.col("key")).alias("record_key"),
+            F.coalesce("pos", F.lit(0)).alias("record_no"),
+            "rejected",
+            _last_value_wins(F.col("value")).alias("fields"),
+        )
+    )
 
 
 def decode_records_by_position(lines: DataFrame) -> DataFrame:
@@ -71,7 +93,12 @@ def decode_records_by_position(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold no envelope, each with its text and the first ``reason`` that applies."""
+    """The lines that hold no envelope, each with its text and its ``reason``."""
+    return with_reason(with_envelope(lines).where(F.col("envelope").isNull()).drop("envelope"))
+
+
+def with_reason(broken: DataFrame) -> DataFrame:
+    """Add to lines without an envelope the first ``reason`` that applies."""
     well_formed = _once(
         _parse_sealed("string", f'"{_SEAL}"'),
         lambda parsed: (F.size(parsed) == 2) & (F.get(parsed, 1) == _SEAL),
@@ -83,24 +110,28 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .when(~payload.rlike(r"\A[ \t\r\n]*+\{"), "not_object")
         .otherwise("bad_record")
     )
-    broken = with_envelope(lines).where(F.col("envelope").isNull())
-    return broken.drop("envelope").withColumn("reason", reason)
+    return broken.withColumn("reason", reason)
 
 
 def field_quality(lines: DataFrame, by: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Per group and field, how many values are missing and how many the schema turns to null."""
+    states = [
+        F.when(F.isnull(_field(name)), "missing").when(F.isnull(_typed_field(name)), "invalid")
+        for name in FIELDS
+    ]
+    records = _record_fields(lines).withColumns(dict(zip(FIELDS, states, strict=True)))
+    records = distinct_records(records.drop("fields"))
     figures = []
     for name in FIELDS:
-        present = F.count(_field(name))
         figures.append(
             F.struct(
                 F.lit(name).alias("field_name"),
                 F.count("*").alias("n_records"),
-                (F.count("*") - present).alias("n_missing"),
-                (present - F.count(_typed_field(name))).alias("n_invalid"),
+                F.count_if(F.col(name) == "missing").alias("n_missing"),
+                F.count_if(F.col(name) == "invalid").alias("n_invalid"),
             )
         )
-    groups = _record_fields(lines).groupBy(*by).agg(F.array(*figures).alias("figures"))
+    groups = records.groupBy(*by).agg(F.array(*figures).alias("figures"))
     return groups.select(*by, F.inline("figures"))
 
 
@@ -115,6 +146,11 @@ def _record_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_types(records: DataFrame) -> DataFrame:
+    typed = {column: _typed_field(name) for name, column in FIELDS.items()}
+    return records.withColumns(typed).drop("fields")
+
+
 def _parse_sealed(element_type: str, seal: str) -> Column:
     marked = F.regexp_replace("payload", _JSON_STRING, f'"{_MARK}$1')
     sealed = F.concat(F.lit("["), marked, F.lit(f",{seal}]"))
@@ -128,15 +164,22 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _last_value_wins(members: Column) -> Column:
     """A parsed JSON object in which a repeated key keeps its first place and its last value."""
-    keys = F.map_keys(members)
-    distinct = F.array_distinct(keys)
+    keys, values = F.map_keys(members), F.map_values(members)
+
+    def merge(entries: Column) -> Column:
+        def ends_of_runs(step: int) -> Column:
+            def is_end(entry: Column, at: Column) -> Column:
+                return ~F.get(entries, at + step)["key"].eqNullSafe(entry["key"])
+
+            return F.filter(entries, is_end)["at"]
 
-    def last_value(key: Column) -> Column:
-        from_end = F.array_position(F.reverse(keys), key).cast("int")
-        return F.element_at(F.map_values(members), -from_end)
+        places = F.zip_with(ends_of_runs(-1), ends_of_runs(1), lambda a, b: F.array(a, b))
+        kept = F.transform(F.sort_array(places), lambda at: F.struct(keys[at[0]], values[at[1]]))
+        return F.map_from_entries(kept)
 
-    merged = F.map_from_arrays(distinct, F.transform(distinct, last_value))
-    return F.when(F.size(distinct) == F.size(keys), members).otherwise(merged)
+    numbered = F.transform(keys, lambda key, at: F.struct(key.alias("key"), at.alias("at")))
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeats, _once(F.sort_array(numbered), merge)).otherwise(members)
 
 
 def _field(name: str) -> Column:

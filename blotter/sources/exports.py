@@ -30,11 +30,19 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def export_records(lines: DataFrame) -> DataFrame:
     """One typed row per well-formed line. Text loses its quoting and is otherwise unchanged."""
+    return conform(export_fields(record_lines(lines)))
+
+
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The well-formed lines that are not a header."""
+    return lines.where(_has_content() & _is_record())
+
+
+def export_fields(lines: DataFrame) -> DataFrame:
+    """The nine fields of ``record_lines`` as text, in place of the line. An empty one is null."""
     kept = [name for name in lines.columns if name != "raw_line"]
-    parsed = lines.where(_has_content() & _is_record()).select(
-        *kept, F.from_csv("raw_line", _TEXT_SCHEMA, _DIALECT).alias("record")
-    )
-    return conform(parsed.select(*kept, "record.*"))
+    parsed = lines.select(*kept, F.from_csv("raw_line", _TEXT_SCHEMA, _DIALECT).alias("record"))
+    return parsed.select(*kept, "record.*")
 
 
 def export_rejects(lines: DataFrame) -> DataFrame:

@@ -42,8 +42,8 @@ def stream_table(
 ) -> DataFrame:
     """The table that ``read_table`` reads, as a stream of the files that arrive in it.
 
-    A trigger takes all new files, which keeps batches whole. For a job that doesn't need that,
-    ``trigger_bytes`` cuts a backlog into parts, so that a failure repeats only one of them.
+    A trigger takes all new files, unless ``trigger_bytes`` cuts a backlog into parts, so that a
+    failure repeats only one of them.
     """
     path = f"{data_dir}/{name}.parquet"
     if is_file(spark, path):

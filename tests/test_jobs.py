@@ -1,23 +1,26 @@
 """The batch jobs and the command line, from real files to output folders."""
 
+import csv
+import json
+
 import pytest
 
 from blotter import cli
 from blotter.jobs.batch_sizes import compare_batch_sizes
 from blotter.jobs.profile import CHARTS
 from blotter.jobs.study import study_reports
-from blotter.learning.batch_bayes import accuracy_by_batch_size
+from blotter.learning.batches import accuracy_by_batch_size
 from blotter.learning.classifiers import Forest
 from blotter.learning.corpus import label_code
 from blotter.learning.models import load_model, predict
 from blotter.learning.tuning import Grid
 from blotter.operators.evaluation import confusion, model_scores
-from blotter.plans import classification, ingestion, profiling
+from blotter.plans import classification, ingestion, ingestion_sql, profiling, streams
 from blotter.plans.catalog import named_queries
-from blotter.schema import INCIDENT_KEY, MODEL_NAMES
+from blotter.schema import FIELDS, INCIDENT_KEY, MODEL_NAMES
 from blotter.sources.score_sheets import read_score_sheets, score_series
 from blotter.sources.tables import read_incidents
-from tests.support import assert_same_rows, dicts, rows_of, tuples
+from tests.support import assert_same_rows, dicts, rows_of, run_sql, tuples
 
 
 @pytest.fixture
@@ -111,6 +114,58 @@ def test_batch_size_runs_cover_all_reports_and_make_a_score_sheet(spark, tiny_di
     assert tuples(sheet) == tuples(listed)
 
 
+def test_larger_batches_teach_more_and_need_no_more_jobs(spark, small_dir, output):
+    def with_job_count(name, action):
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            return action(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    incidents = read_incidents(spark, small_dir)
+    runs, many = with_job_count(
+        "many", lambda: classification.batch_size_experiment(spark, small_dir)
+    )
+    _, one = with_job_count(
+        "one", lambda: compare_batch_sizes(incidents, INCIDENT_KEY, output, [25_000])
+    )
+    assert many == one
+    compared = ["batch_size", "n_batches", "n_test", "accuracy"]
+    bayes = tuples(classification.nb_batch_size_study(spark, small_dir).select(compared))
+    assert set(bayes) < set(tuples(runs.where("model_name = 'nb'").select(compared)))
+    curve = tuples(runs.where("model_name = 'lr'").select("batch_size", "accuracy"))
+    assert curve[0][0] == 1_000 and curve[0][1] + 0.02 < curve[-1][1]
+
+
+def test_an_export_becomes_a_feed_that_the_streams_can_replay(
+    spark, small_dir, awkward_dir, output
+):
+    for data_dir in (awkward_dir, small_dir):
+        envelopes = sorted(ingestion.export_to_feed(spark, data_dir, output).collect())
+        typed = sorted(run_sql(ingestion_sql.CSV_INGEST, data_dir), key=lambda row: row["line_id"])
+        raw = {line["line_id"]: line["raw_line"] for line in rows_of(data_dir, "export_lines")}
+        runs = [typed[at : at + 1_000] for at in range(0, len(typed), 1_000)]
+        for number, (found, own) in enumerate(zip(envelopes, runs, strict=True), 1):
+            assert found[:4] == (number, len(own), own[0]["line_id"], own[-1]["line_id"])
+            records = json.loads(found.payload)
+            assert list(records) == [str(n) for n in range(len(own))]
+            for record, row in zip(records.values(), own, strict=True):
+                texts = [text or None for text in next(csv.reader([raw[row["line_id"]]]))[:7]]
+                assert list(record.items()) == list(
+                    zip(FIELDS, [*texts, row["x"], row["y"]], strict=True)
+                )
+    assert streams.stream_ingest(spark, output).count() == len(typed)
+    assert spark.read.parquet(f"{output}/rejects").count() == ingestion.csv_rejects(spark, small_dir).count()
+
+
+def test_replay_command(spark, run, tiny_dir, export_folder, output):
+    run("replay", export_folder, output, "--records", 50)
+    replayed = ingestion.decode_envelopes(spark, output).select(*FIELDS.values())
+    assert tuples(replayed) == tuples(
+        ingestion.csv_ingest(spark, tiny_dir).select(replayed.columns)
+    )
+
+
 def test_the_batch_size_experiment_copes_without_reports(spark, empty_dir):
     assert classification.batch_size_experiment(spark, empty_dir).isEmpty()
 

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from blotter.plans import clustering, evaluation, features, ingestion, profiling
+from blotter.sources.tables import read_table
+from blotter.streaming.triggers import first_copies
 
 ROW_BY_ROW = [
     profiling.time_parts,
@@ -60,10 +62,28 @@ def test_a_time_is_parsed_once(plan_of):
     assert plan_of(profiling.time_of_day_top).count("RLIKE") == 1
 
 
-def test_top_predictions_are_filtered_at_the_scan_and_cut_before_grouping(plan_of):
+def test_top_predictions_are_filtered_at_the_scan_and_cut_before_the_only_shuffle(plan_of):
     plan = plan_of(evaluation.top_predictions)
     assert "EqualTo(predicted_code,0)" in plan
-    assert re.search(r"row_number\(.*\), 10, Partial", plan)
+    (shuffle,) = re.finditer(r"^\(\d+\) Exchange", plan, re.MULTILINE)
+    assert re.search(r"dense_rank\(.*\), 10, Partial", plan).start() < shuffle.start()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [ingestion.decode_envelopes, ingestion.decode_envelopes_by_position, ingestion.feed_field_quality],
+)
+def test_no_payload_is_shuffled(plan_of, query):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan_of(query), re.MULTILINE)
+    assert shuffled and not any("payload" in columns for columns in shuffled)
+
+
+def test_only_keys_go_to_python_when_copies_are_dropped(plan_of):
+    plan = plan_of(
+        lambda *folder: first_copies(read_table(*folder, "feed_lines"), ["line_id"], None)
+    )
+    (arguments,) = re.findall(r"^\(\d+\) \w*(?:Python|Arrow)\w*\n.*\n(.*)", plan, re.MULTILINE)
+    assert "line_id" in arguments and "payload" not in arguments
 
 
 def test_a_count_reads_only_its_column(plan_of):
