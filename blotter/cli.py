@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.jobs.areas import tag_areas
-from blotter.jobs.batch_sizes import compare_batch_sizes
+from blotter.jobs.batch_sizes import BATCH_SIZES, compare_batch_sizes
 from blotter.jobs.comparison import compare_scores
 from blotter.jobs.ingest import ingest_export
 from blotter.jobs.profile import profile_export
+from blotter.jobs.replay import ENVELOPE_RECORDS, replay_export
 from blotter.jobs.study import study_reports
 from blotter.jobs.training import label_reports, train_classifiers
 from blotter.learning.classifiers import STANDARD_CLASSIFIERS
@@ -26,7 +27,18 @@ from blotter.sources.exports import read_export_lines
 from blotter.sources.score_sheets import read_score_sheets
 from blotter.sources.tables import TRIGGER_BYTES, read_table, stream_table
 from blotter.storage import write_table
-from blotter.streaming import analysis, areas, classification, feed, profiles, score_log
+from blotter.streaming import (
+    analysis,
+    areas,
+    classification,
+    comparison,
+    feed,
+    prediction_log,
+    previews,
+    profiles,
+    score_log,
+)
+from blotter.streaming.batches import follow_feed
 
 # The streaming jobs that need nothing but the feed, by whether they remember line ids.
 PER_BATCH_JOBS = {
@@ -36,6 +48,9 @@ PER_BATCH_JOBS = {
     "features": profiles.score_features,
     "retrain": partial(classification.retrain, classifiers=STANDARD_CLASSIFIERS),
     "clusters": areas.cluster_batches,
+    "previews": previews.preview_batches,
+    "compare": comparison.compare_feed,
+    "predictions": prediction_log.log_predictions,
 }
 REMEMBERING_JOBS = {"ingest": feed.ingest_feed, "profile": profiles.keep_profile}
 STREAMING_JOBS = (*PER_BATCH_JOBS, *REMEMBERING_JOBS, "centres", "suggest", "score-log")
@@ -88,6 +103,12 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return profile_export(read_export_lines(spark, args.csv_path), args.output)
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Pack CSV exports into a stored feed, which the streaming jobs can follow."""
+    lines = read_export_lines(spark, args.csv_path)
+    return replay_export(lines, ["file_name", "line_id"], args.output, args.records)
+
+
 def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Line up the three models across the runs in score sheets."""
     return compare_scores(read_score_sheets(spark, args.csv_path), args.output)
@@ -111,7 +132,7 @@ def _label(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tag every report in a Parquet table with its area."""
-    fit = MiniBatchFit(args.k, args.batch_size, args.seed)
+    fit = MiniBatchFit(args.k, args.batch_size, args.seed, args.steps)
     return tag_areas(spark.read.parquet(args.table), args.key, args.output, fit)
 
 
@@ -143,9 +164,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
             job = partial(REMEMBERING_JOBS[name], remember=args.remember)
         case name:
             job = PER_BATCH_JOBS[name]
-    needs_whole_batches = args.job in (*PER_BATCH_JOBS, "centres")
-    trigger_bytes = None if needs_whole_batches else TRIGGER_BYTES
-    stream = stream_table(spark, args.data_dir, table, trigger_bytes)
+    if args.job in (*PER_BATCH_JOBS, "centres"):
+        stream = follow_feed(spark, args.data_dir, args.trigger_bytes)
+    else:
+        stream = stream_table(spark, args.data_dir, table, args.trigger_bytes)
     return job(stream, output=args.output, interval=args.interval)
 
 
@@ -171,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "csv_path", "output")
     command("profile", _profile, "csv_path", "output")
     command("compare", _compare, "csv_path", "output")
+    replay = command("replay", _replay, "csv_path", "output")
+    replay.add_argument("--records", type=int, default=ENVELOPE_RECORDS, help="reports per batch")
     command("train", _train, "table", "output")
     command("study", _study, "table", "output")
     label = command("label", _label, "table", "trained", "output")
@@ -179,15 +203,17 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--k", type=int, default=MiniBatchFit.k)
     cluster.add_argument("--batch-size", type=int, default=MiniBatchFit.batch_size)
     cluster.add_argument("--seed", type=int, default=MiniBatchFit.seed)
+    cluster.add_argument("--steps", type=int, default=MiniBatchFit.steps, help="steps per lane")
 
     batch_sizes = command("batch-sizes", _batch_sizes, "table", "output")
-    batch_sizes.add_argument("--sizes", nargs="+", type=int, default=(), help="reports per batch")
+    batch_sizes.add_argument("--sizes", nargs="+", type=int, default=BATCH_SIZES, help="in reports")
 
     receive = command("receive", _receive, "source", "output")
     receive.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
 
     stream = command("stream", _stream, "job", "data_dir", "output")
     stream.add_argument("--remember", help='how long to recognise a repeated row, as "7 days"')
+    stream.add_argument("--trigger-bytes", type=int, default=TRIGGER_BYTES, help="of a backlog")
     stream.add_argument("--trained", help="for suggest: the output folder of the training job")
 
     for own in (receive, stream):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import tokens
 from blotter.functions.vectors import vector_rows
-from blotter.operators.ranking import top_ranked
+from blotter.operators.ranking import top_ranked, with_rank
 from blotter.storage import materialize
 
 VOCABULARY_SIZE = 10_000
@@ -37,20 +37,17 @@ def learn_vocabulary(
 
     Ties go in code-point order. ``CountVectorizer`` breaks them by partitioning instead.
     """
-    # Each text lists all its tokens and then its distinct ones, which gives both counts at once.
-    listed = texts.select(
-        "weight",
-        F.size("tokens").alias("length"),
-        F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("position", "term"),
-    )
-    counts = listed.groupBy("term").agg(
-        F.expr("sum(weight) FILTER (WHERE position < length)").alias("n_occurrences"),
-        F.expr("sum(weight) FILTER (WHERE position >= length)").alias("n_texts"),
-    )
-    common = counts.where(F.col("n_texts") >= min_texts)
+    common = _common_terms(texts, min_texts)
     return top_ranked(common, [F.desc("n_occurrences"), "term"], size, "term_index", start=0)
 
 
+def learn_vocabularies(texts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``learn_vocabulary`` for each of any number of groups."""
+    common, order = _common_terms(texts, MIN_TEXTS, by), [F.desc("n_occurrences"), "term"]
+    ranked = with_rank(common, order, "term_index", by, start=0)
+    return ranked.where(F.col("term_index") < VOCABULARY_SIZE)
+
+
 def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
     """The terms of a learned vocabulary in the order of their indexes."""
     return [term for _, term in sorted(vocabulary.select("term_index", "term").collect())]
@@ -115,6 +112,21 @@ def bucket_weights(
     )
 
 
+def _common_terms(texts: DataFrame, min_texts: int, by: Sequence[str] = ()) -> DataFrame:
+    # Each text lists all its tokens and then its distinct ones, which gives both counts at once.
+    listed = texts.select(
+        *by,
+        "weight",
+        F.size("tokens").alias("length"),
+        F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("position", "term"),
+    )
+    counts = listed.groupBy(*by, "term").agg(
+        F.expr("sum(weight) FILTER (WHERE position < length)").alias("n_occurrences"),
+        F.expr("sum(weight) FILTER (WHERE position >= length)").alias("n_texts"),
+    )
+    return counts.where(F.col("n_texts") >= min_texts)
+
+
 def _hashed(texts: DataFrame, kept: Sequence[str], n_buckets: int) -> DataFrame:
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_buckets)
     return _listed(hasher.transform(texts), kept, "bucket_no")

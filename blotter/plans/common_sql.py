@@ -39,7 +39,7 @@ judged_lines AS MATERIALIZED (
     FROM (SELECT DISTINCT * FROM feed_lines)
 ),
 raw_records AS (
-    SELECT line_id, batch_id, sent_at,
+    SELECT line_id, batch_id, sent_at, unnest(range(len(json_keys(payload)))) AS record_no,
            unnest(json_keys(payload)) AS record_key, unnest(json_extract(payload, '$.*')) AS body
     FROM judged_lines WHERE reason IS NULL
 ),

@@ -5,6 +5,8 @@ from blotter.plans.common_sql import (
     FEED,
     LOGGED_SCORES,
     NAIVE_BAYES,
+    TOKENS,
+    WORDS,
     nearest_centre,
     split_bucket,
 )
@@ -21,6 +23,37 @@ FROM (SELECT batch_id, unnest(['category', 'descript']) AS field_name,
 GROUP BY batch_id, field_name, item
 """
 
+STREAM_BATCH_PREVIEWS = f"""
+WITH {FEED},
+word_counts AS (
+    SELECT *, count(*) AS n
+    FROM (SELECT batch_id, line_id, record_key, unnest({TOKENS}) AS term FROM records) GROUP BY ALL
+),
+terms AS (
+    SELECT batch_id, term,
+           row_number() OVER (PARTITION BY batch_id ORDER BY sum(n) DESC, term) - 1 AS number
+    FROM word_counts GROUP BY batch_id, term HAVING count(*) >= 5 QUALIFY number < 10000
+),
+vectors AS (
+    SELECT line_id, record_key, string_agg(number || ':' || n, ' ' ORDER BY number) AS features
+    FROM word_counts JOIN terms USING (batch_id, term) GROUP BY ALL
+),
+codes AS (
+    SELECT batch_id, category,
+           row_number() OVER (PARTITION BY batch_id ORDER BY count(*) DESC, category) - 1 AS code
+    FROM records WHERE category IS NOT NULL GROUP BY batch_id, category
+),
+shown AS (
+    SELECT records.*, row_number() OVER (PARTITION BY batch_id ORDER BY line_id, record_no) AS place
+    FROM records JOIN raw_records USING (batch_id, line_id, record_key) QUALIFY place <= 5
+)
+SELECT batch_id, place::int AS row_no, line_id, record_key, category, descript,
+       coalesce(array_to_string({WORDS}, ' '), '') AS words,
+       coalesce(array_to_string({TOKENS}, ' '), '') AS filtered,
+       coalesce(features, '') AS features, code::int AS label_code
+FROM shown LEFT JOIN vectors USING (line_id, record_key) LEFT JOIN codes USING (batch_id, category)
+"""
+
 STREAM_FEATURE_SCORES = f"""
 WITH {FEED},
 reports AS (SELECT batch_id AS grp, * FROM records),

@@ -12,7 +12,7 @@ from blotter.learning.classifiers import Forest, Logistic
 from blotter.learning.corpus import build_corpus
 from blotter.learning.models import load_model, predict
 from blotter.learning.tuning import SWEEPS, Grid
-from blotter.plans import ingestion, ingestion_sql, streams, streams_sql
+from blotter.plans import evaluation, ingestion, ingestion_sql, streams, streams_sql
 from blotter.schema import MODEL_NAMES
 from blotter.sources.envelopes import RECORD_KEY
 from blotter.sources.tables import stream_table
@@ -28,6 +28,7 @@ ANY_CUT = [
 ]
 WHOLE_BATCHES = [
     "stream_batch_counts",
+    "stream_batch_previews",
     "stream_feature_scores",
     "stream_nb_retrain",
     "stream_minibatch_kmeans",
@@ -82,6 +83,32 @@ def test_a_large_backlog_is_taken_in_parts(spark, awkward_dir, output, monkeypat
     assert Path(output, "checkpoint", "commits", "1").exists()
 
 
+@pytest.mark.parametrize("name", ["stream_batch_counts", "stream_minibatch_kmeans"])
+def test_triggers_that_cut_through_batches_give_the_rows_of_one(
+    spark, awkward_dir, arriving, output, monkeypatch, name
+):
+    rows = sorted(rows_of(awkward_dir, "feed_lines"), key=lambda row: row["batch_id"])
+    size = len(rows) // 4 + 1
+    for part in (1, 0, 2, 3):
+        add_file(arriving, "feed_lines", rows[part * size : (part + 1) * size])
+    monkeypatch.setattr(streams, "TRIGGER_BYTES", 1)
+    getattr(streams, name)(spark, arriving, output)
+    forget_last_commit(output)
+    found = dicts(getattr(streams, name)(spark, arriving, output))
+    assert_same_rows(found, run_sql(getattr(streams_sql, name.upper()), awkward_dir))
+    assert Path(output, "checkpoint", "commits", "3").exists()
+
+
+def test_a_resumed_job_keeps_its_model_although_the_history_has_grown(spark, tmp_path, output):
+    for number, category in enumerate(["OLD", "NEW"]):
+        ids = range(10 * number, 10 + 100 * number)
+        history = [{"incident_id": n, "category": category, "descript": "car"} for n in ids]
+        add_file(tmp_path, "incidents", history)
+        add_file(tmp_path, "feed_lines", [line(number, number, [{"descript": "car"}])])
+        found = streams.stream_score_saved_model(spark, str(tmp_path), output, remember="1 hour")
+    assert tuples(found.select("predicted")) == [("OLD",), ("OLD",)]
+
+
 def test_a_job_resumes_after_a_step_has_failed(spark, awkward_dir, output):
     def lose_the_cluster(batches):
         profiles.store_counts(batches)
@@ -250,14 +277,81 @@ def test_the_study_covers_every_sweep_and_search(spark, arriving, output):
 
     settings = analysis.read_findings(spark, output).drop("metric", "value").distinct()
     expected = {name: len(grid.classifiers) for name, grid in SWEEPS.items()}
-    expected |= {"lr_tfidf": 1, "lr_search": 2, "rf_search": 2, "kmeans": 13}
+    expected |= {"corpus": 1, "lr_tfidf": 1, "lr_search": 2, "rf_search": 2, "kmeans": 13}
     assert tuples(settings.groupBy("batch_id", "study").count()) == [
         *sorted((1, name, n) for name, n in expected.items()),
+        (2, "corpus", 1),
         (2, "kmeans", 13),
     ]
     assert spark.read.parquet(f"{output}/curves").count() == 9
 
 
-@pytest.mark.parametrize("name", ["stream_incident_analysis", "stream_full_study"])
+def test_the_full_study_names_its_winners_and_the_batches_it_skips(spark, arriving, output):
+    chance = random.Random(6)
+    usable = line(1, 1, [made_up_report(chance) for _ in range(60)])
+    add_file(arriving, "feed_lines", [usable, line(2, 2, [{"category": "THEFT"}])])
+    findings = streams.stream_full_study(spark, arriving, output)
+    assert tuples(
+        findings.where("metric = 'n_terms'").select("batch_id", "setting")
+    ) == [(1, "usable"), (2, "skipped")]
+    winners = tuples(findings.where("metric = 'is_best' AND value = 1").select("study", "setting"))
+    assert [study for study, _ in winners] == ["lr_search", "rf_search"]
+    assert tuples(findings.where("metric = 'test_f1'").select("study", "setting")) == winners
+    top = spark.read.parquet(f"{output}/tfidf_top_predictions").orderBy("rank_no").collect()
+    assert top and [row.confidence for row in top] == sorted(
+        (r.confidence for r in top), reverse=True
+    )
+
+
+def test_the_comparison_reads_the_streams_own_scores(spark, awkward_dir, arriving, output):
+    rows = rows_of(awkward_dir, "feed_lines")
+    for early in (True, False):
+        add_file(arriving, "feed_lines", [row for row in rows if (row["batch_id"] < 4) == early])
+        found = tuples(streams.stream_score_comparison(spark, arriving, output))
+    scores = {row[:2]: row for row in classification.read_scores(spark, output).collect()}
+    bayes = run_sql(streams_sql.STREAM_NB_RETRAIN, awkward_dir)
+    runs = sorted(row["batch_id"] for row in bayes if row["accuracy"] is not None)
+    metrics = {"accuracy": "accuracy", "precision": "pair_precision", "recall": "pair_recall"}
+    assert len(runs) > 1
+    assert found == [
+        (run_no, batch_id, metric, *(scores[batch_id, name][column] for name in MODEL_NAMES))
+        for run_no, batch_id in enumerate(runs, 1)
+        for metric, column in metrics.items()
+    ]
+
+
+def test_the_evaluation_queries_can_judge_the_logged_predictions(
+    spark, awkward_dir, arriving, output
+):
+    rows = rows_of(awkward_dir, "feed_lines")
+    for early in (True, False):
+        add_file(arriving, "feed_lines", [row for row in rows if (row["batch_id"] < 4) == early])
+        streams.stream_prediction_log(spark, arriving, output)
+    forget_last_commit(output)
+    log = streams.stream_prediction_log(spark, arriving, output).collect()
+    bayes = [row for row in run_sql(streams_sql.STREAM_NB_RETRAIN, awkward_dir) if row["accuracy"]]
+    assert len(
+        {row.prediction_id for row in log}
+    ) == len(log) == 4 * sum(r["n_test"] for r in bayes)
+    codes = tuples(
+        spark.read.parquet(f"{output}/label_codes").select("batch_id", "category", "label_code")
+    )
+    for row in log:
+        assert (row.batch_id, row.category, row.label_code) in codes
+        assert sum(row.probability) == pytest.approx(1)
+        assert row.probability[row.predicted_code] == pytest.approx(max(row.probability))
+    judged = evaluation.multiclass_metrics(spark, output).where("model_name = 'nb'")
+    expected = sorted((row["batch_id"], pytest.approx(row["accuracy"])) for row in bayes)
+    assert tuples(judged.select("batch_id", "accuracy")) == expected
+    top = evaluation.top_predictions(spark, output)
+    assert tuples(
+        spark.read.parquet(f"{output}/top_predictions").select(top.columns)
+    ) == tuples(top)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_incident_analysis", "stream_full_study", "stream_score_comparison", "stream_prediction_log"],
+)
 def test_an_empty_feed_gives_no_rows(spark, empty_dir, name):
     assert getattr(streams, name)(spark, empty_dir).isEmpty()
