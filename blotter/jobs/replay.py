@@ -45,7 +45,9 @@ def pack_envelopes(lines: DataFrame, order: Sequence[str], n_records: int) -> Da
     """
     numbered = with_rank(record_lines(lines), order, "position", start=0)
     placed = numbered.selectExpr(
-        "line_id", "raw_line", f"position DIV {n_records} + 1 AS batch_id", f"position % {n_records} AS key"
+        "* EXCEPT (position)",
+        f"position DIV {n_records} + 1 AS batch_id",
+        f"position % {n_records} AS key",
     )
     fields = [
         (decimal_number(F.col(column)) if column in COORDINATES else F.col(column)).alias(name)

@@ -58,8 +58,8 @@ def logged_dir(tmp_path):
     """Six predictions of one model, one of them logged twice, and one of another."""
     codes = [("lr", 0, 0), ("lr", 0, 1), ("lr", 1, 1), ("lr", 1, 0), ("lr", 1, 0), ("lr", 2, 2)]
     rows = [
-        {"prediction_id": n, "batch_id": 7, "model_name": name, "label_code": a, "predicted_code": b}
-        for n, (name, a, b) in enumerate([*codes, ("nb", 0, 0)])
+        {"prediction_id": n, "batch_id": 7, "model_name": by, "label_code": a, "predicted_code": b}
+        for n, (by, a, b) in enumerate([*codes, ("nb", 0, 0)])
     ]
     add_file(tmp_path, "past_predictions", [*rows, rows[1]])
     return str(tmp_path)

@@ -71,7 +71,8 @@ def test_every_node_holds_the_best_split_of_its_candidates(corpus, monkeypatch,
                 for term in hands[seat % len(hands)]:
                     for above in range(int(counts[:, term].max())):
                         right = (drawn * (counts[:, term] > above)) @ one_hot
-                        impurity[term, above] = weighted_gini(right) + weighted_gini(tallies - right)
+                        both = weighted_gini(right) + weighted_gini(tallies - right)
+                        impurity[term, above] = both
                 split = LEAF if chosen == LEAF else (chosen // MAX_BINS, threshold(model, chosen))
                 assert impurity[split] == pytest.approx(min(impurity.values()))
                 if chosen != LEAF:

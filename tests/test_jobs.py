@@ -155,7 +155,8 @@ def test_an_export_becomes_a_feed_that_the_streams_can_replay(
                     zip(FIELDS, [*texts, row["x"], row["y"]], strict=True)
                 )
     assert streams.stream_ingest(spark, output).count() == len(typed)
-    assert spark.read.parquet(f"{output}/rejects").count() == ingestion.csv_rejects(spark, small_dir).count()
+    rejects = spark.read.parquet(f"{output}/rejects")
+    assert tuples(rejects) == tuples(ingestion.csv_rejects(spark, small_dir))
 
 
 def test_replay_command(spark, run, tiny_dir, export_folder, output):

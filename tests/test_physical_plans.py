@@ -71,7 +71,11 @@ def test_top_predictions_are_filtered_at_the_scan_and_cut_before_the_only_shuffl
 
 @pytest.mark.parametrize(
     "query",
-    [ingestion.decode_envelopes, ingestion.decode_envelopes_by_position, ingestion.feed_field_quality],
+    [
+        ingestion.decode_envelopes,
+        ingestion.decode_envelopes_by_position,
+        ingestion.feed_field_quality,
+    ],
 )
 def test_no_payload_is_shuffled(plan_of, query):
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan_of(query), re.MULTILINE)

@@ -351,7 +351,12 @@ def test_the_evaluation_queries_can_judge_the_logged_predictions(
 
 @pytest.mark.parametrize(
     "name",
-    ["stream_incident_analysis", "stream_full_study", "stream_score_comparison", "stream_prediction_log"],
+    [
+        "stream_incident_analysis",
+        "stream_full_study",
+        "stream_score_comparison",
+        "stream_prediction_log",
+    ],
 )
 def test_an_empty_feed_gives_no_rows(spark, empty_dir, name):
     assert getattr(streams, name)(spark, empty_dir).isEmpty()
