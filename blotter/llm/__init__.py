@@ -1,6 +1,6 @@
 """Operators that prepare a corpus of documents for training a language model.
 
-They take a table with ``doc_id`` and ``text`` and, unless one says otherwise, treat odd input alike:
+They take a table with ``doc_id`` and ``text`` and, unless they say otherwise, treat it alike:
 
 - Every input row gives one output row, so an empty table gives an empty result, and a repeated row
   is returned as often as it came. Rows that share an id but not a text are judged each by its own.

@@ -71,7 +71,7 @@ class WindowSearch(ABC):
 
 
 class Segments(NamedTuple):
-    """Segments as spans of flat symbols, each with its text's row and how often its anchor occurs."""
+    """Spans of flat symbols, each with its text's row and how often its anchor occurs."""
 
     rows: np.ndarray
     starts: np.ndarray
@@ -113,7 +113,7 @@ def cut_segments(symbols: Ragged, window: int, gram: int) -> Segments:
 
 
 def _search(pieces: DataFrame, search: WindowSearch, grams: Sequence[int]) -> DataFrame:
-    """For pieces with a ``key``, ``doc_id`` and ``text``: ``key``, ``start`` and ``end`` of repeats."""
+    """The ``key``, ``start`` and ``end`` of the repeats in pieces with a key, an id and a text."""
     segments = _shared_segments(pieces, search, grams[0])
     first = F.struct("doc_id", "key", "first_byte", "n_bytes", F.expr("end - start AS length"))
     variants = segments.groupBy("anchor", "digest").agg(
@@ -142,8 +142,8 @@ def _search(pieces: DataFrame, search: WindowSearch, grams: Sequence[int]) -> Da
     )
     for spans in found:
         verdicts = verdicts.unionByName(spans, allowMissingColumns=True)
-    placed = segments.selectExpr("digest", "key", "doc_id", "start AS base").join(verdicts, "digest")
-    placed = placed.where("spared IS NULL OR doc_id > spared")
+    placed = segments.selectExpr("digest", "key", "doc_id", "start AS base")
+    placed = placed.join(verdicts, "digest").where("spared IS NULL OR doc_id > spared")
     return placed.selectExpr("key", "base + start AS start", "base + end AS end")
 
 

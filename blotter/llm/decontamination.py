@@ -76,7 +76,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule(
 
     if n_parts == 1:
         return with_fields(docs, result(scan(0)))
-    scanned = (docs.select(row_key().alias("key"), scan(n).alias("hits")) for n in range(1, n_parts))
+    scanned = (
+        docs.select(row_key().alias("key"), scan(n).alias("hits")) for n in range(1, n_parts)
+    )
     hits = union_all(store(store(part).where("size(hits.word_spans) > 0")) for part in scanned)
     lists = [F.flatten(F.collect_set(f"hits.{name}")).alias(name) for name in _LISTS]
     others = store(hits.groupBy("key").agg(*lists))
@@ -142,7 +144,7 @@ class WindowSet(NamedTuple):
         return pa.StructArray.from_arrays(fields, ["n_words", *_LISTS])
 
     def _occurrences(self, tokens: Tokens, length: int) -> np.ndarray:
-        """The start, the end and the entry of each verified occurrence of a window of one length."""
+        """The start, end and entry of each verified occurrence of a window of one length."""
         hashes, bounds = tokens.hashes(length), tokens.words.bounds
         starts = np.flatnonzero(self.occupied[hashes & (len(self.occupied) - 1)])
         starts = starts[starts + length <= bounds[owner_of(bounds, starts) + 1]]

@@ -33,7 +33,7 @@ _NOT_LINE_FEED = bytes(byte != ord("\n") for byte in range(256))
 
 
 class Lines(NamedTuple):
-    """The lines with words of some texts: features and bytes, with text i's from ``bounds[i]`` on."""
+    """The features and bytes of lines with words. Text i has those from ``bounds[i]`` on."""
 
     features: np.ndarray
     lengths: np.ndarray

@@ -118,9 +118,13 @@ def apportion(parties: DataFrame, votes: str, houses: Sequence[int]) -> DataFram
     rows = rows.withColumns({"seats": rounded(-margin), "most": rounded(margin)})
     free = dict(rows.groupBy("house").agg(F.max("size") - F.sum("seats")).collect())
     n_free = F.array(*[F.lit(free.get(house, 0)) for house in range(len(houses))])[F.col("house")]
-    claims = rows.where("seats < most").selectExpr("*", "explode(sequence(seats, most - 1)) AS held")
+    claims = rows.where("seats < most").selectExpr(
+        "*", "explode(sequence(seats, most - 1)) AS held"
+    )
     claims = claims.select("party", "house", (own / (2 * F.col("held") + 1)).alias("quotient"))
-    order = [F.desc("quotient"), *(F.col("party")[name].asc_nulls_last() for name in parties.columns)]
+    order = [
+        F.desc("quotient"), *(F.col("party")[name].asc_nulls_last() for name in parties.columns)
+    ]
     won = with_rank(claims, order, "rank", by=["house"]).where(F.col("rank") <= n_free)
     seats = rows.select("party", "house", "seats").union(won.select("party", "house", F.lit(1)))
     by_house = [F.sum(F.when(F.col("house") == n, F.col("seats"))) for n in range(len(houses))]
@@ -175,7 +179,9 @@ def _portions(mix: Mix, block: int) -> Column:
         return F.filter(F.transform(ends, portion), lambda found: found["n_words"] > 0)
 
     def portions(ends: Column) -> Column:
-        chosen = F.filter(F.array(*offsets), lambda at: (at > -size) & (at < F.element_at(ends, -1)))
+        chosen = F.filter(
+            F.array(*offsets), lambda at: (at > -size) & (at < F.element_at(ends, -1))
+        )
         return F.flatten(F.transform(chosen, lambda offset: cut(ends, offset)))
 
     return let(ends, portions)

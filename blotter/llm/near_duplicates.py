@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import shingles
 from blotter.llm.components import connected_components
-from blotter.llm.tables import one_per_key, row_key, store
+from blotter.llm.tables import ROW_KEY, one_per_key, row_key, store
 from blotter.llm.texts import Ragged, digests, flatten, run_starts, sliced, whole_groups
 
 # A tile holds about this many documents at most, however short they are.
@@ -70,7 +70,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(row_key().alias("key"), "text")
-    schema = "key struct<doc_id: long, tag: long>, n_shingles long, digest binary, bands array<long>"
+    schema = f"key {ROW_KEY}, n_shingles long, digest binary, bands array<long>"
     signed = store(texts.mapInArrow(partial(_sign, similarity), schema))
     linkable = signed.select("key.doc_id", "*").where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = store(
@@ -143,7 +143,7 @@ def _unsettled(
 
 
 def _cross_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each stray, a member outside its crowd's largest component, meets all others."""
+    """Tiles in which each stray, a member outside the largest component, meets its whole crowd."""
     sizes = members.groupBy("pivot", "root").agg(_load(similarity).alias("load"))
     total, main_load = F.sum("load"), F.max("load")
     crowds = sizes.groupBy("pivot").agg(

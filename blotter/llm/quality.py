@@ -52,7 +52,7 @@ def train_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """Add the ``line_scores`` of lines with words, their ``good_share`` by bytes, and the ``score``.
+    """Add the ``line_scores`` of lines with words, their ``good_share`` by bytes, and a ``score``.
 
     All lie from 0 to 1 and depend on the text alone, so ids may be null. A text without words
     scores 0. Without a model nothing is known to be bad, and every other text scores 1.
@@ -93,7 +93,7 @@ def fit_quality(sample: Sample) -> QualityModel | None:
 
 
 def _line_labels(lines: Lines, inherited: np.ndarray) -> np.ndarray:
-    """Clear the lines of bad documents that look good on their own, but never a document's worst."""
+    """Clear the lines of bad documents that look good alone, but never a document's worst."""
     balanced = lines.lengths / np.bincount(inherited, lines.lengths)[inherited]
     looks = fit_logistic(lines.features, inherited, balanced).probability(lines.features)
     document, worst = owners(lines.bounds), np.ones(len(lines.bounds))

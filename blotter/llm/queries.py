@@ -1,7 +1,7 @@
 """Each operator with its production settings, over a folder of tables.
 
-The folder holds ``documents``, and for some queries ``labels`` or ``benchmark``. A query reports one
-row for each document. It gives digests in place of texts, so that two runs are cheap to compare.
+The folder holds ``documents``, and for some queries ``labels`` or ``benchmark``. A query reports
+one row for each document, with digests in place of texts, so that two runs are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -122,6 +122,8 @@ def _locate(column: pa.Array, word_spans: pa.Array) -> pa.Array:
         words, rows = find_words(texts), spans.value_parent_indices().to_numpy()
         first, end = (words.bounds[rows] + edge.to_numpy() for edge in spans.flatten().flatten())
         resume = np.minimum(np.append(words.starts, len(texts.values))[end], texts.bounds[rows + 1])
-        fields = [np.diff(words.bounds), list_spans(texts.bounds, rows, words.starts[first], resume)]
+        fields = [
+            np.diff(words.bounds), list_spans(texts.bounds, rows, words.starts[first], resume)
+        ]
         results.append(pa.StructArray.from_arrays(fields, ["n_words", "byte_spans"]))
     return pa.concat_arrays(results)

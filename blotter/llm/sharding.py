@@ -44,7 +44,11 @@ class Histogram(NamedTuple):
 
 
 def assign_shards(
-    docs: DataFrame, n_shards: int, tolerance: float = 0.005, part_bytes: int = 1 << 30, seed: int = 0
+    docs: DataFrame,
+    n_shards: int,
+    tolerance: float = 0.005,
+    part_bytes: int = 1 << 30,
+    seed: int = 0,
 ) -> DataFrame:
     """Add each document's ``size``, its ``shard``, and its ``slot`` there, both numbered from 0.
 
@@ -72,8 +76,8 @@ def assign_shards(
     order = spare_name(placed)
     position = F.row_number().over(Window.partitionBy(part).orderBy(order, minor))
     shard = F.floor(F.col(part) / per_shard).cast("int")
-    numbered = placed.withColumn(order, major).withColumn("slot", first_slot + position - 1)
-    return numbered.withColumns({"size": size, "shard": shard}).drop(part, order)
+    numbered = placed.withColumns({order: major, "size": size, "shard": shard})
+    return numbered.withColumn("slot", first_slot + position - 1).drop(part, order)
 
 
 def write_shards(sharded: DataFrame, output: str) -> DataFrame:

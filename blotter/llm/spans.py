@@ -1,4 +1,4 @@
-"""Column expressions on spans. A span is a struct of ``start`` and ``end``, from 0, end excluded."""
+"""Column expressions on spans, which are structs of ``start`` and ``end``, from 0, end excluded."""
 
 from collections.abc import Callable
 

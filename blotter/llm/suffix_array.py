@@ -84,7 +84,7 @@ def common_prefix(text: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndar
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
-    """Whether each suffix is smaller than the next. A run of equal symbols has the type of its end."""
+    """Whether each suffix is smaller than the next. A run of one symbol has the type of its end."""
     ends = np.flatnonzero(text[1:] != text[:-1])
     return np.append(np.repeat(text[ends] < text[ends + 1], np.diff(ends, prepend=-1)), True)
 
@@ -104,7 +104,7 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarra
 def _induce(
     text: np.ndarray, smaller: np.ndarray, sizes: np.ndarray, seeds: np.ndarray
 ) -> np.ndarray:
-    """Put the seeds at their buckets' ends, then induce the larger suffixes and then the smaller."""
+    """Put the seeds at their buckets' ends, then induce the larger and the smaller suffixes."""
     ends, symbols = np.cumsum(sizes), text.astype(np.int32)
     n_larger = np.bincount(text[~smaller], minlength=len(sizes))
     shares = np.column_stack([n_larger, sizes - n_larger]).ravel()

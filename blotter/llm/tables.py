@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from blotter.sources.tables import read_as_stored
 from blotter.storage import materialize
 
+ROW_KEY = "struct<doc_id: long, tag: long>"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -53,7 +53,7 @@ _FILLER = b"\x01" * 32
 
 
 class Spelled(NamedTuple):
-    """Texts as they are compressed: their bytes, and their words, each with spaces on both sides."""
+    """Texts as they are compressed: their bytes, and their words with spaces around each."""
 
     texts: Ragged
     words: Words
@@ -109,8 +109,8 @@ def fit_toxicity(sample: Sample) -> ToxicityModel | None:
     stems = _toxic_stems(ordinary, toxic)
     windows = [window for part in ordinary for window in _windows(part)[0]]
     background = _train(windows[:: len(windows) // _MAX_TRAINING_WINDOWS + 1])
-    # Only the shortest match that ends a stem is offered, so a word that differs there gains nothing.
-    layer = _train([stem[-_MIN_MATCH:] + b"\x03" * 2 for _ in range(8) for stem in stems]) + bytes(16)
+    # Only a stem's last bytes are offered, so a word that shares less of it gains nothing.
+    layer = _train([stem[-_MIN_MATCH:] + b"\x03\x03" for stem in stems] * 8) + bytes(16)
     dictionaries = Dictionaries(background + bytes(len(layer)), background + layer)
     gains = (dictionaries.gains(sample.texts[part]) for part in slices(sample.texts))
     features = np.vstack([_features(part) for part in gains])

@@ -53,7 +53,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     Labels other than 0 and 1 are ignored, as are texts that are empty or alone exceed the bound.
     """
     draw = F.pmod(F.xxhash64("text"), F.lit(_DRAWS)).alias("draw")
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    known = known.where("label IN (0, 1)")
     sized = docs.select("doc_id", draw, F.octet_length("text").alias("size"))
     usable = sized.where(F.col("size").between(1, bound.bytes)).join(known, "doc_id")
     distinct = store(usable.groupBy("label", "draw", "size").agg(F.min("doc_id").alias("doc_id")))

@@ -134,7 +134,9 @@ def shared_marks(a: Column, b: Column) -> Column:
 
 def as_text(marks: Column) -> Column:
     """A fingerprint as ``position:hash`` entries, with hexadecimal hashes, joined by spaces."""
-    entries = F.transform(marks, lambda mark: F.concat_ws(":", mark["position"], F.hex(mark["hash"])))
+    entries = F.transform(
+        marks, lambda mark: F.concat_ws(":", mark["position"], F.hex(mark["hash"]))
+    )
     return F.array_join(entries, " ")
 
 
