@@ -18,7 +18,7 @@ from blotter.storage import output_folder, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, and texts without words. Repeated rows fare alike."""
+    """Drop what the classifier rejects, and texts without words. Repeated rows fare alike."""
     return drop_low_quality(docs, quality_model(docs, data_dir))
 
 
@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add ``size``, ``shard`` and ``slot``. Every row, even a repeated one, gets a slot of its own."""
+    """Add ``size``, ``shard`` and ``slot``. Even a repeated row gets a slot of its own."""
     return assign_shards(docs, N_SHARDS)
 
 
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to a folder's documents. Each writes a table of its name, which the next reads."""
+    """Apply the stages to a folder's documents. Each writes a table, which the next one reads."""
     output, docs = output_folder(spark, output), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), output, name)
