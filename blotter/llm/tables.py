@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from blotter.storage import materialize
 
 ROW_KEY = "struct<doc_id: long, tag: long>"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = Lock()
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +27,17 @@ def store(rows: DataFrame) -> DataFrame:
     afresh, which is the only kind of join in which it splits a hot key over several tasks.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        # A plan reads the setting when it is made.
-        return materialize(rows.select("*"))
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+    with _SETTING_LOCK:
+        before = settings.get(_DROP_SHUFFLE_FILES, None)
+        settings.set(_DROP_SHUFFLE_FILES, "true")
+        try:
+            # A plan reads the setting when it is made.
+            planned = rows.select("*")
+        finally:
+            settings.unset(_DROP_SHUFFLE_FILES)
+            if before is not None:
+                settings.set(_DROP_SHUFFLE_FILES, before)
+    return materialize(planned)
 
 
 def whole_text() -> Column:
