@@ -1,6 +1,7 @@
 """What near-duplicate detection does inside a task: shingle sets, signatures and exact overlaps."""
 
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,23 @@ _FRACTION_BITS = 40
 _TABLE_CELLS = 1 << 22
 
 
+class _Shuffles(NamedTuple):
+    """Fisher-Yates shuffles under way, each from its start. A place holds its slot XOR itself."""
+
+    places: np.ndarray
+    starts: np.ndarray
+
+    def swap(self, rank: int, place: np.ndarray) -> np.ndarray:
+        """Take the slot out of each drawn place, and put that of this rank's place there."""
+        slot = self.places[self.starts + place] ^ place
+        self.places[self.starts + place] = self.places[self.starts + rank] ^ rank ^ place
+        return slot
+
+    def pick(self, which: np.ndarray) -> "_Shuffles":
+        """Only some of the shuffles."""
+        return self._replace(starts=self.starts[which])
+
+
 def hashed_sets(texts: Ragged, size: int) -> Ragged:
     """The distinct shingles of each text as sorted 64-bit hashes."""
     texts = lower_case(texts)
@@ -55,22 +73,20 @@ def super_minhash(sets: Ragged, n_slots: int) -> np.ndarray:
     taken in rising order, so a set stops as soon as all its slots have had an offer.
     """
     signatures = np.full((len(sets.bounds) - 1, n_slots), _UNSET)
-    elements, owner = sets.values, owners(sets.bounds)
-    # Each element's Fisher-Yates shuffle. A place holds its slot XOR its own number, so 0 at first.
-    shuffles = np.zeros(len(elements) * n_slots, np.min_scalar_type(n_slots))
-    shuffle = np.arange(len(elements)) * n_slots
+    elements, owner, shuffles = sets.values, owners(sets.bounds), None
     for rank in range(n_slots):
         draw = mix(elements + (rank + 1) * GOLDEN % (1 << 64))
         steps = (draw >> _FRACTION_BITS) * (n_slots - rank) >> (64 - _FRACTION_BITS)
         place = rank + steps.view(np.int64)
-        slot = shuffles[shuffle + place] ^ place
-        shuffles[shuffle + place] = shuffles[shuffle + rank] ^ rank ^ place
+        slot = shuffles.swap(rank, place) if rank else place
         offer = draw & ((1 << _FRACTION_BITS) - 1) | (rank << _FRACTION_BITS)
         np.minimum.at(signatures.reshape(-1), owner * n_slots + slot, offer)
         going = (signatures.max(axis=1) == _UNSET)[owner]
-        elements, owner, shuffle = elements[going], owner[going], shuffle[going]
+        elements, owner = elements[going], owner[going]
         if not len(elements):
             break
+        # Large sets are done after one rank, so their shuffles are never held.
+        shuffles = shuffles.pick(going) if rank else _start_shuffles(place[going], n_slots)
     return signatures
 
 
@@ -99,6 +115,13 @@ def group_similar(sets: Ragged, percent: int) -> np.ndarray:
     return union_find(len(sizes), members[a], members[b])
 
 
+def _start_shuffles(first_slots: np.ndarray, n_slots: int) -> _Shuffles:
+    places = np.zeros(len(first_slots) * n_slots, np.min_scalar_type(n_slots))
+    shuffles = _Shuffles(places, np.arange(len(first_slots)) * n_slots)
+    shuffles.swap(0, first_slots)
+    return shuffles
+
+
 def _overlaps(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """For a table with ones in the given cells, how many columns each two rows share."""
     n_rows, n_columns = rows.max() + 1, columns.max() + 1
