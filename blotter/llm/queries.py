@@ -18,6 +18,7 @@ from blotter.llm.sharding import assign_shards
 from blotter.llm.tables import read_documents, whole_text
 from blotter.llm.toxicity import score_toxicity, train_toxicity
 from blotter.llm.training import fold_of
+from blotter.llm.winnowing import with_fingerprints
 from blotter.sources.tables import read_as_stored
 
 N_SHARDS = 40
@@ -59,6 +60,11 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint the documents so that any match of 12 words shows."""
+    return with_fingerprints(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the documents in 40 shards of nearly equal size in bytes."""
     checksum = F.crc32(whole_text()).alias("text_crc32")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from blotter.llm import __main__ as command_line
 from blotter.llm import queries, queries_sql
 from tests.llm.corpora import odd_rows, split_words
 from tests.support import assert_same_rows, dicts, rows_of, tuples
@@ -98,3 +99,11 @@ def test_the_pipeline_takes_odd_tables(spark, tiny_dir, tmp_path, rows):
     assert final.columns == ["doc_id", "text", "lang", "source", "n_chars", "size", "shard", "slot"]
     found = final.collect()
     assert bool(found) == bool(rows) and all(split_words(row.text) for row in found)
+
+
+def test_the_command_line_stores_a_result(spark, tiny_dir, output, monkeypatch):
+    monkeypatch.setattr(command_line, "start_session", lambda: spark)
+    command_line.main(["fingerprints", tiny_dir, output])
+    assert ids(
+        dicts(spark.read.parquet(f"{output}/fingerprints"))
+    ) == ids(rows_of(tiny_dir, "documents"))
