@@ -24,6 +24,8 @@ from blotter.storage import write_table
 # What a document takes in a shard besides its text: an id and a length.
 HEADER_BYTES = 16
 PROBES_PER_SPLITTER = 16
+# Every task gets all probes, which this keeps to 32 MiB. A larger corpus has larger parts.
+MAX_PARTS = 1 << 17
 _HALF = 1 << 63
 
 
@@ -57,14 +59,14 @@ def assign_shards(
     that bound demands it. Rows equal in text and id are never parted, and count as one document
     for the bound. A null id comes first. With fewer documents than shards, some stay empty.
     """
-    if n_shards < 1:
-        raise ValueError("there must be at least one shard")
+    if not 1 <= n_shards <= MAX_PARTS:
+        raise ValueError(f"there must be from 1 to {MAX_PARTS:,} shards")
     size = F.octet_length(whole_text()).cast("long") + HEADER_BYTES
     major = F.xxhash64(F.lit(seed), whole_text())
     minor = F.coalesce(F.col("doc_id").cast("long"), F.lit(-_HALF))
     keys = store(docs.select(major.alias("major"), minor.alias("minor"), size.alias("size")))
     total, largest = keys.agg(F.sum("size"), F.max("size")).first()
-    per_shard = (total or 0) // (n_shards * part_bytes) + 1
+    per_shard = min((total or 0) // (n_shards * part_bytes) + 1, MAX_PARTS // n_shards)
     n_parts = n_shards * per_shard
     splitters = find_splitters(keys, total, largest, n_parts, tolerance) if total else []
 
