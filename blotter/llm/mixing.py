@@ -68,7 +68,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     sized = store(docs.select(row_key().alias("key"), "source", size.alias("size")))
     sources = _targets(sized, weights, mix)
     positive = F.when(F.col("target") > 0, F.col("target"))
-    total, smallest = sources.agg(F.sum("target"), F.min(positive)).first()
+    total, smallest = sources.agg(F.round(F.sum("target")), F.min(positive)).first()
     block = mix.block_words
     if mix.min_blocks and smallest:
         block = max(1, min(block, int(smallest // mix.min_blocks)))

@@ -41,7 +41,8 @@ class QualityModel(NamedTuple):
     def good_lines(self, lines: Lines) -> np.ndarray:
         """The marginal probability that each line is good."""
         features = _with_neighbours(lines, self.centre, self.scale)
-        return self.chain.marginals(features, lines.opens).ones.clip(0, 1)
+        # The last bits depend on the other texts in a batch. Without them, equal texts score alike.
+        return self.chain.marginals(features, lines.opens).ones.round(8)
 
 
 def train_quality(

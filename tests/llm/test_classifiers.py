@@ -111,7 +111,7 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, quality, toxicity, score
     together, apart = (score(table(spark, odd_rows(), n), model).collect() for n in (1, 7))
     by_text = {row.text: row.score for row in together}
     assert len(apart) == len(odd_rows())
-    assert all(0 <= row.score == pytest.approx(by_text[row.text]) for row in together + apart)
+    assert all(0 <= row.score == by_text[row.text] for row in together + apart)
     assert by_text[None] == by_text[""] == 0 and max(by_text.values()) <= 1
 
 
