@@ -1,4 +1,4 @@
-"""Column expressions for joins on edit distance: keys that close strings share, and the distance."""
+"""Column expressions for edit joins: keys that close strings share, and the distance."""
 
 from functools import reduce
 from itertools import combinations
@@ -41,8 +41,8 @@ def probe_keys(text: Column, length: Column, edits: int, longer_too: bool) -> Co
 def projection_keys(text: Column, edits: int) -> Column:
     """Keys of which any two strings within ``edits`` share one, wherever in them they differ.
 
-    Characters fall into classes, and an edit touches at most two. A key is a hash of what is left of
-    the string in three of them. It tells apart strings that agree in nearly all their segments.
+    Characters fall into classes, and an edit touches at most two. A key is a hash of what is left
+    of the string in three of them. It tells apart strings that agree in nearly all segments.
     """
     n_classes = 2 * edits + _KEPT_CLASSES
 
@@ -60,7 +60,7 @@ def projection_keys(text: Column, edits: int) -> Column:
 
 
 def parities(text: Column) -> Column:
-    """For 64 classes of characters, whether a string has an odd number. An edit flips two at most."""
+    """For 64 classes of characters, whether a string has an odd number. An edit flips up to 2."""
     one = F.lit(1).cast("long")
     return F.aggregate(
         F.split(text, ""),

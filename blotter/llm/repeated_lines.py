@@ -94,7 +94,9 @@ def _copies(lines: DataFrame) -> DataFrame:
     """The ``place`` of each later copy of a line, and the first, which it is ``like``."""
     places = store(lines.select(*_DIGEST, "place"))
     firsts = places.groupBy(*_DIGEST).agg(F.min("place").alias("like"), F.count("*").alias("n"))
-    copies = places.join(store(firsts.where("n > 1")), _DIGEST).where(F.col("place") != F.col("like"))
+    copies = places.join(
+        store(firsts.where("n > 1")), _DIGEST
+    ).where(F.col("place") != F.col("like"))
     return copies.select("place", "like", F.lit(0).alias("distance"))
 
 
@@ -120,7 +122,9 @@ def _near_copies(candidates: DataFrame, closeness: Closeness) -> DataFrame:
     """The ``place`` of each candidate that is ``like`` an earlier one, and their ``distance``."""
     index, probes = _buckets(candidates, closeness)
     index = with_rank(index, ["place"], "rank", by=["bucket"])
-    index = store(index.select("bucket", "rank", F.struct("place", "length", "parities").alias("to")))
+    index = store(
+        index.select("bucket", "rank", F.struct("place", "length", "parities").alias("to"))
+    )
     earlier = F.col("to.place") < F.col("place")
     plausible = (F.abs(F.col("length") - F.col("to.length")) <= closeness.edits) & (
         F.bit_count(F.col("parities").bitwiseXOR(F.col("to.parities"))) <= 2 * closeness.edits
@@ -142,7 +146,7 @@ def _near_copies(candidates: DataFrame, closeness: Closeness) -> DataFrame:
 
 
 def _buckets(candidates: DataFrame, closeness: Closeness) -> tuple[DataFrame, DataFrame]:
-    """The buckets that each candidate is in, and those it probes. Close lines meet in at least one."""
+    """The buckets that each candidate is in, and those it probes. Close lines meet in one."""
     about = F.col("line"), F.col("length"), closeness.edits
 
     def entries(lines: DataFrame, keys: Column) -> DataFrame:
