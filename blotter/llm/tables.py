@@ -83,11 +83,11 @@ def with_findings(
 
 
 def keep_rows(
-    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column
+    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column
 ) -> DataFrame:
-    """The documents, exactly as they came, for which ``verdict`` holds on ``judge``'s result."""
+    """The documents, just as they came, for which ``condition`` holds on ``judge``'s result."""
     judged = judge(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    return judged.where(verdict).select("row.*")
+    return judged.where(condition).select("row.*")
 
 
 def one_per_key(rows: DataFrame) -> DataFrame:
