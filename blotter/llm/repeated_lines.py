@@ -112,7 +112,8 @@ def _candidates(lines: DataFrame, closeness: Closeness) -> DataFrame:
     probes = lines.select("hash", F.explode(keys).alias("bucket"))
     met = probes.join(buckets, "bucket").where("lone IS NULL OR lone != hash")
     hashes = store(met.select(F.explode(F.array("hash", "lone")).alias("hash")).distinct())
-    chosen = lines.join(hashes, "hash", "semi").groupBy("hash", "line", "length")
+    # Grouping by the join's own key would keep Spark from splitting the copies of a common line.
+    chosen = lines.join(hashes, "hash", "semi").groupBy("line", "length")
     firsts = chosen.agg(F.min("place").alias("place"))
     parities = edit_distance.parities(F.col("line")).alias("parities")
     return store(firsts.select("place", "line", "length", parities))
