@@ -100,14 +100,14 @@ def predict_held_out(corpus: Corpus, fitted: Mapping[str, Transformer]) -> DataF
     reports = corpus.held_out
     rows = corpus.features.add_to(reports.withColumn("tokens", tokens(TEXT)))
     for name, model in fitted.items():
-        verdict = F.struct(
+        answer = F.struct(
             F.lit(name).alias("model_name"),
             F.col("prediction").cast("int").alias("predicted_code"),
             vector_to_array(F.col("probability")).alias("probability"),
         )
-        rows = model.transform(rows).select(*rows.columns, verdict.alias(f"_by_{name}"))
-    verdicts = rows.select(*reports.columns, F.inline(F.array(*[f"_by_{name}" for name in fitted])))
-    return verdicts.withColumn("predicted", label_name(corpus.labels, "predicted_code"))
+        rows = model.transform(rows).select(*rows.columns, answer.alias(f"_by_{name}"))
+    answers = rows.select(*reports.columns, F.inline(F.array(*[f"_by_{name}" for name in fitted])))
+    return answers.withColumn("predicted", label_name(corpus.labels, "predicted_code"))
 
 
 def save_model(model: PipelineModel | None, output: str, name: str) -> None:

@@ -1,5 +1,6 @@
 """A log of the test predictions of every batch's models, in the form that evaluation jobs read."""
 
+from functools import partial
 from itertools import accumulate, batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,33 +33,19 @@ def store_predictions(batches: Batches) -> None:
     evaluation queries. ``label_codes`` says what each batch's codes mean, and ``top_predictions``
     has each model's ten surest predictions of the commonest category.
     """
-    spark, output = batches.trigger.spark, batches.trigger.output
     # Every record of the feed reserves an id for each model, so ids never depend on the triggers.
-    records_before = accumulate(batches.sizes.values(), initial=batches.n_records_before)
-    first_ids = dict(
-        zip(batches.ids, (len(LOGGED_MODELS) * n for n in records_before), strict=False)
-    )
+    totals = accumulate(batches.sizes.values(), initial=batches.n_records_before)
+    first_ids = {one: len(LOGGED_MODELS) * n for one, n in zip(batches.ids, totals, strict=False)}
     for ids in batched(batches.pending(LOG), CONCURRENT_JOBS):
-        found = map_together(spark, lambda batch_id: _predict(batches, batch_id), ids)
+        found = map_together(batches.trigger.spark, partial(_predict, batches), ids)
         learned = {
-            batch_id: own for batch_id, own in zip(ids, found, strict=True) if own is not None
+            batch_id: own.withColumn("first_id", F.lit(first_ids[batch_id]))
+            for batch_id, own in zip(ids, found, strict=True)
+            if own is not None
         }
-        if not learned:
-            continue
-        codes = materialize(_label_codes(batches, list(learned)))
-        order = [*RECORD_KEY, "model_name"]
-        numbered = with_rank(union_all(learned.values()), order, "number", ["batch_id"], start=0)
-        offsets = F.create_map(
-            *[F.lit(n).cast("long") for own in learned for n in (own, first_ids[own])]
-        )
-        log = join_summary(numbered, codes, ["batch_id", LABEL]).withColumn(
-            "prediction_id", offsets[F.col("batch_id")] + F.col("number")
-        )
-        top = most_confident(log.drop("number"), RECORD_KEY, ["batch_id", "model_name"])
-        for name, table in (("label_codes", codes), ("top_predictions", top)):
-            write_partitions(table, output, name)
-        # The log goes last, as it marks a batch as done.
-        write_partitions(log.drop("number", "predicted"), output, LOG)
+        if learned:
+            codes = materialize(_label_codes(batches, list(learned)))
+            _write(union_all(learned.values()), codes, batches.trigger.output)
 
 
 def log_predictions(lines: Lines, output: str, interval: str | None = None) -> StreamingQuery:
@@ -71,6 +58,17 @@ def read_predictions(spark: SparkSession, output: str) -> DataFrame:
     return read_output(spark, output, LOG, LOG_SCHEMA)
 
 
+def _write(predictions: DataFrame, codes: DataFrame, output: str) -> None:
+    numbered = with_rank(predictions, [*RECORD_KEY, "model_name"], "number", ["batch_id"], start=0)
+    named = numbered.selectExpr("* EXCEPT (first_id, number)", "first_id + number AS prediction_id")
+    log = join_summary(named, codes, ["batch_id", LABEL])
+    top = most_confident(log, RECORD_KEY, ["batch_id", "model_name"])
+    write_partitions(codes, output, "label_codes")
+    write_partitions(top, output, "top_predictions")
+    # The log goes last, as it marks a batch as done.
+    write_partitions(log.drop("predicted"), output, LOG)
+
+
 def _predict(batches: Batches, batch_id: int) -> DataFrame | None:
     corpus = build_corpus(batches.one(batch_id), RECORD_KEY)
     if not corpus.features.size or len(corpus.labels) < 2:
