@@ -87,9 +87,7 @@ def repeated_spans(docs: DataFrame, search: WindowSearch) -> DataFrame:
         key.alias("key"), key["doc_id"].alias("doc_id"), F.col("text").cast("binary").alias("text")
     )
     grams = sorted({max(1, window // 4), window - window // 16, window})
-    spans = _search(pieces, search, grams)
-    listed = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return store(listed.select("key", merged(F.col("spans")).alias("spans")))
+    return _search(pieces, search, grams)
 
 
 def cut_segments(symbols: Ragged, window: int, gram: int) -> Segments:
@@ -113,7 +111,7 @@ def cut_segments(symbols: Ragged, window: int, gram: int) -> Segments:
 
 
 def _search(pieces: DataFrame, search: WindowSearch, grams: Sequence[int]) -> DataFrame:
-    """The ``key``, ``start`` and ``end`` of the repeats in pieces with a key, an id and a text."""
+    """``repeated_spans`` for pieces with a ``key``, a ``doc_id`` and a binary ``text``."""
     segments = _shared_segments(pieces, search, grams[0])
     first = F.struct("doc_id", "key", "first_byte", "n_bytes", F.expr("end - start AS length"))
     variants = segments.groupBy("anchor", "digest").agg(
@@ -127,24 +125,35 @@ def _search(pieces: DataFrame, search: WindowSearch, grams: Sequence[int]) -> Da
     anchors = variants.groupBy("anchor").agg(open_question.alias("open"), crowded.alias("crowded"))
     anchors = store(anchors.where("open"))
     texts = _cut_out(pieces, variants.join(anchors, "anchor"))
-    found = []
-    if not anchors.where("crowded").isEmpty():
+    if anchors.where("crowded").isEmpty():
+        found = _search_blocks(texts, search)
+    else:
         texts = store(texts)
         finer = texts.where("crowded").selectExpr("digest AS key", "doc_id", "text")
-        found.append(_search(finer, search, grams[1:]).withColumnRenamed("key", "digest"))
-    blocks = texts.where("NOT crowded").repartition("anchor").dropDuplicates(["anchor", "digest"])
-    blocks = blocks.sortWithinPartitions("anchor", "digest")
-    found.append(blocks.mapInArrow(partial(_find, search), "digest binary, start int, end int"))
+        found = _search(finer, search, grams[1:]).selectExpr("key AS digest", "inline(spans)")
+        found = found.unionByName(_search_blocks(texts.where("NOT crowded"), search))
+    return _place_spans(segments, variants, found, search)
 
-    spared = "doc_id" if search.spares_first else "CAST(NULL AS long)"
-    verdicts = variants.where("n_copies > 1").selectExpr(
-        "digest", "0 AS start", "length AS end", f"{spared} AS spared"
-    )
-    for spans in found:
-        verdicts = verdicts.unionByName(spans, allowMissingColumns=True)
-    placed = segments.selectExpr("digest", "key", "doc_id", "start AS base")
-    placed = placed.join(verdicts, "digest").where("spared IS NULL OR doc_id > spared")
-    return placed.selectExpr("key", "base + start AS start", "base + end AS end")
+
+def _search_blocks(texts: DataFrame, search: WindowSearch) -> DataFrame:
+    blocks = texts.repartition("anchor").dropDuplicates(["anchor", "digest"])
+    blocks = blocks.sortWithinPartitions("anchor", "digest")
+    return blocks.mapInArrow(partial(_find, search), "digest binary, start int, end int")
+
+
+def _place_spans(
+    segments: DataFrame, variants: DataFrame, found: DataFrame, search: WindowSearch
+) -> DataFrame:
+    """Give each piece the whole of its segments that are copies, and what was found in the rest."""
+    span = F.struct("start", "end")
+    copied = variants.where("n_copies > 1").selectExpr("digest", "n_copies", "doc_id AS first_id")
+    listed = found.groupBy("digest").agg(F.collect_list(span).alias("found"))
+    placed = segments.join(store(listed.join(copied, "digest", "full")), "digest")
+    is_copy = F.expr("doc_id > first_id" if search.spares_first else "n_copies > 1")
+    moved = F.expr("transform(found, f -> struct(start + f.start AS start, start + f.end AS end))")
+    spans = placed.select("key", F.inline(F.when(is_copy, F.array(span)).otherwise(moved)))
+    by_piece = spans.groupBy("key").agg(F.collect_set(span).alias("spans"))
+    return store(by_piece.select("key", merged(F.col("spans")).alias("spans")))
 
 
 def _shared_segments(pieces: DataFrame, search: WindowSearch, gram: int) -> DataFrame:
