@@ -54,7 +54,7 @@ class WindowSearch(ABC):
     """
 
     window: int
-    anchor_bytes: int = 1 << 18
+    anchor_bytes: int = 1 << 16
 
     # Whether the symbols are words, rather than bytes.
     on_words: ClassVar[bool]
