@@ -15,6 +15,11 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every trigger plans the same few hundred stages. These let it reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of each column expression costs several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 CONCURRENT_JOBS = 8
