@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from blotter.functions.parsing import finite
@@ -15,9 +17,11 @@ from blotter.storage import small_table
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # A quantile sketch of this accuracy misses the wanted position by at most n / 10,000.
 SKETCH_ACCURACY = 10_000
+# Sketches are merged through so many evenly spaced quantiles each, which adds at most n / 2,000.
+GRID_STEPS = 2_000
 # A distinct-count sketch of 2^14 registers has a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# The most sketches that one task merges. Where Spark can't do so in levels, it limits the scan too.
+# Sketches are merged in two levels, first those of so many neighbouring tasks.
 MAX_SKETCHES = 10_000
 
 _DESCRIPTION_SCHEMA = (
@@ -26,6 +30,18 @@ _DESCRIPTION_SCHEMA = (
 )
 
 
+class _Summary(NamedTuple):
+    """The finite values of one column. The quantiles are sketched, and the rest is exact."""
+
+    column_name: str
+    n: int
+    mean: float | None
+    std: float | None
+    min_value: float | None
+    max_value: float | None
+    quantiles: list[float | None]
+
+
 def shape(rows: DataFrame) -> DataFrame:
     """One row with the numbers of rows and columns."""
     return rows.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns"))
@@ -47,20 +63,9 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     brackets each quartile with a sketch, and a second sorts only the values inside the brackets.
     """
     numbers = _finite_values(rows, columns)
-    margin = 3 / SKETCH_ACCURACY
+    margin = 1 / GRID_STEPS + 3 / SKETCH_ACCURACY
     edges = [share + side for share in QUARTILES.values() for side in (-margin, margin)]
-    figures = {
-        name: [
-            F.count(name).alias("n"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("std"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-            F.percentile_approx(name, edges, SKETCH_ACCURACY).alias("edges"),
-        ]
-        for name in columns
-    }
-    summaries = _row_per_column(numbers.coalesce(MAX_SKETCHES), figures).collect()
+    summaries = _summarise(numbers, edges)
     quartiles = _exact_quartiles(numbers, [summary for summary in summaries if summary.n])
     described = [
         (name, n, mean, std, lowest, *quartiles.get(name, [None] * len(QUARTILES)), highest)
@@ -71,16 +76,9 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe_approx(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, extremes and sketched quartiles of each column's finite values, in one pass."""
-    figures = {}
-    for name in columns:
-        sketched = F.percentile_approx(name, list(QUARTILES.values()), SKETCH_ACCURACY)
-        figures[name] = [
-            F.count(name).alias("n"),
-            F.min(name).alias("min_value"),
-            *[sketched[index].alias(quartile) for index, quartile in enumerate(QUARTILES)],
-            F.max(name).alias("max_value"),
-        ]
-    return _row_per_column(_finite_values(rows, columns).coalesce(MAX_SKETCHES), figures)
+    summaries = _summarise(_finite_values(rows, columns), list(QUARTILES.values()))
+    described = [(*figures, *quartiles, highest) for *figures, highest, quartiles in summaries]
+    return small_table(rows.sparkSession, described, _DESCRIPTION_SCHEMA).drop("mean", "std")
 
 
 def distinct_counts_approx(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -94,22 +92,23 @@ def distinct_counts_approx(rows: DataFrame, columns: Sequence[str]) -> DataFrame
         estimate = F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"]))
         n = F.coalesce(F.sum(F.col(name)["n"]), F.lit(0))
         figures[name] = [n.alias("n"), estimate.alias("n_distinct")]
-    # The sketches are merged in two levels, first those of neighbouring tasks.
-    neighbours = rows.withColumn("_tasks", F.floor(F.spark_partition_id() / MAX_SKETCHES))
-    return _row_per_column(neighbours.groupBy("_tasks").agg(*partials), figures)
+    return _row_per_column(_by_neighbours(rows).agg(*partials), figures)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], support: float = 0.005) -> DataFrame:
     """The values that make up more than ``support`` of a column's non-null values.
 
-    A sketch of fixed size names candidates, among which all such values are. A second pass counts
-    the candidates alone, so rare values are never shuffled.
+    Such a value has that share in some part of the table too, so sketches of the parts name it as a
+    candidate. A second pass counts the candidates alone, so rare values are never shuffled.
     """
+    # A sketch that tracks 10 / support values miscounts by under a third of the support.
+    n_named = math.ceil(2 / support)
+    commonest = F.expr(f"approx_top_k(_hash, {n_named}, {5 * n_named}).item AS hashes")
 
     def dominant(name: str) -> DataFrame:
         values = rows.where(F.col(name).isNotNull()).select(name, F.xxhash64(name).alias("_hash"))
-        candidates = values.coalesce(MAX_SKETCHES).freqItems(["_hash"], support).first()[0]
-        listed = ", ".join(map(str, candidates)) or "NULL"
+        parts = _by_neighbours(values).agg(commonest).collect()
+        listed = ", ".join({str(one) for part in parts for one in part.hashes}) or "NULL"
         item = F.when(F.expr(f"_hash IN ({listed})"), F.col(name))
         return values.groupBy(item.alias("item")).agg(
             F.lit(name).alias("column_name"), F.count("*").alias("n_estimate")
@@ -136,7 +135,41 @@ def _row_per_column(rows: DataFrame, figures: dict[str, list[Column]]) -> DataFr
     return totals.select(F.inline("entries"))
 
 
-def _exact_quartiles(numbers: DataFrame, summaries: Sequence[Row]) -> dict[str, list[float]]:
+def _by_neighbours(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("_part", F.floor(F.spark_partition_id() / MAX_SKETCHES)).groupBy("_part")
+
+
+def _summarise(numbers: DataFrame, shares: Sequence[float]) -> list[_Summary]:
+    """Summarise all columns in one scan. Each ``MAX_SKETCHES`` tasks send back a single row."""
+    steps = ", ".join(f"{step / GRID_STEPS}D" for step in range(1, GRID_STEPS + 1))
+    grid, exact = F.expr(f"array({steps})"), (F.count, F.avg, F.var_pop, F.min, F.max)
+    figures = [
+        F.struct(*[of(name) for of in exact], F.percentile_approx(name, grid, SKETCH_ACCURACY))
+        for name in numbers.columns
+    ]
+    parts = _by_neighbours(numbers).agg(*figures).drop("_part").collect()
+    return [
+        _merge(name, [part[number] for part in parts if part[number][0]], shares)
+        for number, name in enumerate(numbers.columns)
+    ]
+
+
+def _merge(name: str, parts: Sequence[Row], shares: Sequence[float]) -> _Summary:
+    if not parts:
+        return _Summary(name, 0, None, None, None, None, [None] * len(shares))
+    sizes, means, variances, lows, highs, grids = zip(*parts, strict=True)
+    n = sum(sizes)
+    mean = float(np.dot(np.divide(sizes, n), means))
+    squares = np.dot(sizes, np.subtract(means, mean) ** 2 + variances)
+    std = math.sqrt(squares / (n - 1)) if n > 1 else None
+    values = np.ravel(grids)
+    order = values.argsort()
+    reached = np.repeat(sizes, GRID_STEPS)[order].cumsum() / (n * GRID_STEPS)
+    quantiles = values[order[np.searchsorted(reached, shares)]].tolist()
+    return _Summary(name, n, mean, std, min(lows), max(highs), quantiles)
+
+
+def _exact_quartiles(numbers: DataFrame, summaries: Sequence[_Summary]) -> dict[str, list[float]]:
     """Interpolate each quartile between the two sorted values around position ``p * (n - 1)``."""
     if not summaries:
         return {}
@@ -170,13 +203,13 @@ def _exact_quartiles(numbers: DataFrame, summaries: Sequence[Row]) -> dict[str,
     return {name: [interpolate(name, at) for at in own] for name, own in positions.items()}
 
 
-def _coarsened(summary: Row) -> Column:
+def _coarsened(summary: _Summary) -> Column:
     """Move every value outside the brackets to the edge of one, which changes no quartile."""
     value = F.col(summary.column_name)
     if summary.n < SKETCH_ACCURACY:
         # The margins of the brackets would be narrower than the two values that are needed.
         return value
-    brackets = list(zip(summary.edges[::2], summary.edges[1::2], strict=True))
+    brackets = list(zip(summary.quantiles[::2], summary.quantiles[1::2], strict=True))
     inside = [F.when(value <= high, F.greatest(value, F.lit(low))) for low, high in brackets]
-    beyond = F.when(value.isNotNull(), summary.edges[-1])
+    beyond = F.when(value.isNotNull(), summary.quantiles[-1])
     return F.coalesce(*inside, beyond).alias(summary.column_name)

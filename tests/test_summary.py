@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from blotter.operators.summary import QUARTILES, describe, frequent_values
+from blotter.operators import summary
+from blotter.operators.summary import QUARTILES, describe, describe_approx, frequent_values
 from blotter.plans import profiling
 from blotter.schema import TEXT_COLUMNS
 from tests.support import add_file, dicts, rows_of, tuples
@@ -83,6 +84,23 @@ def test_a_value_barely_above_the_support_is_found_among_unique_ones(spark):
     ]
 
 
+def test_sketches_of_unlike_parts_merge_into_those_of_the_whole(spark, monkeypatch):
+    monkeypatch.setattr(summary, "MAX_SKETCHES", 3)
+    # The values rise from task to task, the first tasks have none, and the last all share a word.
+    rows = spark.range(160_000, numPartitions=16).selectExpr(
+        "if(id < 35000, NULL, pow(id, 2)) AS v",
+        "if(id >= 159000, 'late', string(id)) AS word",
+    )
+    values = np.arange(35_000.0, 160_000) ** 2
+    spread = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
+    ((_, *figures),) = tuples(describe(rows, ["v"]))
+    assert figures == pytest.approx([len(values), values.mean(), values.std(ddof=1), *spread], 1e-9)
+    (sketched,) = dicts(describe_approx(rows, ["v"]))
+    for name, share in QUARTILES.items():
+        assert (values <= sketched[name]).mean() == pytest.approx(share, abs=0.001)
+    assert tuples(frequent_values(rows, ["word"])) == [("word", "late", 1_000, 160_000)]
+
+
 def test_categories_by_district_by_hand(spark, tmp_path):
     pairs = [("A", "ASHQUAY")] * 2 + [("A", "ashquay"), ("A", None), ("", "JETTYMOOR"), (None, "")]
     rows = [{"incident_id": n, "category": c, "pd_district": d} for n, (c, d) in enumerate(pairs)]
