@@ -23,6 +23,9 @@ from blotter.llm.texts import find_words, flatten, slices
 from blotter.operators.ranking import with_rank, with_running_total
 from blotter.operators.relational import join_summary
 
+# The most copies of one document that a task makes at a time.
+LANE_COPIES = 100_000
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -91,11 +94,27 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Rows equal in id, text and source count as one document, whose copies are those of one of them.
     """
     key = F.struct("key", "source").alias("key")
-    n_copies = F.round(F.sum("taken") / F.max("size")).cast("int").alias("n_copies")
-    copies = store(plan.where("taken > 0").groupBy(key).agg(n_copies))
+    n_copies = F.round(F.sum("taken") / F.max("size")).cast("long").alias("n_copies")
+    copies = plan.where("taken > 0").groupBy(key).agg(n_copies)
     rows = docs.select(row_key().alias("key"), "source", F.struct("*").alias("row"))
-    chosen = one_per_key(rows.select(key, "row")).join(copies, "key")
-    return chosen.select("row", F.explode(F.array_repeat(F.lit(0), "n_copies"))).select("row.*")
+    return _repeat(one_per_key(rows.select(key, "row")), copies).select("row.*")
+
+
+def cut_portions(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """What each shard takes, to the word: one row for every portion of the plan.
+
+    Returns ``doc_id``, ``source``, ``shard``, ``first_word``, ``n_words`` and their ``text``. A
+    document that is taken whole is unchanged. A part keeps the white space after each of its words.
+    Documents without words give no row, and repeated rows give the portions of each.
+    """
+    portions = plan.select("key", "source", "size", F.inline("portions"))
+    copies = portions.groupBy(*portions.columns).agg(F.count("*").alias("n_copies"))
+    texts = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
+    words = F.regexp_extract_all("text", F.lit(r"\S+\s*"), 0)
+    part = F.array_join(F.slice(words, F.col("first_word") + 1, F.col("n_words")), "")
+    text = F.when(F.col("n_words") < F.col("size"), part).otherwise(F.col("text")).alias("text")
+    taken = _repeat(texts, copies)
+    return taken.select("key.doc_id", "source", "shard", "first_word", "n_words", text)
 
 
 def apportion(parties: DataFrame, votes: str, houses: Sequence[int]) -> DataFrame:
@@ -131,6 +150,19 @@ def apportion(parties: DataFrame, votes: str, houses: Sequence[int]) -> DataFram
     return seats.groupBy("party").agg(F.array(*by_house).alias("seats")).select("party.*", "seats")
 
 
+def _repeat(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """Join by ``key``, and give each match ``n_copies`` times. Very many are dealt over tasks."""
+    copies, n_copies = store(copies), F.col("n_copies")
+    chosen = rows.join(copies, "key")
+    if not copies.where(n_copies > LANE_COPIES).isEmpty():
+        # Without a number, Spark would merge these partitions, which are small until exploded.
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        firsts = F.explode(F.sequence(F.lit(0), n_copies, F.lit(LANE_COPIES)))
+        chosen = chosen.withColumn("first_copy", firsts).repartition(n_tasks, "key", "first_copy")
+        n_copies = F.least(n_copies - F.col("first_copy"), F.lit(LANE_COPIES))
+    return chosen.withColumn("copy", F.explode(F.array_repeat(F.lit(0), n_copies.cast("int"))))
+
+
 def _targets(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """Each ``source`` with its ``source_size`` and ``target``."""
     facts = sized.select("source", "size").unionByName(

@@ -3,8 +3,10 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from blotter.llm.mixing import Mix, apply_mix, apportion, cyclic_weights, plan_mix
+from blotter.llm import mixing
+from blotter.llm.mixing import Mix, apply_mix, apportion, cut_portions, cyclic_weights, plan_mix
 from blotter.storage import small_table
 from tests.llm.corpora import odd_rows, prose, split_words, table
 from tests.support import tuples
@@ -38,9 +40,8 @@ def test_capped_targets_are_shared_out_again_and_met(spark):
     sizes = {"a": 10, "b": 70, "c": 900, "unweighted": 20}
     rows = [(source, prose(f"{source}{n}", 10)) for source in sizes for n in range(sizes[source])]
     rows = [(n, text, source) for n, (source, text) in enumerate(rows)]
-    mix, by_source = Mix(
-        n_shards=4, block_words=25, min_blocks=0
-    ), weights(spark, a=10, b=1, c=3, d=9)
+    mix = Mix(n_shards=4, block_words=25, min_blocks=0)
+    by_source = weights(spark, a=10, b=1, c=3, d=9)
     plan = plan_mix(table(spark, rows), by_source, mix).collect()
     targets = {"a": 300, "b": 2_100, "c": 7_600, "unweighted": 0}
     assert {row.source: row.target for row in plan} == pytest.approx(targets)
@@ -74,6 +75,31 @@ def test_the_seed_chooses_the_documents_and_copies_are_whole(spark):
     assert chosen[0] != chosen[1]
 
 
+def test_portions_hold_exactly_the_words_that_the_plan_names(spark):
+    docs = table(spark, odd_rows())
+    plan = plan_mix(docs, cyclic_weights(docs, (5, 2, 1)), Mix(n_shards=7))
+    texts = {(doc_id, len(split_words(text))): text for doc_id, text, _ in odd_rows()}
+    expected = Counter()
+    for row in plan.collect():
+        words = split_words(texts[row.doc_id, row.size])
+        for shard, first, n in row.portions:
+            expected[row.doc_id, row.source, shard, first, n, *words[first : first + n]] += 1
+    clashing = docs.withColumns(dict.fromkeys(["key", "shard", "n_copies"], F.lit("mine")))
+    found = cut_portions(clashing, plan).collect()
+    assert Counter((*row[:-1], *split_words(row.text)) for row in found) == expected
+    assert cut_portions(docs.limit(0), plan.limit(0)).isEmpty()
+
+
+def test_the_copies_of_a_much_repeated_row_are_made_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LANE_COPIES", 10)
+    rows = [(0, "the same again", "a")] * 300 + [(n, prose(n, 3), "a") for n in range(1, 20)]
+    docs = table(spark, rows)
+    mixed = apply_mix(docs, plan_mix(docs, weights(spark, a=1), Mix(n_shards=1, block_words=3)))
+    placed = mixed.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in placed) == Counter(rows)
+    assert max(Counter(row.task for row in placed).values()) < 150
+
+
 def test_odd_rows_and_the_null_source(spark):
     docs = table(spark, [*odd_rows(), (1, "", "Empty")])
     by_source = cyclic_weights(docs, (5, 2, 1))
