@@ -94,9 +94,8 @@ def _copies(lines: DataFrame) -> DataFrame:
     """The ``place`` of each later copy of a line, and the first, which it is ``like``."""
     places = store(lines.select(*_DIGEST, "place"))
     firsts = places.groupBy(*_DIGEST).agg(F.min("place").alias("like"), F.count("*").alias("n"))
-    copies = places.join(
-        store(firsts.where("n > 1")), _DIGEST
-    ).where(F.col("place") != F.col("like"))
+    repeated = store(firsts.where("n > 1"))
+    copies = places.join(repeated, _DIGEST).where(F.col("place") != F.col("like"))
     return copies.select("place", "like", F.lit(0).alias("distance"))
 
 

@@ -53,14 +53,12 @@ def test_held_out_labels_are_predicted_and_never_read(spark, small_dir, tmp_path
     found = {row.doc_id: row for row in query(spark, small_dir).collect()}
     labels = rows_of(small_dir, "labels")
     held_out = [row for row in labels if found[row["doc_id"]].held_out]
-    assert sum(
-        found[row["doc_id"]].predicted == row[label] for row in held_out
-    ) >= 0.97 * len(held_out)
+    n_right = sum(found[row["doc_id"]].predicted == row[label] for row in held_out)
+    assert n_right >= 0.97 * len(held_out)
     for row in held_out:
         row[label] = 1 - row[label]
-    assert tuples(
-        query(spark, folder_with(tmp_path, small_dir, labels=labels))
-    ) == sorted(found.values())
+    flipped = folder_with(tmp_path, small_dir, labels=labels)
+    assert tuples(query(spark, flipped)) == sorted(found.values())
 
 
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, small_dir, output):
@@ -104,6 +102,5 @@ def test_the_pipeline_takes_odd_tables(spark, tiny_dir, tmp_path, rows):
 def test_the_command_line_stores_a_result(spark, tiny_dir, output, monkeypatch):
     monkeypatch.setattr(command_line, "start_session", lambda: spark)
     command_line.main(["fingerprints", tiny_dir, output])
-    assert ids(
-        dicts(spark.read.parquet(f"{output}/fingerprints"))
-    ) == ids(rows_of(tiny_dir, "documents"))
+    stored = dicts(spark.read.parquet(f"{output}/fingerprints"))
+    assert ids(stored) == ids(rows_of(tiny_dir, "documents"))
