@@ -1,12 +1,14 @@
 """The three classifiers. Each is a small value that holds its settings and knows how to fit."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from threading import BoundedSemaphore
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
@@ -14,14 +16,12 @@ from pyspark.sql import functions as F
 
 from blotter.learning.corpus import Examples
 from blotter.learning.forest import ForestModel, grow_forest
-from blotter.operators.relational import spread
+from blotter.learning.logistic import fit_logistic
 from blotter.session import CONCURRENT_JOBS, map_together
 
 # Log-probabilities closer than this are a tie, which goes to the commoner class. Without it, the
 # order in which equal terms were added up would decide.
 TIE_MARGIN = 1e-11
-# With fewer examples, a task spends more time on sending its gradient than on computing it.
-MIN_EXAMPLES_PER_TASK = 5_000
 
 # Folds and batches run side by side too. A running fit holds many copies of its model in this
 # process, so their total number is limited.
@@ -37,17 +37,8 @@ class Logistic:
     name: ClassVar[str] = "lr"
 
     def fit(self, examples: Examples) -> Transformer:
-        # Spark takes weights for precisions, not copies, and so overstates every feature's variance
-        # by one common factor. Scaling the penalty by it gives the model of the unmerged reports.
-        n = examples.total_weight
-        correction = max(n - examples.total_squared_weight / n, 0) / max(n - 1, 1)
-        return LogisticRegression(
-            family="multinomial",
-            regParam=self.reg_param * correction,
-            maxIter=self.max_iter,
-            labelCol="label_code",
-            weightCol="weight",
-        ).fit(spread(examples.rows, most=examples.n_distinct // MIN_EXAMPLES_PER_TASK))
+        (model,) = fit_logistic(examples, self.reg_param, [self.max_iter])
+        return model
 
 
 @dataclass(frozen=True)
@@ -88,29 +79,37 @@ STANDARD_CLASSIFIERS = (Logistic(), Bayes(), Forest())
 def fit_all(classifiers: Sequence[Classifier], examples: Examples) -> list[Transformer]:
     """One model per classifier, each equal to a fit made alone.
 
-    The fits run side by side. Forests with one seed are all cut from a single, largest forest.
+    The fits run side by side. Forests with one seed are all cut from a single, largest forest, and
+    logistic regressions with one penalty are fitted together.
     """
 
-    def fit(classifier: Classifier) -> Transformer:
+    def fit(kin: Sequence[Classifier]) -> list[Transformer]:
         with _FIT_SLOTS:
-            return classifier.fit(examples)
-
-    sources = [_covering(classifier, classifiers) for classifier in classifiers]
-    distinct = list(dict.fromkeys(sources))
-    models = map_together(examples.rows.sparkSession, fit, distinct)
-    fitted = dict(zip(distinct, models, strict=True))
-    return [
-        fitted[source] if source == own else fitted[source].truncated(own.n_trees, own.max_depth)
-        for own, source in zip(classifiers, sources, strict=True)
-    ]
-
-
-def _covering(classifier: Classifier, among: Sequence[Classifier]) -> Classifier:
-    if not isinstance(classifier, Forest):
-        return classifier
-    kin = [one for one in among if isinstance(one, Forest) and one.seed == classifier.seed]
-    n_trees, max_depth = max(one.n_trees for one in kin), max(one.max_depth for one in kin)
-    return Forest(n_trees, max_depth, classifier.seed)
+            return _fit_kin(kin, examples)
+
+    families = defaultdict(list)
+    for classifier in dict.fromkeys(classifiers):
+        families[_family(classifier)].append(classifier)
+    models = map_together(examples.rows.sparkSession, fit, families.values())
+    fitted = dict(zip(chain(*families.values()), chain(*models), strict=True))
+    return [fitted[classifier] for classifier in classifiers]
+
+
+def _family(classifier: Classifier) -> Classifier:
+    """The classifier without the settings that only say where its fit stops."""
+    if isinstance(classifier, Forest):
+        return Forest(seed=classifier.seed)
+    return Logistic(classifier.reg_param) if isinstance(classifier, Logistic) else classifier
+
+
+def _fit_kin(kin: Sequence[Classifier], examples: Examples) -> list[Transformer]:
+    if isinstance(kin[0], Logistic):
+        return fit_logistic(examples, kin[0].reg_param, [one.max_iter for one in kin])
+    if isinstance(kin[0], Forest):
+        n_trees, max_depth = max(one.n_trees for one in kin), max(one.max_depth for one in kin)
+        largest = Forest(n_trees, max_depth, kin[0].seed).fit(examples)
+        return [largest.truncated(one.n_trees, one.max_depth) for one in kin]
+    return [one.fit(examples) for one in kin]
 
 
 class UnsmoothedChoice(Transformer, DefaultParamsReadable, DefaultParamsWritable):
