@@ -9,6 +9,9 @@ from pyspark.ml.classification import LogisticRegression
 from blotter.learning import logistic, logistic_tasks
 from blotter.learning.classifiers import Logistic, fit_all
 from blotter.learning.corpus import build_corpus
+from blotter.plans import streams
+from tests.awkward_tables import envelope, made_up_report
+from tests.support import add_file
 
 
 @pytest.fixture
@@ -52,3 +55,17 @@ def test_a_sparse_product_covers_empty_short_and_very_long_rows(monkeypatch):
     counts, dense = chance.poisson(np.linspace(0, 2, 30)[:, None], (30, 40)), chance.random((40, 3))
     matrix = logistic_tasks.SparseMatrix(*counts.nonzero(), counts[counts > 0], len(counts))
     np.testing.assert_allclose(matrix @ dense, counts @ dense)
+
+
+@pytest.fixture
+def feed_dir(tmp_path):
+    chance = random.Random(5)
+    payload = envelope([made_up_report(chance) for _ in range(150)])
+    add_file(tmp_path, "feed_lines", [{"line_id": 1, "batch_id": 1, "payload": payload}])
+    return str(tmp_path)
+
+
+def test_logging_predictions_sends_no_gradients_to_the_driver(spark, feed_dir, driver_fits):
+    log = streams.stream_prediction_log(spark, feed_dir).collect()
+    assert {row.model_name for row in log} == {"lr", "lr_tfidf", "nb", "rf"}
+    assert driver_fits == []
