@@ -11,7 +11,6 @@ import pyarrow as pa
 from blotter.learning.classifiers import TIE_MARGIN, Bayes, Classifier, Forest, Logistic
 from blotter.learning.forest_tasks import (
     LEAF,
-    MIN_GAIN,
     Bins,
     Block,
     Nodes,
@@ -165,25 +164,10 @@ def _forest(settings: Forest, training: Training, tested: Counts) -> np.ndarray:
     block = Block(examples, bins, n_classes, settings.seed)
 
     def best_tests(depth: int, splits: Nodes, growing: Nodes) -> pa.Table:
-        parts = map(_best_tests, block.test_tallies(depth, splits, growing))
-        return pa.concat_tables(map(pa.table, parts))
+        parts = block.test_tallies(depth, splits, growing)
+        return pa.concat_tables(part.best(growing.tallies) for part in parts)
 
     roots = pa.table(next(block.root_tallies()))
     nodes = grow(roots, best_tests, settings.n_trees, settings.max_depth, n_classes)
     leaves = nodes.pick(nodes.test == LEAF)
     return vote(TermIndex(*tested.lists(), bins), nodes.splits(), leaves).argmax(axis=1)
-
-
-def _best_tests(tallies: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Of tallies that are complete and sorted, those of each node's best test, if it gains."""
-    node, passed = tallies["node"], tallies["passed"]
-    _, first, test = np.unique(node << 32 | tallies["test"], return_index=True, return_inverse=True)
-    size, squares = tallies["node_size"][first], tallies["node_squares"][first]
-    right_size, right_squares = np.bincount(test, passed), np.bincount(test, passed * passed)
-    left_squares = squares - np.bincount(test, passed * (2 * tallies["class_size"] - passed))
-    sides = right_squares / right_size + left_squares / np.maximum(size - right_size, 1)
-    gain = (sides - squares / size) / size
-    ranked = np.lexsort((-gain, node[first]))
-    best = ranked[np.unique(node[first][ranked], return_index=True)[1]]
-    kept = np.isin(test, best[gain[best] > MIN_GAIN])
-    return {name: tallies[name][kept] for name in ("node", "test", "label", "passed")}

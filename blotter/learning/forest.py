@@ -5,32 +5,34 @@ array of 10,000 bins, draws a weighted row as a whole rather than report by repo
 trees under another partitioning. This forest is the same model without those costs: bootstrap
 samples, Gini splits among a random square-root share of the terms, and 32 learned bins.
 
-All trees grow together, with one Spark job per level. Tasks count their own examples, a grouped
-sum adds up the counts, and a window picks each node's split. Only the thresholds and the nodes are
-collected, and their size is checked as they grow.
+All trees grow together, with one Spark job per level. Tasks count their own examples and send one
+row per node. Grouped by node, the counts are added up and the splits are picked. Only the
+thresholds and the nodes are collected, and their size is checked as they grow.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from blotter.functions.placement import every_lane, lane_of
 from blotter.functions.vectors import vector_cells, vector_rows
 from blotter.learning.corpus import Examples
 from blotter.learning.forest_tasks import (
     LEAF,
-    MIN_GAIN,
     Bins,
     Block,
     Nodes,
+    SampledBlock,
+    Tallies,
     TermIndex,
     choose_thresholds,
     grow,
@@ -41,16 +43,19 @@ from blotter.storage import materialize
 
 MAX_DEPTH = 20
 BLOCK_EXAMPLES = 100_000
-# Up to this many blocks, one task can add up all counts of a node, which saves two shuffles.
+# Up to this many blocks, one task can add up all counts of a node, which saves a shuffle.
 FEW_BLOCKS = 100
+# The counts of so many nodes are added up together.
+LANE_NODES = 256
 # Few examples are copied to several tasks only if each gets this many pairs of tree and example.
 MIN_PAIRS_PER_TASK = 300_000
 
 _ROOT_SCHEMA = "tree bigint, label bigint, drawn double"
 _TALLY_SCHEMA = (
-    "node bigint, test bigint, label bigint, passed double, "
-    "class_size double, node_size double, node_squares double"
+    "block bigint, lane bigint, node bigint, "
+    "test array<int>, label array<int>, passed array<double>"
 )
+_BEST_SCHEMA = "node bigint, test bigint, label bigint, passed double"
 
 
 class ForestModel(Model, MLWritable, MLReadable):
@@ -97,20 +102,24 @@ def grow_forest(examples: Examples, n_trees: int, max_depth: int, seed: int) ->
     bins, blocks = run_together(
         examples.rows.sparkSession,
         lambda: learn_bins(examples),
-        lambda: materialize(_deal_blocks(examples, n_trees)),
+        lambda: materialize(_with_samples(_deal_blocks(examples, n_trees), n_classes, seed)),
     )
 
     def tally(count: Callable[[Block], Iterator[dict]], schema: str) -> DataFrame:
         def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if own := list(batches):
-                block = Block(pa.concat_batches(own), bins, n_classes, seed)
+                block = SampledBlock(pa.concat_batches(own), bins, n_classes, seed)
                 yield from map(pa.record_batch, count(block))
 
         return blocks.mapInArrow(in_task, schema)
 
     def best_tests(depth: int, splits: Nodes, growing: Nodes) -> pa.Table:
-        count = partial(Block.test_tallies, depth=depth, splits=splits, growing=growing)
-        return _best_tests(tally(count, _TALLY_SCHEMA), n_blocks).toArrow()
+        places = growing._replace(tallies=growing.tallies[:, :0])
+
+        def count(block: Block) -> Iterator[dict]:
+            return (_packed(own, block.number) for own in block.test_tallies(depth, splits, places))
+
+        return _best_tests(tally(count, _TALLY_SCHEMA), growing.tallies, n_blocks).toArrow()
 
     roots = tally(Block.root_tallies, _ROOT_SCHEMA).groupBy("tree", "label").sum("drawn").toArrow()
     return ForestModel(grow(roots, best_tests, n_trees, max_depth, n_classes), bins)
@@ -159,27 +168,57 @@ def _deal_blocks(examples: Examples, n_trees: int) -> DataFrame:
     )
 
 
-def _best_tests(tallies: DataFrame, n_blocks: int) -> DataFrame:
+def _with_samples(blocks: DataFrame, n_classes: int, seed: int) -> DataFrame:
+    """The rows of a ``SampledBlock`` in each partition."""
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if own := list(batches):
+            block = Block(pa.concat_batches(own), Bins(np.empty(0, np.int64), 0), n_classes, seed)
+            rows = [{"sample": SampledBlock.pack(block.bootstrap(tree))} for tree in block.trees]
+            yield from (batch.cast(arrow_schema) for batch in own)
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    widened = blocks.withColumn("sample", F.lit(None).cast("binary"))
+    schema = widened.schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+    return widened.mapInArrow(in_task, schema)
+
+
+def _best_tests(tallies: DataFrame, class_sizes: np.ndarray, n_blocks: int) -> DataFrame:
     """Per node, the test that lowers Gini impurity most, with the reports that pass it by class."""
-    if n_blocks <= FEW_BLOCKS:
-        tallies = tallies.repartition("node")
-    # Once the blocks are added up, a node has at most one row per candidate test and class.
-    cell = [name for name in tallies.columns if name != "passed"]
-    totals = tallies.groupBy(*cell).agg(F.sum("passed").alias("passed"))
-    per_test = "OVER (PARTITION BY node, test)"
-    gain = """(right_squares / right_size + try_divide(left_squares, node_size - right_size)
-               - node_squares / node_size) / node_size"""
-    return (
-        totals.selectExpr(
-            "*",
-            f"sum(passed) {per_test} AS right_size",
-            f"sum(passed * passed) {per_test} AS right_squares",
-            f"node_squares - sum(passed * (2 * class_size - passed)) {per_test} AS left_squares",
-        )
-        .selectExpr("node", "test", "label", "passed", f"{gain} AS gain")
-        .selectExpr("*", "rank() OVER (PARTITION BY node ORDER BY gain DESC, test) AS place")
-        .where(f"place = 1 AND gain > {MIN_GAIN}")
-    )
+
+    def merge(rows: pa.Table) -> pa.Table:
+        return pa.table(_packed(_added_up(rows), rows["block"][0].as_py()))
+
+    def choose(rows: pa.Table) -> pa.Table:
+        return _added_up(rows).best(class_sizes)
+
+    # Once some blocks are added up, a node has at most one count per candidate test and class.
+    while n_blocks > FEW_BLOCKS:
+        n_blocks = math.ceil(n_blocks / (FEW_BLOCKS + 1))
+        shares = tallies.withColumn("block", F.col("block") % n_blocks).groupBy("lane", "block")
+        tallies = shares.applyInArrow(merge, _TALLY_SCHEMA)
+    return tallies.groupBy("lane").applyInArrow(choose, _BEST_SCHEMA)
+
+
+def _packed(tallies: Tallies, block: int) -> dict:
+    """The columns of one row per node, which costs far less to shuffle than one per count."""
+    firsts = np.flatnonzero(np.diff(tallies.node, prepend=-1))
+    node, offsets = tallies.node[firsts], np.append(firsts, len(tallies.node)).astype(np.int32)
+    return {
+        "block": np.full(len(node), block),
+        "lane": node // LANE_NODES,
+        "node": node,
+        "test": pa.ListArray.from_arrays(offsets, tallies.test.astype(np.int32)),
+        "label": pa.ListArray.from_arrays(offsets, tallies.label.astype(np.int32)),
+        "passed": pa.ListArray.from_arrays(offsets, tallies.passed),
+    }
+
+
+def _added_up(rows: pa.Table) -> Tallies:
+    node = rows["node"].to_numpy().repeat(pc.list_value_length(rows["test"]).to_numpy())
+    test, label, passed = (pc.list_flatten(rows[name]).to_numpy() for name in Tallies._fields[1:])
+    return Tallies.added_up((node, test, label), passed)
 
 
 def _list_array(matrix: np.ndarray) -> pa.ListArray:
@@ -194,7 +233,7 @@ class _ForestWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         nodes = self.model.nodes
-        table = pa.table(nodes._replace(tallies=_list_array(nodes.tallies))._asdict())
+        table = pa.table(nodes._replace(tallies=_list_array(nodes.tallies.astype(float)))._asdict())
         bins = pa.table({name: [value] for name, value in self.model.bins._asdict().items()})
         spark = self.sparkSession
         run_together(

@@ -7,7 +7,8 @@ only at those: in each tree, a text just remembers the last split at which it tu
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ MAX_BINS = 32
 LEAF = -1
 # A task takes as many trees at a time as keep its pairs of tree and text in the processor's cache.
 PAIRS_AT_A_TIME = 50_000
+# Likewise, the pairs of text and class whose votes are added up at a time.
+SHARES_AT_A_TIME = 15_000
 # A smaller fall in Gini impurity is an error of floating-point arithmetic.
 MIN_GAIN = 1e-12
 # A forest holds a tally for each node and class, and is sent to every executor.
@@ -77,6 +80,38 @@ class Nodes(NamedTuple):
         return self._replace(tallies=self.tallies[:, :0]).pick(self.test != LEAF)
 
 
+class Tallies(NamedTuple):
+    """The drawn reports that have ``passed``, sorted by growing node, candidate test and class."""
+
+    node: np.ndarray
+    test: np.ndarray
+    label: np.ndarray
+    passed: np.ndarray
+
+    @classmethod
+    def added_up(cls, cell: Sequence[np.ndarray], passed: np.ndarray) -> "Tallies":
+        """The totals of counts that each have a node, a test and a class."""
+        shape = [int(part.max(initial=0)) + 1 for part in cell]
+        cells, position = np.unique(np.ravel_multi_index(cell, shape), return_inverse=True)
+        return cls(*np.unravel_index(cells, shape), np.bincount(position, passed).astype(float))
+
+    def best(self, class_sizes: np.ndarray) -> pa.Table:
+        """Of complete tallies, those of the test that lowers each node's Gini impurity most."""
+        node, passed = self.node, self.passed
+        opens = np.diff(node << 32 | self.test, prepend=-1) != 0
+        test, owner = np.cumsum(opens) - 1, node[opens]
+        nodes, seat = np.unique(owner, return_inverse=True)
+        own = class_sizes[nodes].astype(float)
+        size, squares = own.sum(axis=1)[seat], np.square(own).sum(axis=1)[seat]
+        right_size, right_squares = np.bincount(test, passed), np.bincount(test, passed * passed)
+        lost = np.bincount(test, passed * (2 * own[seat[test], self.label] - passed))
+        sides = right_squares / right_size + (squares - lost) / np.maximum(size - right_size, 1)
+        gain = (sides - squares / size) / size
+        best = np.lexsort((-gain, owner))[owner.searchsorted(nodes)]
+        kept = np.isin(test, best[gain[best] > MIN_GAIN])
+        return pa.table([column[kept] for column in self], self._fields)
+
+
 class TermIndex:
     """The texts of one task, listed under every test that they pass."""
 
@@ -89,18 +124,25 @@ class TermIndex:
         self.tests = tests[order]
         self.texts = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())[cell[order]]
         self.starts = np.cumsum(np.bincount(tests + 1, minlength=bins.n_terms * MAX_BINS + 1))
+        self.by_test = _as_runs(self.texts, self.starts)
+        self.by_term = _as_runs(self.texts, self.starts[::MAX_BINS])
 
     def portions(self, trees: range) -> Iterator[range]:
         """The trees, cut into runs that are routed together."""
         size = PAIRS_AT_A_TIME // (self.n_texts + 1) + 1
         return (trees[start : start + size] for start in range(0, len(trees), size))
 
-    def entries(self, first_tests: np.ndarray, n_tests: int) -> tuple[np.ndarray, np.ndarray]:
-        """For every entry under some runs of tests: the index of its run, and its own position."""
-        return _enumerate_ranges(self.starts[first_tests], self.starts[first_tests + n_tests])
+    def pairs(
+        self, runs: pa.Array, chosen: np.ndarray, trees: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of tree and text in some runs that each have a tree, and the runs' lengths."""
+        _, offsets, data = runs.take(chosen).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(chosen) + 1) // self.texts.itemsize
+        texts, lengths = np.frombuffer(data, self.texts.dtype, bounds[-1]), bounds[1:] - bounds[:-1]
+        return texts + (trees * self.n_texts).repeat(lengths) if trees.any() else texts, lengths
 
-    def locate(self, n_trees: int, splits: Nodes, ends: Nodes) -> np.ndarray:
-        """Per tree and text, the index in ``ends`` of the node where the text stops, or -1."""
+    def route(self, n_trees: int, splits: Nodes, ends: Nodes) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of tree and text's last turn, and each turn's index in ``ends``, or -1."""
 
         def last_turn(nodes: Nodes) -> np.ndarray:
             # Splits are numbered after the trees, whose own numbers stand for "no turn yet".
@@ -108,17 +150,22 @@ class TermIndex:
             split = (splits.tree << 32 | splits.path).searchsorted(nodes.tree << 32 | parent)
             return np.where(parent == 0, nodes.tree, n_trees + split)
 
-        turns, turn_before = np.arange(n_trees).repeat(self.n_texts), last_turn(splits)
+        n_turns = n_trees + len(splits.path)
+        next_turn = np.arange(n_turns, dtype=np.min_scalar_type(n_turns))
+        turns = next_turn[:n_trees].repeat(self.n_texts)
+        turn_before = last_turn(splits).astype(turns.dtype)
         _, levels = np.frexp(splits.path)
-        for level in np.unique(levels):
-            at_level = np.flatnonzero(levels == level)
-            run, entry = self.entries(splits.test[at_level], 1)
-            pair = (splits.tree[at_level] * self.n_texts)[run] + self.texts[entry]
-            arrived = np.flatnonzero(turns[pair] == turn_before[at_level][run])
-            turns[pair[arrived]] = n_trees + at_level[run[arrived]]
-        end_of_turn = np.full(n_trees + len(splits.path), -1)
+        order = np.argsort(levels, kind="stable")
+        pairs, lengths = self.pairs(self.by_test, splits.test[order], splits.tree[order])
+        needed, bounds = turn_before[order].repeat(lengths), np.append(0, np.cumsum(lengths))
+        for first, stop in pairwise(np.cumsum(np.bincount(levels))):
+            at_level, own = order[first:stop], slice(bounds[first], bounds[stop])
+            next_turn[turn_before[at_level]] = n_trees + at_level
+            (arrived,) = (turns.take(pairs[own]) == needed[own]).nonzero()
+            turns[pairs[own].take(arrived)] = next_turn.take(needed[own].take(arrived))
+        end_of_turn = np.full(n_turns, -1)
         end_of_turn[last_turn(ends)] = np.arange(len(ends.path))
-        return end_of_turn[turns].reshape(n_trees, self.n_texts)
+        return turns, end_of_turn
 
 
 class Block:
@@ -138,8 +185,9 @@ class Block:
         # Most examples are single reports. Dealing out their total is the same draw, but faster.
         n_single = self.weights.searchsorted(2)
         dealt = random.integers(n_single, size=random.poisson(n_single))
-        merged = random.poisson(self.weights[n_single:])
-        return np.concatenate([np.bincount(dealt, minlength=n_single), merged])
+        drawn = np.bincount(dealt, minlength=len(self.weights))
+        drawn[n_single:] = random.poisson(self.weights[n_single:])
+        return drawn
 
     def deal_terms(self, tree: int, depth: int, n_nodes: int) -> np.ndarray:
         """Random hands of candidate terms, alike in all blocks. The nodes take them in turn."""
@@ -154,26 +202,13 @@ class Block:
         tree, label = drawn.nonzero()
         yield {"tree": tree + self.trees.start, "label": label, "drawn": drawn[tree, label]}
 
-    def test_tallies(
-        self, depth: int, splits: Nodes, growing: Nodes
-    ) -> Iterator[dict[str, np.ndarray]]:
+    def test_tallies(self, depth: int, splits: Nodes, growing: Nodes) -> Iterator[Tallies]:
         """Per growing node, candidate test and class, the drawn reports that pass the test."""
         for trees in self.index.portions(self.trees):
-            own = growing.of(trees)
-            node, test, label, passed = self._tally(trees, depth, splits.of(trees), own)
-            yield {
-                "node": node + growing.tree.searchsorted(trees.start),
-                "test": test,
-                "label": label,
-                "passed": passed,
-                "class_size": own.tallies[node, label],
-                "node_size": own.tallies.sum(axis=1)[node],
-                "node_squares": np.square(own.tallies).sum(axis=1)[node],
-            }
-
-    def _tally(
-        self, trees: range, depth: int, splits: Nodes, growing: Nodes
-    ) -> tuple[np.ndarray, ...]:
+            found = self._tally(trees, depth, splits.of(trees), growing.of(trees))
+            yield found._replace(node=found.node + growing.tree.searchsorted(trees.start))
+
+    def _tally(self, trees: range, depth: int, splits: Nodes, growing: Nodes) -> Tallies:
         # Give every node one of its tree's hands.
         n_nodes = np.bincount(growing.tree, minlength=len(trees))
         dealt = [self.deal_terms(tree, depth, n) for tree, n in zip(trees, n_nodes, strict=True)]
@@ -182,22 +217,56 @@ class Block:
         _, seat = _enumerate_ranges(np.zeros_like(n_nodes), n_nodes)
         hand_of_node = tree_of_hand.searchsorted(growing.tree) + seat % n_hands[growing.tree]
 
-        # For each pair of tree and drawn text, find the node that it sits in and that node's hand.
-        node_of_pair = self.index.locate(len(trees), splits, growing).ravel()
-        drawn = np.concatenate([self.bootstrap(tree) for tree in trees])
-        hand_of_pair = np.where(drawn > 0, np.append(hand_of_node, -1)[node_of_pair], -1)
+        # A text's last turn in a tree gives the node that it sits in, and that node's hand.
+        index = self.index
+        turns, node_of_turn = index.route(len(trees), splits, growing)
+        numbers = np.arange(len(hands) + 1, dtype=np.min_scalar_type(len(hands)))
+        hand_of_turn = numbers[np.append(hand_of_node, -1)[node_of_turn]]
 
         # A text that has a dealt term counts only if its own node holds that term's hand.
-        card, entry = self.index.entries(hands.ravel() * MAX_BINS, MAX_BINS)
-        hand = card // hands.shape[1]
-        pair = (tree_of_hand * self.index.n_texts)[hand] + self.index.texts[entry]
-        counted = np.flatnonzero(hand_of_pair[pair] == hand)
-        pair, entry = pair[counted], entry[counted]
-
-        shape = (len(growing.tree) + 1, self.n_terms * MAX_BINS, self.n_classes)
-        cell = (node_of_pair[pair], self.index.tests[entry], self.labels[self.index.texts[entry]])
-        cells, position = np.unique(np.ravel_multi_index(cell, shape), return_inverse=True)
-        return *np.unravel_index(cells, shape), np.bincount(position, drawn[pair]).astype(float)
+        terms, hand = hands.ravel(), numbers[:-1].repeat(hands.shape[1])
+        pairs, lengths = index.pairs(index.by_term, terms, tree_of_hand[hand])
+        (counted,) = (hand_of_turn.take(turns.take(pairs)) == hand.repeat(lengths)).nonzero()
+        drawn = self._drawn(trees).take(pairs.take(counted))
+        (in_sample,) = (drawn > 0).nonzero()
+        counted, stops = counted[in_sample], np.cumsum(lengths)
+        n_counted = np.diff(counted.searchsorted(stops), prepend=0)
+        entry = counted + (index.starts[(terms + 1) * MAX_BINS] - stops).repeat(n_counted)
+
+        node = node_of_turn.take(turns.take(pairs.take(counted)))
+        cell = (node, index.tests[entry], self.labels[index.texts[entry]])
+        return Tallies.added_up(cell, drawn[in_sample])
+
+    def _drawn(self, trees: range) -> np.ndarray:
+        samples = [self.bootstrap(tree) for tree in trees]
+        return np.concatenate(samples) if len(trees) > 1 else samples[0]
+
+
+class SampledBlock(Block):
+    """A block that reads its trees' samples, which is quicker than drawing them on every level.
+
+    Its examples are followed by one row for each tree, which has only a ``sample``.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, bins: Bins, n_classes: int, seed: int):
+        n_examples = rows["sample"].null_count
+        super().__init__(rows[:n_examples], bins, n_classes, seed)
+        self._samples = rows["sample"][n_examples:]
+
+    @staticmethod
+    def pack(drawn: np.ndarray) -> bytes:
+        """A sample in about two bits per example. The few counts that fill a byte are listed."""
+        small = pa.compress(np.minimum(drawn, 255).astype(np.uint8), "zstd", asbytes=True)
+        return len(small).to_bytes(8) + small + drawn[drawn >= 255].tobytes()
+
+    def bootstrap(self, tree: int) -> np.ndarray:
+        packed = self._samples[tree - self.trees.start].as_py()
+        end = 8 + int.from_bytes(packed[:8])
+        small = np.frombuffer(pa.decompress(packed[8:end], len(self.weights), "zstd"), np.uint8)
+        large = np.frombuffer(packed[end:], np.int64)
+        drawn = small.astype(np.min_scalar_type(large.max(initial=0)))
+        drawn[small == 255] = large
+        return drawn
 
 
 def grow(
@@ -214,7 +283,8 @@ def grow(
     """
     _check_size(n_trees, n_classes)
     tree, label, drawn = (column.to_numpy() for column in roots.columns)
-    tallies = np.zeros((n_trees, n_classes))
+    # No node has more of a class than its root, so a narrow type holds all tallies.
+    tallies = np.zeros((n_trees, n_classes), np.min_scalar_type(int(drawn.max(initial=0))))
     tallies[tree, label] = drawn
     nodes = Nodes(np.arange(n_trees), np.ones(n_trees, np.int64), np.full(n_trees, LEAF), tallies)
     for depth in range(max_depth):
@@ -229,11 +299,15 @@ def grow(
 def vote(index: TermIndex, splits: Nodes, leaves: Nodes) -> np.ndarray:
     """Per text, the mean over the trees of the class shares in the leaf that it reaches."""
     total = np.zeros((index.n_texts, leaves.tallies.shape[1]))
+    step = SHARES_AT_A_TIME // total.shape[1] + 1
     for trees in index.portions(range(leaves.tree[-1] + 1)):
         own = leaves.of(trees)
-        shares = _row_shares(own.tallies)
-        for reached in index.locate(len(trees), splits.of(trees), own):
-            total += shares.take(reached, axis=0)
+        turns, leaf_of_turn = index.route(len(trees), splits.of(trees), own)
+        shares, turns = _row_shares(own.tallies)[leaf_of_turn], turns.reshape(len(trees), -1)
+        for first in range(0, len(total), step):
+            part = total[first : first + step]
+            for reached in turns[:, first : first + step]:
+                part += shares.take(reached, axis=0)
     return _row_shares(total)
 
 
@@ -266,6 +340,12 @@ def _row_shares(amounts: np.ndarray) -> np.ndarray:
     return amounts / np.where(sums > 0, sums, 1)
 
 
+def _as_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of numbers as byte strings, which Arrow copies whole rather than number by number."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def _enumerate_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every number in every range, with the index of its range."""
     lengths = stops - starts

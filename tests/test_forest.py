@@ -166,3 +166,32 @@ def test_accuracy_is_close_to_that_of_sparks_forest(spark, small_dir):
     models = [grow_forest(corpus.training, 300, 5, seed=0), theirs.fit(unmerged.repartition(8))]
     ours, expected = fold_scores(corpus, models)
     assert ours.accuracy == pytest.approx(expected.accuracy, abs=0.05)
+
+
+def test_stored_samples_are_the_drawn_ones_however_heavy_an_example_is(spark):
+    reports = spark.range(3_000).selectExpr(
+        "id", "string(id % 2) AS category", "concat('w', least(id DIV 9, 40)) AS descript"
+    )
+    examples = build_corpus(reports, ["id"]).training
+    (block,), _ = blocks_of(examples, seed=2)
+    rows = forest._with_samples(forest._deal_blocks(examples, 5), 2, seed=2).toArrow()
+    (batch,) = rows.combine_chunks().to_batches()
+    stored = forest_tasks.SampledBlock(batch, forest.learn_bins(examples), 2, seed=2)
+    assert block.bootstrap(0).max() > 255
+    for tree in range(5):
+        np.testing.assert_array_equal(stored.bootstrap(tree), block.bootstrap(tree))
+
+
+def test_a_block_shuffles_one_row_for_each_growing_node(spark, monkeypatch):
+    reports = spark.range(600).selectExpr(
+        "id", "string(id % 3) AS category", "concat('w', id % 7, ' v', id % 9) AS descript"
+    )
+    real_choice, sizes = forest._best_tests, []
+
+    def choose(tallies, *rest):
+        sizes.append(tallies.count())
+        return real_choice(tallies, *rest)
+
+    monkeypatch.setattr(forest, "_best_tests", choose)
+    grow_forest(build_corpus(reports, ["id"]).training, 4, 1, seed=0)
+    assert sizes == [4]
