@@ -19,6 +19,7 @@ from blotter.learning.forest_tasks import (
     grow,
     vote,
 )
+from blotter.learning.logistic_tasks import LogisticLoss
 from blotter.learning.optimise import minimise
 from blotter.operators.bag_of_words import MIN_TEXTS, VOCABULARY_SIZE
 
@@ -72,6 +73,24 @@ class Training(NamedTuple):
         """The weights by class and example."""
         return (np.arange(self.labels.max() + 1)[:, None] == self.labels) * self.weights
 
+    def examples(self, **constants: int) -> pa.RecordBatch:
+        """The examples as the tasks of a Spark fit get them, with some constant columns."""
+        columns = {name: np.full(len(self.labels), value) for name, value in constants.items()}
+        columns["terms"], columns["counts"] = self.words.lists()
+        return pa.record_batch(columns | {"label_code": self.labels, "weight": self.weights})
+
+
+class _LastingBlock(Block):
+    """A block that serves all levels of its trees, and so draws each tree's sample only once."""
+
+    def __init__(self, examples: pa.RecordBatch, bins: Bins, n_classes: int, seed: int):
+        super().__init__(examples, bins, n_classes, seed)
+        samples = map(super().bootstrap, self.trees)
+        self._samples = [drawn.astype(np.min_scalar_type(drawn.max())) for drawn in samples]
+
+    def bootstrap(self, tree: int) -> np.ndarray:
+        return self._samples[tree - self.trees.start]
+
 
 def try_on_batch(
     words: Counts, categories: np.ndarray, trains: np.ndarray, classifiers: Sequence[Classifier]
@@ -125,43 +144,18 @@ def _bayes(settings: Bayes, training: Training, tested: Counts) -> np.ndarray:
 
 
 def _logistic(settings: Logistic, training: Training, tested: Counts) -> np.ndarray:
-    """L-BFGS on centred features of unit variance. A class's last parameter is its intercept."""
-    words, n_terms, n = training.words, training.n_terms, training.weights.sum()
-    wanted, shares = training.by_class / n, training.weights / n
-    (mean,) = words.totals(shares[None], n_terms)
-    (squares,) = words._replace(counts=words.counts**2).totals(shares[None], n_terms)
-    deviation = np.sqrt(np.maximum(squares - mean**2, 0) * n / max(n - 1, 1))
-    scale = np.divide(1, deviation, out=np.zeros(n_terms), where=deviation > 1e-6)
-
-    def margins(theta: np.ndarray, of: Counts) -> np.ndarray:
-        slopes = theta[:, :-1] * scale
-        return of.times(slopes) + (theta[:, -1] - slopes @ mean)[:, None]
-
-    def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
-        theta = flat.reshape(len(wanted), -1)
-        scores, penalised = margins(theta, words), settings.reg_param * theta[:, :-1]
-        scores -= scores.max(axis=0)
-        odds = np.exp(scores)
-        errors = odds * (shares / odds.sum(axis=0)) - wanted
-        surplus = errors.sum(axis=1, keepdims=True)
-        slopes = (words.totals(errors, n_terms) - surplus * mean) * scale + penalised
-        value = shares @ np.log(odds.sum(axis=0)) - np.vdot(wanted, scores)
-        return value + np.vdot(penalised, theta[:, :-1]) / 2, np.hstack([slopes, surplus]).ravel()
-
-    start = np.column_stack([np.zeros((len(wanted), n_terms)), np.log1p(n * wanted.sum(axis=1))])
-    theta = minimise(loss, start.ravel(), settings.max_iter).reshape(start.shape)
-    return margins(theta, tested).argmax(axis=0)
+    degrees = max(training.weights.sum() - 1, 1)
+    loss = LogisticLoss(training.examples(), training.n_terms, settings.reg_param, degrees)
+    slopes, intercepts = loss.parameters(minimise(loss, loss.start(), settings.max_iter))
+    return (tested.times(slopes.T) + intercepts[:, None]).argmax(axis=0)
 
 
 def _forest(settings: Forest, training: Training, tested: Counts) -> np.ndarray:
     words, n_classes = training.words, training.labels.max() + 1
     edges = choose_thresholds(words.terms, words.counts, training.weights[words.rows])
-    bins, same = Bins(edges, training.n_terms), np.ones(len(training.labels), np.int64)
-    examples = pa.record_batch(
-        [0 * same, 0 * same, settings.n_trees * same, *words.lists(), *training[1:3]],
-        ["block", "first_tree", "stop_tree", "terms", "counts", "label_code", "weight"],
-    )
-    block = Block(examples, bins, n_classes, settings.seed)
+    bins = Bins(edges, training.n_terms)
+    examples = training.examples(block=0, first_tree=0, stop_tree=settings.n_trees)
+    block = _LastingBlock(examples, bins, n_classes, settings.seed)
 
     def best_tests(depth: int, splits: Nodes, growing: Nodes) -> pa.Table:
         parts = block.test_tallies(depth, splits, growing)

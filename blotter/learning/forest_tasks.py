@@ -8,6 +8,7 @@ only at those: in each tree, a text just remembers the last split at which it tu
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -178,10 +179,11 @@ class Block:
         self.labels = examples["label_code"].to_numpy()
         self.weights = examples["weight"].to_numpy()
         self.n_terms, self.n_classes, self.seed = bins.n_terms, n_classes, seed
+        self._random = np.random.default_rng(seed)
 
     def bootstrap(self, tree: int) -> np.ndarray:
         """How often the tree draws each example: the sum of one Poisson(1) draw per report."""
-        random = np.random.default_rng([self.seed, tree, 0, self.number])
+        random = self._seeded(tree, 0, self.number)
         # Most examples are single reports. Dealing out their total is the same draw, but faster.
         n_single = self.weights.searchsorted(2)
         dealt = random.integers(n_single, size=random.poisson(n_single))
@@ -193,8 +195,7 @@ class Block:
         """Random hands of candidate terms, alike in all blocks. The nodes take them in turn."""
         hand_size = math.isqrt(self.n_terms - 1) + 1
         shape = (min(n_nodes, self.n_terms // hand_size), hand_size)
-        random = np.random.default_rng([self.seed, tree, 1 + depth])
-        return random.choice(self.n_terms, shape, replace=False)
+        return self._seeded(tree, 1 + depth).choice(self.n_terms, shape, replace=False)
 
     def root_tallies(self) -> Iterator[dict[str, np.ndarray]]:
         """The reports of each class in each tree's bootstrap sample."""
@@ -237,6 +238,10 @@ class Block:
         cell = (node, index.tests[entry], self.labels[index.texts[entry]])
         return Tallies.added_up(cell, drawn[in_sample])
 
+    def _seeded(self, *purpose: int) -> np.random.Generator:
+        self._random.bit_generator.state = _first_state(self.seed, *purpose)
+        return self._random
+
     def _drawn(self, trees: range) -> np.ndarray:
         samples = [self.bootstrap(tree) for tree in trees]
         return np.concatenate(samples) if len(trees) > 1 else samples[0]
@@ -329,6 +334,12 @@ def _branch(nodes: Nodes, candidates: np.ndarray, best: pa.Table) -> Nodes:
     return grown.pick(np.lexsort((grown.path, grown.tree)))
 
 
+@lru_cache(maxsize=4_096)
+def _first_state(*seed: int) -> dict:
+    """Seeding a generator takes longer than the draws of a small batch, and all use these seeds."""
+    return np.random.default_rng(seed).bit_generator.state
+
+
 def _check_size(n_nodes: int, n_classes: int) -> None:
     if n_nodes * n_classes > MAX_TALLIES:
         raise ValueError(f"{n_nodes:,} nodes of {n_classes:,} classes: use fewer or lower trees")
