@@ -69,3 +69,9 @@ def test_logging_predictions_sends_no_gradients_to_the_driver(spark, feed_dir, d
     log = streams.stream_prediction_log(spark, feed_dir).collect()
     assert {row.model_name for row in log} == {"lr", "lr_tfidf", "nb", "rf"}
     assert driver_fits == []
+
+
+def test_comparing_scores_sends_no_gradients_to_the_driver(spark, feed_dir, driver_fits):
+    scores = streams.stream_score_comparison(spark, feed_dir)
+    assert scores.where("metric = 'accuracy'").first().lr > 0.5
+    assert driver_fits == []
