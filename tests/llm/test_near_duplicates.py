@@ -128,3 +128,10 @@ def test_estimates_are_unbiased_and_vary_less_than_those_of_minhash():
     estimates = (a == b).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.65 * 0.25 / n_slots
+
+
+def test_dropping_shuffles_the_documents_only_once(spark, many_partitions):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "A b c"), (2, "A b c"), (3, None), (None, "a b c")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert tuples(kept) == [(None, "a b c"), (1, "a b c"), (3, None)]
