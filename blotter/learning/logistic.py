@@ -1,26 +1,27 @@
-"""Fitting logistic regression without sending whole models around in every iteration.
+"""Fitting logistic regression so that only finished models reach the driver.
 
-In each iteration of Spark ML, every task sends out a gradient as large as the model, and the driver
-keeps twenty such vectors for each running fit. That pays only if a task has far more word counts
-than the model has parameters, so the examples are dealt into blocks of bounded size, not over all
-cores. A single block has nothing to exchange: its task takes the same steps on its own and returns
-just the models. Penalties, folds and batches then keep the cores busy side by side.
+In each iteration, every task sends out a gradient as large as the model. That pays only if a task
+has far more word counts than the model has parameters, so the examples are dealt into blocks of
+bounded size, not over all cores. The steps are those of Spark ML, which would collect each gradient
+on the driver. A single block has nothing to exchange: its task takes the steps on its own.
+Penalties, folds and batches then keep the cores busy side by side.
 """
 
 import math
-from collections import deque
 from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.ml.wrapper import JavaWrapper
+from pyspark.sql import DataFrame
 
 from blotter.functions.vectors import vector_cells
 from blotter.learning.corpus import Examples
+from blotter.learning.logistic_blocks import fit_blocks
 from blotter.learning.logistic_tasks import LogisticLoss
-from blotter.learning.optimise import descend
+from blotter.learning.optimise import points_at
 
 # The most examples and word counts, together, in a block. Each takes about 50 bytes in its task.
 BLOCK_CELLS = 10_000_000
@@ -40,46 +41,44 @@ def fit_logistic(
     settings = {"family": "multinomial", "labelCol": "label_code", "weightCol": "weight"}
     estimators = [LogisticRegression(regParam=penalty, maxIter=cap, **settings) for cap in caps]
     n_blocks = math.ceil((examples.n_distinct + examples.n_cells) / BLOCK_CELLS)
-    if n_blocks > 1 or examples.n_classes * examples.n_features > MAX_TASK_PARAMETERS:
-        blocks = examples.rows.coalesce(n_blocks)
-        return [estimator.fit(blocks) for estimator in estimators]
-    found = _fit_block(examples, penalty, degrees, sorted(set(caps)))
-    return [_as_model(estimator, *found[estimator.getMaxIter()]) for estimator in estimators]
+    terms, counts = vector_cells("features")
+    rows = examples.rows.withColumns({"terms": terms, "counts": counts}).drop("features")
+    n_terms, rising = examples.n_features, sorted(set(caps))
+    if n_blocks > 1:
+        found = fit_blocks(rows, n_blocks, n_terms, penalty, degrees, rising)
+    elif examples.n_classes * n_terms > MAX_TASK_PARAMETERS:
+        return [estimator.fit(examples.rows.coalesce(1)) for estimator in estimators]
+    else:
+        found = _fit_block(rows, n_terms, penalty, degrees, rising)
+    by_cap = dict(zip(rising, found, strict=True))
+    return [_as_model(estimator, *by_cap[estimator.getMaxIter()]) for estimator in estimators]
 
 
 def _fit_block(
-    examples: Examples, penalty: float, degrees: float, caps: Sequence[int]
-) -> dict[int, list[pa.ListScalar]]:
+    rows: DataFrame, n_terms: int, penalty: float, degrees: float, caps: Sequence[int]
+) -> list[tuple[np.ndarray, np.ndarray]]:
     """The slopes and the intercepts at each of some rising caps, all from one descent."""
-    n_terms = examples.n_features
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loss = LogisticLoss(pa.concat_batches(list(batches)), n_terms, penalty, degrees)
-        latest = deque([loss.start()], maxlen=1)
-        points = descend(loss, latest[0])
-        for done, cap in pairwise([0, *caps]):
-            latest.extend(islice(points, cap - done))
-            slopes, intercepts = loss.parameters(latest[0])
-            centred = intercepts - intercepts.mean()
-            yield pa.record_batch({"cap": [cap], "slopes": [slopes.ravel()], "offsets": [centred]})
+        for slopes, intercepts in map(loss.parameters, points_at(loss, loss.start(), caps)):
+            yield pa.record_batch({"slopes": [slopes.ravel()], "intercepts": [intercepts]})
 
-    terms, counts = vector_cells("features")
-    rows = examples.rows.withColumns({"terms": terms, "counts": counts}).drop("features")
-    schema = "cap bigint, slopes array<double>, offsets array<double>"
+    schema = "slopes array<double>, intercepts array<double>"
     found = rows.coalesce(1).mapInArrow(in_task, schema).toArrow()
-    return {cap.as_py(): parameters for cap, *parameters in zip(*found.columns, strict=True)}
+    return list(zip(found["slopes"].to_numpy(), found["intercepts"].to_numpy(), strict=True))
 
 
 def _as_model(
-    estimator: LogisticRegression, slopes: pa.ListScalar, intercepts: pa.ListScalar
+    estimator: LogisticRegression, slopes: np.ndarray, intercepts: np.ndarray
 ) -> LogisticRegressionModel:
     """Spark ML's own model with these parameters, so that any Spark program can load it."""
     n_classes = len(intercepts)
     model = JavaWrapper._new_java_obj(
         "org.apache.spark.ml.classification.LogisticRegressionModel",
         estimator.uid,
-        DenseMatrix(n_classes, len(slopes) // n_classes, slopes.values.to_numpy()),
-        DenseVector(intercepts.values.to_numpy()),
+        DenseMatrix(n_classes, slopes.size // n_classes, slopes.ravel()),
+        DenseVector(intercepts - intercepts.mean()),
         n_classes,
         True,
     )

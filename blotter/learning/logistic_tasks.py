@@ -1,5 +1,8 @@
 """What a single task does for logistic regression: the loss and gradient of its examples."""
 
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -8,6 +11,9 @@ CELLS_AT_A_TIME = 2_048
 # The most pairs of example and class whose scores are held at once.
 SCORES_AT_A_TIME = 1 << 20
 
+# Adds up a function of some examples over all of them, wherever they lie.
+type AddUp = Callable[[Callable[[pa.RecordBatch], np.ndarray]], np.ndarray]
+
 
 class SparseMatrix:
     """Cells laid out for many products: rows of about one length together, padded with zeros."""
@@ -31,43 +37,61 @@ class SparseMatrix:
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         product = np.zeros((self.n_rows, dense.shape[1]))
-        for rows, columns, values in self.parts:
-            product[rows] += (values @ dense.take(columns, axis=0))[:, 0]
+        self.add_product(dense, product)
         return product
 
+    def add_product(self, dense: np.ndarray, totals: np.ndarray) -> None:
+        """Add the product with a dense matrix to ``totals``, at no cost for rows without cells."""
+        for rows, columns, values in self.parts:
+            totals[rows] += (values @ dense.take(columns, axis=0))[:, 0]
+
+
+class Chunk(NamedTuple):
+    """Examples that are scored at once, each with its share of all reports."""
 
-class LogisticLoss:
+    by_row: SparseMatrix
+    by_term: SparseMatrix
+    labels: np.ndarray
+    shares: np.ndarray
+
+
+class Objective:
     """The mean log loss of weighted examples, with an L2 penalty on centred, scaled features.
 
     A point lists each term's slopes by class, and then the intercepts. A feature's variance is its
-    sum of squared deviations over ``degrees`` of freedom.
+    sum of squared deviations over ``degrees`` of freedom. ``sizes`` are the reports by class.
     """
 
-    def __init__(self, examples: pa.RecordBatch, n_terms: int, penalty: float, degrees: float):
-        labels, weights = examples["label_code"].to_numpy(), examples["weight"].to_numpy()
-        self.sizes, self.penalty, n = np.bincount(labels, weights), penalty, weights.sum()
-        step = SCORES_AT_A_TIME // len(self.sizes) + 1
-        parts = [examples.slice(first, step) for first in range(0, len(examples), step)]
+    def __init__(
+        self, add_up: AddUp, sizes: np.ndarray, n_terms: int, penalty: float, degrees: float
+    ):
+        self.sizes, self.penalty, n = sizes, penalty, sizes.sum()
 
-        self.chunks, self.mean = [], np.zeros(n_terms)
-        for part in parts:
+        def means(part: pa.RecordBatch) -> np.ndarray:
             rows, terms, counts = _cells(part["terms"], part["counts"])
-            shares = part["weight"].to_numpy() / n
-            by_row = SparseMatrix(rows, terms, counts, len(part))
-            by_term = SparseMatrix(terms, rows, counts, n_terms)
-            self.chunks.append((by_row, by_term, part["label_code"].to_numpy(), shares))
-            self.mean += np.bincount(terms, shares[rows] * counts, n_terms)
+            return np.bincount(terms, part["weight"].to_numpy()[rows] / n * counts, n_terms)
 
-        squares, n_without = np.zeros(n_terms), np.full(n_terms, float(n))
-        for part in parts:
+        def deviations(part: pa.RecordBatch) -> np.ndarray:
             rows, terms, counts = _cells(part["terms"], part["counts"])
             copies = part["weight"].to_numpy()[rows]
-            squares += np.bincount(terms, copies * (counts - self.mean[terms]) ** 2, n_terms)
-            n_without -= np.bincount(terms, copies, n_terms)
-        spread = np.sqrt(squares + n_without * self.mean**2)
-        varies = spread > 1e-9 * self.mean * np.sqrt(n)
+            squares = copies * (counts - mean[terms]) ** 2
+            return np.stack([np.bincount(terms, of, n_terms) for of in (squares, copies)])
+
+        self.mean = mean = add_up(means)
+        squares, n_with = add_up(deviations)
+        spread = np.sqrt(squares + (n - n_with) * mean**2)
+        varies = spread > 1e-9 * mean * np.sqrt(n)
         self.scale = np.divide(np.sqrt(degrees), spread, out=np.zeros(n_terms), where=varies)
 
+    def lay_out(self, examples: pa.RecordBatch) -> Iterator[Chunk]:
+        """Some examples in the form that ``loss`` takes."""
+        for part in _parts(examples, len(self.sizes)):
+            rows, terms, counts = _cells(part["terms"], part["counts"])
+            shares = part["weight"].to_numpy() / self.sizes.sum()
+            by_row = SparseMatrix(rows, terms, counts, len(part))
+            by_term = SparseMatrix(terms, rows, counts, len(self.mean))
+            yield Chunk(by_row, by_term, part["label_code"].to_numpy(), shares)
+
     def start(self) -> np.ndarray:
         """The point that predicts by the sizes of the classes alone."""
         return np.append(np.zeros(len(self.mean) * len(self.sizes)), np.log1p(self.sizes))
@@ -78,12 +102,13 @@ class LogisticLoss:
         slopes = theta[:-1] * self.scale[:, None]
         return slopes, theta[-1] - self.mean @ slopes
 
-    def __call__(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+    def loss(self, point: np.ndarray, chunks: Iterable[Chunk]) -> tuple[float, np.ndarray]:
+        """The penalty plus the share of some examples in the loss, and the gradient of that."""
         slopes, intercepts = self.parameters(point)
         penalised = point[: slopes.size]
         value, gradient = self.penalty * (penalised @ penalised) / 2, np.zeros_like(point)
         totals, surplus = gradient[: slopes.size].reshape(slopes.shape), gradient[slopes.size :]
-        for by_row, by_term, labels, shares in self.chunks:
+        for by_row, by_term, labels, shares in chunks:
             scores, true = by_row @ slopes, (np.arange(len(labels)), labels)
             scores += intercepts
             scores -= scores.max(axis=1, keepdims=True)
@@ -92,7 +117,7 @@ class LogisticLoss:
             value += shares @ (np.log(sums) - scores[true])
             errors *= (shares / sums)[:, None]
             errors[true] -= shares
-            totals += by_term @ errors
+            by_term.add_product(errors, totals)
             surplus += errors.sum(axis=0)
         totals -= np.outer(self.mean, surplus)
         totals *= self.scale[:, None]
@@ -100,6 +125,24 @@ class LogisticLoss:
         return value, gradient
 
 
+class LogisticLoss(Objective):
+    """The objective of examples that all lie in this task, as a function of the point."""
+
+    def __init__(self, examples: pa.RecordBatch, n_terms: int, penalty: float, degrees: float):
+        sizes = np.bincount(examples["label_code"].to_numpy(), examples["weight"].to_numpy())
+        parts = _parts(examples, len(sizes))
+        super().__init__(lambda of: sum(map(of, parts)), sizes, n_terms, penalty, degrees)
+        self.chunks = list(self.lay_out(examples))
+
+    def __call__(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+        return self.loss(point, self.chunks)
+
+
+def _parts(examples: pa.RecordBatch, n_classes: int) -> list[pa.RecordBatch]:
+    step = SCORES_AT_A_TIME // n_classes + 1
+    return [examples.slice(first, step) for first in range(0, len(examples), step)]
+
+
 def _cells(terms: pa.ListArray, counts: pa.ListArray) -> tuple[np.ndarray, ...]:
     """The row, the term and the count of every cell."""
     rows = np.arange(len(terms), dtype=np.int32).repeat(terms.value_lengths().to_numpy())

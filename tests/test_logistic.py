@@ -1,12 +1,15 @@
 """Logistic regression in blocks. All reports and feed lines are made up for the tests."""
 
+import pickle
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression
 
-from blotter.learning import logistic, logistic_tasks
+from blotter.learning import logistic, logistic_blocks, logistic_tasks
 from blotter.learning.classifiers import Logistic, fit_all
 from blotter.learning.corpus import build_corpus
 from blotter.plans import streams
@@ -27,6 +30,15 @@ def driver_fits(monkeypatch):
     return n_tasks
 
 
+def assert_like_spark_ml(examples, *fitted):
+    """The models equal each other, and the one that Spark ML fits with their settings."""
+    names = ("regParam", "maxIter", "family", "labelCol", "weightCol")
+    estimator = LogisticRegression(**{name: fitted[0].getOrDefault(name) for name in names})
+    for models in combinations([*fitted, estimator.fit(examples.rows.coalesce(2))], 2):
+        np.testing.assert_allclose(*(one.coefficientMatrix.toArray() for one in models), atol=1e-8)
+        np.testing.assert_allclose(*(one.interceptVector.toArray() for one in models), atol=1e-8)
+
+
 def test_one_block_exchanges_no_gradients_and_gives_the_models_of_several(
     spark, many_partitions, driver_fits, monkeypatch
 ):
@@ -43,10 +55,32 @@ def test_one_block_exchanges_no_gradients_and_gives_the_models_of_several(
 
     monkeypatch.setattr(logistic, "BLOCK_CELLS", examples.n_cells)
     in_two = fit_all(grid, examples)
-    assert driver_fits == [2] * len(grid)
+    assert driver_fits == []
     for models in zip(in_one, in_two, strict=True):
-        np.testing.assert_allclose(*(one.coefficientMatrix.toArray() for one in models), atol=1e-8)
-        np.testing.assert_allclose(*(one.interceptVector.toArray() for one in models), atol=1e-8)
+        assert_like_spark_ml(examples, *models)
+
+
+def test_many_blocks_send_the_driver_one_model_and_no_gradient(
+    spark, many_partitions, driver_fits, monkeypatch
+):
+    chance, words = random.Random(2), [f"w{n}" for n in range(200)]
+    rows = [(n, f"c{n % 40}", " ".join(chance.choices(words[n % 40 :], k=6))) for n in range(900)]
+    reports = spark.createDataFrame(rows, "id int, category string, descript string")
+    examples = build_corpus(reports, ["id"], "tfidf").training
+    real_collect, n_bytes = RDD.collect, []
+
+    def collect(rdd):
+        found = real_collect(rdd)
+        n_bytes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", collect)
+    monkeypatch.setattr(logistic, "BLOCK_CELLS", examples.n_cells // 8)
+    monkeypatch.setattr(logistic_blocks, "FAN_OUT", 4)
+    model = Logistic(max_iter=3).fit(examples)
+    assert driver_fits == []
+    assert 1 < sum(n_bytes) / model.coefficientMatrix.toArray().nbytes < 1.5
+    assert_like_spark_ml(examples, model)
 
 
 def test_a_sparse_product_covers_empty_short_and_very_long_rows(monkeypatch):
