@@ -44,10 +44,8 @@ def fit_logistic(
     terms, counts = vector_cells("features")
     rows = examples.rows.withColumns({"terms": terms, "counts": counts}).drop("features")
     n_terms, rising = examples.n_features, sorted(set(caps))
-    if n_blocks > 1:
+    if n_blocks > 1 or examples.n_classes * n_terms > MAX_TASK_PARAMETERS:
         found = fit_blocks(rows, n_blocks, n_terms, penalty, degrees, rising)
-    elif examples.n_classes * n_terms > MAX_TASK_PARAMETERS:
-        return [estimator.fit(examples.rows.coalesce(1)) for estimator in estimators]
     else:
         found = _fit_block(rows, n_terms, penalty, degrees, rising)
     by_cap = dict(zip(rising, found, strict=True))

@@ -109,3 +109,16 @@ def test_comparing_scores_sends_no_gradients_to_the_driver(spark, feed_dir, driv
     scores = streams.stream_score_comparison(spark, feed_dir)
     assert scores.where("metric = 'accuracy'").first().lr > 0.5
     assert driver_fits == []
+
+
+def test_a_model_too_large_for_one_task_sends_no_gradients_to_the_driver(
+    spark, driver_fits, monkeypatch
+):
+    chance, words = random.Random(3), [f"w{n}" for n in range(30)]
+    rows = [(n, f"c{n % 9}", " ".join(chance.choices(words[n % 9 :], k=4))) for n in range(300)]
+    reports = spark.createDataFrame(rows, "id int, category string, descript string")
+    examples = build_corpus(reports, ["id"]).training
+    monkeypatch.setattr(logistic, "MAX_TASK_PARAMETERS", examples.n_features)
+    model = Logistic(max_iter=3).fit(examples)
+    assert driver_fits == []
+    assert_like_spark_ml(examples, model)
