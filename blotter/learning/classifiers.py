@@ -14,6 +14,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.learning.bayes import ClassTotals, class_totals, smoothed_model
 from blotter.learning.corpus import Examples
 from blotter.learning.forest import ForestModel, grow_forest
 from blotter.learning.logistic import fit_logistic
@@ -48,10 +49,10 @@ class Bayes:
     smoothing: float = 1
     name: ClassVar[str] = "nb"
 
-    def fit(self, examples: Examples) -> Transformer:
-        model = NaiveBayes(smoothing=self.smoothing, labelCol="label_code", weightCol="weight").fit(
-            examples.rows
-        )
+    def fit(self, examples: Examples, totals: ClassTotals | None = None) -> Transformer:
+        """Given the ``class_totals`` of the examples, the fit doesn't read them again."""
+        estimator = NaiveBayes(smoothing=self.smoothing, labelCol="label_code", weightCol="weight")
+        model = smoothed_model(estimator, totals) if totals else estimator.fit(examples.rows)
         if model.numClasses != examples.n_classes:
             raise ValueError("naive Bayes would renumber the classes, since some have no example")
         model.setThresholds([1 + code * TIE_MARGIN for code in range(examples.n_classes)])
@@ -79,8 +80,9 @@ STANDARD_CLASSIFIERS = (Logistic(), Bayes(), Forest())
 def fit_all(classifiers: Sequence[Classifier], examples: Examples) -> list[Transformer]:
     """One model per classifier, each equal to a fit made alone.
 
-    The fits run side by side. Forests with one seed are all cut from a single, largest forest, and
-    logistic regressions with one penalty are fitted together.
+    The fits run side by side. Forests with one seed are all cut from a single, largest forest,
+    logistic regressions with one penalty are fitted together, and naive Bayes sums up the examples
+    once for all smoothing values.
     """
 
     def fit(kin: Sequence[Classifier]) -> list[Transformer]:
@@ -96,10 +98,10 @@ def fit_all(classifiers: Sequence[Classifier], examples: Examples) -> list[Trans
 
 
 def _family(classifier: Classifier) -> Classifier:
-    """The classifier without the settings that only say where its fit stops."""
+    """The classifier without the settings that only say how its fit ends."""
     if isinstance(classifier, Forest):
         return Forest(seed=classifier.seed)
-    return Logistic(classifier.reg_param) if isinstance(classifier, Logistic) else classifier
+    return Logistic(classifier.reg_param) if isinstance(classifier, Logistic) else Bayes()
 
 
 def _fit_kin(kin: Sequence[Classifier], examples: Examples) -> list[Transformer]:
@@ -109,7 +111,8 @@ def _fit_kin(kin: Sequence[Classifier], examples: Examples) -> list[Transformer]
         n_trees, max_depth = max(one.n_trees for one in kin), max(one.max_depth for one in kin)
         largest = Forest(n_trees, max_depth, kin[0].seed).fit(examples)
         return [largest.truncated(one.n_trees, one.max_depth) for one in kin]
-    return [one.fit(examples) for one in kin]
+    totals = class_totals(examples) if len(kin) > 1 else None
+    return [one.fit(examples, totals) for one in kin]
 
 
 class UnsmoothedChoice(Transformer, DefaultParamsReadable, DefaultParamsWritable):
