nb_batch_size_study: learn batches where the sort leaves them

Symptom: The study shuffled 102 MB for a table of 34 MB (1.5 million reports).
Evidence: Every report's text crossed two exchanges: 46 MB to number the reports by key, then 56 MB to group them by batch, although the sorted ranges already held most batches whole.
Fix: Size the sorted ranges by the number of reports, learn whole batches in place, and shuffle again only those that lie across two ranges or overfill one. batch_size_experiment shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 489 -> 507 s, shuffle 1.02 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 201 -> 50 MB; at 6 GB of input CPU 2048 -> 2035 s, shuffle 6.12 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 302 -> 369 MB; with hot keys, at 1 GB of input CPU 488 -> 486 s, shuffle 0.97 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 201 -> 50 MB.

@@ -1,12 +1,14 @@
 """Classifiers retrained on each of very many small batches.
 
 A large table has millions of batches, far too many for a Spark ML fit each. A batch is never
-larger than its batch size, so the table is shuffled by batch once and a task learns each one.
+larger than its batch size, so a task learns each one. Numbering the reports sorts them into ranges,
+which hold most batches whole. Only those at the ends of the ranges are shuffled a second time.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from blotter.storage import small_table
 MAX_BATCH_SIZE = 250_000
 
 _CELL = ("batch_size", "model_no", "label_code", "predicted_code")
+_SCHEMA = ", ".join(f"{name} bigint" for name in (*_CELL, "n"))
 
 
 def pooled_confusion(
@@ -42,34 +45,23 @@ def pooled_confusion(
     if not all(0 < size <= MAX_BATCH_SIZE for size in batch_sizes):
         raise ValueError(f"batches must fit in a task: use 1 to {MAX_BATCH_SIZE:,} reports")
     spark, n_reports = reports.sparkSession, reports.count()
-    numbered = with_rank(reports.select(*key, LABEL, TEXT), key, "position", start=0)
+    # Learning costs far more than the bytes suggest, so Spark must not merge small partitions.
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_reports // MAX_BATCH_SIZE)
+    needed = reports.select(*key, LABEL, TEXT)
+    numbered = with_rank(needed, key, "position", start=0, n_ranges=n_tasks, bounds=True)
+    labelled = numbered.where(F.col(LABEL).isNotNull())
     # A batch lies whole within one of any size that is a multiple of its own. Such sizes share a
-    # span, so that the reports are shuffled only once for all of them.
+    # span, so that the reports are gathered only once for all of them.
     span_of = {size: max(n for n in batch_sizes if n % size == 0) for size in batch_sizes}
-    spans = sorted(set(span_of.values()))
-
-    def learn_span(group: tuple[pa.Scalar, ...], span: pa.Table) -> pa.Table:
-        sizes = [size for size in span_of if span_of[size] == group[0].as_py()]
-        cells = Counter(_outcomes(span.sort_by("position"), sizes, classifiers))
-        columns = np.array([(*cell, n) for cell, n in cells.items()], np.int64).reshape(-1, 5).T
-        return pa.table(list(columns), [*_CELL, "n"])
-
-    schema = ", ".join(f"{name} bigint" for name in (*_CELL, "n"))
-    # Learning costs far more than the bytes suggest, so Spark must not merge small partitions.
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_reports * len(spans) // MAX_BATCH_SIZE)
-    outcomes = (
-        numbered.where(F.col(LABEL).isNotNull())
-        .withColumn("span", F.explode(F.lit(spans)))
-        .selectExpr("*", "position DIV span AS span_no", f"int(span_no % {n_tasks}) AS task")
-        .repartitionById(n_tasks, "task")
-        .withColumns({TEXT: tokens(TEXT), "trains": split_bucket(key) < TRAIN_PERCENT})
-        .groupBy("span", "span_no", "task")
-        .applyInArrow(learn_span, schema)
-    )
+    outcomes = []
+    for span in sorted(set(span_of.values())):
+        sizes = [size for size in span_of if span_of[size] == span]
+        gathered = _gather_spans(labelled, span, n_reports, n_tasks)
+        outcomes.append(_learn_spans(gathered, key, sizes, classifiers))
     # Every size and model gets a row, even if no report has a category.
     zeros = [(size, no, 2, -1, 0) for size in span_of for no in range(len(classifiers))]
     n_batches = F.expr(f"({n_reports}L + batch_size - 1) DIV batch_size AS n_batches")
-    cells = outcomes.union(small_table(spark, zeros, schema)).groupBy(*_CELL)
+    cells = reduce(DataFrame.union, outcomes, small_table(spark, zeros, _SCHEMA)).groupBy(*_CELL)
     return cells.agg(F.sum("n").alias("n"), n_batches)
 
 
@@ -88,6 +80,48 @@ def accuracy_by_batch_size(
     )
 
 
+def _gather_spans(numbered: DataFrame, span: int, n_reports: int, n_tasks: int) -> DataFrame:
+    """Put each span's reports into one partition, in order. Spans that already lie so stay put."""
+    share = n_reports // n_tasks + 1
+    start = F.col("position") - F.col("position") % span
+    stop = F.least(start + span, F.lit(n_reports))
+    # A much repeated key overfills its range, which then passes on what is beyond two shares.
+    last_stop = F.least("range_stop", F.col("range_start") + 2 * share)
+    stays = (start >= F.col("range_start")) & (stop <= last_stop)
+    staying, moving = (numbered.where(c).drop("range_start", "range_stop") for c in (stays, ~stays))
+    moved = moving.repartitionById(n_tasks, (start / share).cast("int"))
+    return staying.union(moved.sortWithinPartitions("position"))
+
+
+def _learn_spans(
+    gathered: DataFrame, key: Sequence[str], sizes: Sequence[int], classifiers: Sequence[Classifier]
+) -> DataFrame:
+    """Each task's confusion counts for some batch sizes, the largest of which is their span."""
+
+    def learn(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = Counter()
+        for span in _whole_spans(chunks, max(sizes)):
+            cells.update(_outcomes(span, sizes, classifiers))
+        columns = np.array([(*cell, n) for cell, n in cells.items()], np.int64).reshape(-1, 5).T
+        yield pa.record_batch(list(columns), [*_CELL, "n"])
+
+    trains = split_bucket(key) < TRAIN_PERCENT
+    reports = gathered.select("position", LABEL, tokens(TEXT).alias(TEXT), trains.alias("trains"))
+    return reports.mapInArrow(learn, _SCHEMA)
+
+
+def _whole_spans(chunks: Iterable[pa.RecordBatch], span: int) -> Iterator[pa.Table]:
+    """A task's reports, which come in order of position, as one table per span."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, starts = np.unique(chunk["position"].to_numpy() // span, return_index=True)
+            yield from (chunk[start:stop] for start, stop in pairwise([*starts, len(chunk)]))
+
+    for _, own in groupby(pieces(), lambda piece: piece["position"][0].as_py() // span):
+        yield pa.Table.from_batches(own)
+
+
 def _outcomes(
     span: pa.Table, sizes: Sequence[int], classifiers: Sequence[Classifier]
 ) -> Iterator[tuple[int, int, int, int]]:

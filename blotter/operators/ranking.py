@@ -18,12 +18,26 @@ type Order = Sequence[Column | str]
 
 
 def with_rank(
-    rows: DataFrame, order: Order, name: str, by: Sequence[str] = (), start: int = 1
+    rows: DataFrame,
+    order: Order,
+    name: str,
+    by: Sequence[str] = (),
+    start: int = 1,
+    n_ranges: int | None = None,
+    bounds: bool = False,
 ) -> DataFrame:
-    """Number the rows of each group without gaps. ``order`` should leave no ties."""
-    ranges = _sorted_ranges(rows, order, by)
-    rank = F.expr(f"_offset + _row - _first_row + {start}")
-    return _with_offset(ranges, by, F.count("*")).select(*rows.columns, rank.alias(name))
+    """Number the rows of each group without gaps. ``order`` should leave no ties.
+
+    Spark sizes the ranges by their bytes, unless ``n_ranges`` is given. Without groups, each is
+    one sorted partition of the result. ``bounds`` adds ``range_start`` and ``range_stop``: the
+    first number of the row's group in its range, and the one after the last.
+    """
+    ranges = _sorted_ranges(rows, order, by, n_ranges)
+    places = {name: "_offset + _row - _first_row"}
+    if bounds:
+        places |= {"range_start": "_offset", "range_stop": "_next_offset"}
+    numbers = [F.expr(f"{place} + {start}").alias(column) for column, place in places.items()]
+    return _with_offset(ranges, by, F.count("*")).select(*rows.columns, *numbers)
 
 
 def with_running_total(
@@ -56,26 +70,35 @@ def top_ranked_per_group(
     return rows.withColumn(name, position).where(F.col(name) <= k).distinct()
 
 
-def _sorted_ranges(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+def _sorted_ranges(
+    rows: DataFrame, order: Order, by: Sequence[str], n_ranges: int | None = None
+) -> DataFrame:
     """Add each row's range and place in it. Range bounds are sampled, so they must be stored."""
-    ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    key = [*by, *order]
+    ranges = rows.repartitionByRange(n_ranges, *key) if n_ranges else rows.repartitionByRange(*key)
     places = {"_range": F.spark_partition_id(), "_row": row_in_task()}
-    return materialize(ranges.withColumns(places))
+    return materialize(ranges.sortWithinPartitions(*key).withColumns(places))
 
 
 def _with_offset(ranges: DataFrame, by: Sequence[str], size: Column) -> DataFrame:
-    """Add the size of the row's group in earlier ranges, and where it starts in this range."""
+    """Add the size of the row's group before and through this range, and where it starts in it."""
     if not by:
         # Without groups there is just one size per task.
         sizes = dict(ranges.groupBy("_range").agg(size).collect())
-        in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+        in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
         offsets = ", ".join(f"{offset}L" for offset in accumulate(in_order, initial=0))
-        return ranges.selectExpr("*", f"array({offsets})[_range] AS _offset", "0 AS _first_row")
+        return ranges.selectExpr(
+            "*",
+            f"array({offsets})[_range] AS _offset",
+            f"array({offsets})[_range + 1] AS _next_offset",
+            "0 AS _first_row",
+        )
     spans = ranges.groupBy("_range", *by).agg(
         size.alias("_size"), F.min("_row").alias("_first_row")
     )
     earlier = F.sum("_size").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_size")
     # A struct key lets a null group match itself.
     span = F.struct("_range", *by).alias("_span")
-    offsets = spans.select(span, earlier.alias("_offset"), "_first_row")
-    return ranges.select("*", span).join(offsets, "_span")
+    offsets = spans.select(span, earlier.alias("_offset"), "_size", "_first_row")
+    placed = ranges.select("*", span).join(offsets, "_span")
+    return placed.withColumn("_next_offset", F.col("_offset") + F.col("_size"))

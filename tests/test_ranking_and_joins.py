@@ -38,6 +38,15 @@ def test_rank(rows, by):
     assert tuples(ranked) == sorted(expected)
 
 
+@pytest.mark.parametrize("by", [[], ["name"]])
+def test_rank_tells_the_bounds_of_each_range(rows, by):
+    ranked = with_rank(rows, ["id"], "rank", by, n_ranges=5, bounds=True)
+    runs = ranked.groupBy(*by, "range_start", "range_stop")
+    found = runs.agg(F.min("rank").alias("first"), F.max("rank").alias("last")).collect()
+    assert by or len(found) == 5
+    assert all((run.range_start, run.range_stop) == (run.first, run.last + 1) for run in found)
+
+
 @pytest.mark.parametrize("by", [[], ["name"]])
 def test_running_total(rows, by):
     totals = with_running_total(rows, [F.desc("amount"), "id"], "amount", "total", by)
