@@ -1,8 +1,11 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from blotter.llm import queries
 from blotter.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import odd_rows, prose, table
 from tests.support import tuples
@@ -51,3 +54,21 @@ def test_documents_are_exchanged_once_and_written_in_order(spark, output):
     assert tuples(write_shards(placed, output)) == tuples(placed)
     slots = [row.slot for row in spark.read.parquet(f"{output}/shards/shard=2").collect()]
     assert slots == list(range(len(slots)))
+
+
+def test_a_report_on_the_shards_exchanges_no_text(spark, output, capsys):
+    rows = [(n, prose(n, 10)) for n in range(200)]
+    table(spark, rows).write.parquet(f"{output}/documents.parquet")
+    queries.shards(spark, output).explain("formatted")
+    (columns,) = re.findall(r"^\(\d+\) Exchange\nInput.*", capsys.readouterr().out, re.MULTILINE)
+    assert "doc_id#" in columns and "text#" not in columns
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd rows", "no rows"])
+def test_rows_go_by_hash_and_id_whether_or_not_their_texts_are_kept(spark, rows):
+    placed = assign_shards(table(spark, rows), 3)
+    assert placed.columns == ["doc_id", "text", "source", "size", "shard", "slot"]
+    whole = placed.orderBy(F.expr("xxhash64(0, coalesce(text, ''))"), "doc_id", "slot").collect()
+    bare = placed.drop("text", "source").orderBy("shard", "slot").collect()
+    assert len(bare) == len(rows)
+    assert bare == [(row.doc_id, row.size, row.shard, row.slot) for row in whole]
